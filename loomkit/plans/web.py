@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import web as ops
+from loomkit.plans.jobs import read_inlinks, reduce_links_job, write_edges
+from loomkit.session import scratch_path
 from loomkit.sources.tables import read_table
 
 RECORDS = "crawl_records"
@@ -104,3 +106,11 @@ def approx_distinct_linking_hosts(spark: SparkSession, data_dir: str) -> DataFra
 
 def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_pagerank(external_links(spark, data_dir).select("domain", "link"))
+
+
+def reduce_links(spark: SparkSession, data_dir: str, min_links: int = MIN_LINKS) -> DataFrame:
+    """Store the edge table in the extraction job's layout, run the reduction job, read it back."""
+    edges_path, out = scratch_path(spark, "edges"), scratch_path(spark, "inlinks")
+    write_edges(external_links(spark, data_dir), edges_path)
+    reduce_links_job(spark, edges_path, out, min_links)
+    return read_inlinks(spark, out).select("domain", "amount", "year")
