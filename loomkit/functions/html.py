@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -56,7 +57,7 @@ def anchor_hrefs_of(html: str | None) -> list[str]:
     return parser.hrefs
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def _hrefs_udf(bodies: pd.Series) -> pd.Series:
     return bodies.map(anchor_hrefs_of)
 
