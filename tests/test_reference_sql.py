@@ -53,16 +53,17 @@ def test_every_reference_has_a_query():
     assert set(reference_sql()) <= set(QUERIES)
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def _duck(folder):
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf01}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_query_matches_reference(spark, sf01, duck, name):
-    expected = duck.execute(reference_sql()[name]).fetchall()
-    got = [tuple(r) for r in QUERIES[name](spark, sf01).collect()]
+def test_query_matches_reference(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    expected = _duck(path).execute(reference_sql()[name]).fetchall()
+    got = [tuple(r) for r in QUERIES[name](spark, path).collect()]
     assert not diff(got, expected), diff(got, expected)
