@@ -60,39 +60,51 @@ def _is_numeric(dt: T.DataType) -> bool:
 
 
 def describe_columns(df: DataFrame) -> DataFrame:
-    """Profile every column in one pass: n, mean, sample stddev, min and max (as text).
+    """Profile every column: n, mean, sample stddev, min and max (as text), one row per column.
 
     Numeric columns use their values, and min and max are their extremes as shortest decimal
     text. Text columns average the values that read as numbers, and compare min and max as text
     by code point. All statistics skip NULLs; stddev is NULL for fewer than two values.
+
+    Each row is unfolded into one small record per column (name, number, text, numeric order)
+    and one grouped aggregate over the column name finishes the job, so the plan stays the same
+    size whatever the width, and partial aggregates are combined before the shuffle.
     """
-    aggs: list[Column] = []
-    fields = df.schema.fields
-    for i, f in enumerate(fields):
+    cells = []
+    for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        num = c.cast("double") if _is_numeric(f.dataType) else lenient_double(c)
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(num).alias(f"mean{i}"),
-            F.stddev_samp(num).alias(f"sd{i}"),
-            F.min(c).cast("string").alias(f"min{i}"),
-            F.max(c).cast("string").alias(f"max{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
+        numeric = _is_numeric(f.dataType)
+        num = c.cast("double") if numeric else lenient_double(c)
+        cells.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"mean{i}").alias("mean"),
-                F.col(f"sd{i}").alias("stddev"),
-                F.col(f"min{i}").alias("min"),
-                F.col(f"max{i}").alias("max"),
+                num.alias("num"),
+                c.cast("string").alias("txt"),
+                (num if numeric else F.lit(None).cast("double")).alias("ord"),
             )
-            for i, f in enumerate(fields)
-        ]
+        )
+    unfolded = df.select(F.inline(F.array(*cells)))
+    profile = unfolded.groupBy("column_name").agg(
+        F.count("txt").alias("n"),
+        F.avg("num").alias("mean"),
+        F.stddev_samp("num").alias("stddev"),
+        F.min_by("txt", "ord").alias("_nmin"),
+        F.max_by("txt", "ord").alias("_nmax"),
+        F.min("txt").alias("_tmin"),
+        F.max("txt").alias("_tmax"),
+        F.count("ord").alias("_n_ord"),
     )
-    return wide.select(F.inline(rows))
+    is_num = F.col("_n_ord") > 0
+    order = {f.name: i for i, f in enumerate(df.schema.fields)}
+    position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
+    return profile.select(
+        "column_name",
+        "n",
+        "mean",
+        "stddev",
+        F.when(is_num, F.col("_nmin")).otherwise(F.col("_tmin")).alias("min"),
+        F.when(is_num, F.col("_nmax")).otherwise(F.col("_tmax")).alias("max"),
+    ).orderBy(position[F.col("column_name")])
 
 
 def nonnull_count_by_group(df: DataFrame, key: str, column: str) -> DataFrame:

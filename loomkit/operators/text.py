@@ -23,6 +23,7 @@ from loomkit.functions.text import (
     whitespace_pieces,
 )
 from loomkit.operators.topk import ranked_top_k
+from loomkit.session import stage_table
 
 PAIR_KEY = ["w1", "w2"]
 
@@ -203,10 +204,12 @@ def top_pairs(
     words give a lower bound ``L`` on the k-th largest count; only words found in at least ``L``
     lines can be part of a top pair, so pairs are counted among those words alone. When there is
     no useful bound, or more than ``max_words`` words survive, every pair is counted instead.
-    Only ``seed_words`` words and at most ``max_words`` words ever reach the driver.
+    Word counts are written to the scratch area once; only ``seed_words`` words and at most
+    ``max_words`` words ever reach the driver. The result (``k`` rows) is computed here and
+    returned as a staged table.
     """
     tokenized = tokenized.select(tokens_col)
-    words = word_line_counts(tokenized, tokens_col)
+    words = stage_table(word_line_counts(tokenized, tokens_col), "word-counts")
     top_words = [r["word"] for r in words.orderBy(F.desc("n"), F.asc("word")).limit(seed_words).collect()]
     bound = 0
     if len(top_words) >= 2:
@@ -221,7 +224,7 @@ def top_pairs(
             counts = _restricted_pair_counts(tokenized, [r["word"] for r in survivors], tokens_col)
     if counts is None:
         counts = cooccurrence_counts(tokenized, tokens_col=tokens_col)
-    return ranked_top_k(counts, k, _pair_order())
+    return stage_table(ranked_top_k(counts, k, _pair_order()), "top-pairs")
 
 
 def top_pairs_for_word(tokenized: DataFrame, word: str, k: int = 10, tokens_col: str = "tokens") -> DataFrame:

@@ -23,7 +23,8 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.with_tokens(corpus(spark, data_dir).select("line_id", "line"))
+    """Tokens of every line; a corpus stored in few large files is spread over all cores first."""
+    return ops.with_tokens(ops.spread_lines(corpus(spark, data_dir).select("line_id", "line")))
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def word_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = corpus(spark, data_dir).select("work", "line_no", "line")
+    lines = ops.spread_lines(corpus(spark, data_dir).select("work", "line_no", "line"))
     return ops.sentence_cooccurrence_counts(lines)
 
 
