@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.functions.html import anchor_hrefs, may_have_anchor
 from loomkit.functions.web import crawl_of, header_map, is_http, page_year, site_of, url_host
 from loomkit.operators.topk import ranked_top_k
-from loomkit.session import stage_table
+from loomkit.session import stage_bucketed_table, stage_table
 
 EDGE_COLUMNS = ("domain", "year", "link")
 
@@ -205,10 +206,12 @@ def host_pagerank(
 
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N)``, where ``D`` is the rank held by
     hosts without out-links. Edge weights are aggregated once into normalized shares, plus one
-    zero-share self row per host that carries its old rank and out-link flag forward, so each step
-    is one join of the rank table with the shares and one grouped sum per target, with partial
-    sums combined before the shuffle. The rank table is written out every ``stage_every`` steps
-    to cut the lineage. Iteration stops when the L1 change falls below ``tol``.
+    zero-share self row per host that carries its old rank and out-link flag forward. The share
+    table is written once as a table bucketed by source host, so each step shuffles only the rank
+    table (one row per host) to meet it, never the shares; the per-target sums are combined
+    before their shuffle. The rank table is written out every ``stage_every`` steps to cut the
+    lineage, so a lost executor recomputes at most that many steps. Iteration stops when the L1
+    change falls below ``tol``.
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -228,12 +231,13 @@ def host_pagerank(
     )
     nodes = stage_table(nodes, "pagerank-nodes")
     self_rows = nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("share"), F.lit(True).alias("self"))
-    shares = stage_table(shares.unionByName(self_rows).repartition(parts, "node"), "pagerank-shares")
+    shares = stage_bucketed_table(shares.unionByName(self_rows), "pagerank-shares", parts, "node")
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("host"), F.lit(0.0).alias("rank"))
     ranks = stage_table(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")), "pagerank-ranks")
     dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    held = None
     for step in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
         stepped = (
@@ -249,12 +253,14 @@ def host_pagerank(
         if step % stage_every == 0:
             stepped = stage_table(stepped, "pagerank-ranks")
         else:
-            stepped = stepped.persist()
+            stepped = stepped.persist(StorageLevel.MEMORY_AND_DISK)
         change, dangling = stepped.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
         ).first()
-        ranks.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = stepped if step % stage_every else None
         ranks = stepped.drop("_old")
         if change is None or change < tol:
             break

@@ -69,3 +69,18 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_bucketed_table(df: DataFrame, name: str, buckets: int, key: str) -> DataFrame:
+    """Write ``df`` under the scratch root as a table bucketed and sorted by ``key``, and read it.
+
+    A join or grouping on ``key`` with this table then shuffles only its other side: the scan
+    reports the hash partitioning of its ``buckets`` buckets, so the table is never moved again.
+    The table is registered in the session catalog under a unique name, with its files in the
+    scratch root, so it outlives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = f"loomkit_{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).mode("errorifexists").saveAsTable(table)
+    return spark.table(table)
