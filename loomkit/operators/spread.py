@@ -1,0 +1,19 @@
+"""Spreading a small input over the cluster before expensive per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small(df: DataFrame, per_core: int = 3) -> DataFrame:
+    """Give an input with fewer partitions than cores enough partitions for its costly next step.
+
+    A small file scans as one task, and steps that multiply rows (pair emission) or run Python
+    per row (HTML tokenizing) would then run on one core. Inputs that already have enough
+    partitions are left alone, so a large scan is never shuffled for this.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -22,25 +22,13 @@ from loomkit.functions.text import (
     utf16_length,
     whitespace_pieces,
 )
+from loomkit.operators.spread import spread_small
 from loomkit.operators.topk import ranked_top_k
 from loomkit.session import stage_table
 
 PAIR_KEY = ["w1", "w2"]
 
 
-def spread_lines(df: DataFrame, per_core: int = 3) -> DataFrame:
-    """Give a small, wide-fan-out input enough partitions before exploding it into pairs.
-
-    A small file scans as one task; pair emission multiplies rows, so it pays to spread the lines
-    first. Inputs that already have enough partitions are left alone (no extra shuffle).
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 # ---------------------------------------------------------------- counts over raw lines
 
 
@@ -125,7 +113,7 @@ def count_pairs(pairs: DataFrame, min_n: int = 1) -> DataFrame:
 
 def cooccurrence_counts(tokenized: DataFrame, min_n: int = 1, tokens_col: str = "tokens") -> DataFrame:
     """For every ordered word pair, the number of lines that emit it."""
-    pairs = line_word_pairs(spread_lines(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
+    pairs = line_word_pairs(spread_small(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
     return count_pairs(pairs, min_n)
 
 
@@ -155,7 +143,7 @@ def approx_pair_stats(tokenized: DataFrame, lg_k: int = 18, tokens_col: str = "t
     HLL sketch with 2^lg_k buckets (relative standard error about 1.04 / 2^(lg_k/2), 0.2% at 18)
     and only the sketches are merged, so no pair crosses the network.
     """
-    pairs = line_word_pairs(spread_lines(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
+    pairs = line_word_pairs(spread_small(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
     sketch = F.hll_sketch_agg(F.xxhash64("w1", "w2"), lg_k)
     stats = pairs.agg(
         F.count(F.lit(1)).alias("total"),
@@ -186,7 +174,7 @@ def _restricted_pair_counts(tokenized: DataFrame, words: Iterable[str], tokens_c
     repeats = F.array_intersect(repeated_tokens(tokens), keep)
     lines = tokenized.select(distinct.alias("_dk"), repeats.alias("_rk"))
     lines = lines.where((F.size("_dk") >= 2) | (F.size("_rk") >= 1))
-    pairs = _pair_rows(spread_lines(lines), F.col("_dk"), F.col("_rk"), [])
+    pairs = _pair_rows(spread_small(lines), F.col("_dk"), F.col("_rk"), [])
     return count_pairs(pairs)
 
 
@@ -262,7 +250,7 @@ def approx_top_pairs(
     ``3.5 * total / max_items`` of the true count. Tokens never contain a space, so a space joins
     the two words of a pair into one item.
     """
-    pairs = line_word_pairs(spread_lines(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
+    pairs = line_word_pairs(spread_small(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
     item = F.concat_ws(" ", "w1", "w2")
     top = pairs.select(item.alias("item")).agg(
         F.expr(f"approx_top_k(item, {int(k)}, {int(max_items)})").alias("top")

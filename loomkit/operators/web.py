@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loomkit.functions.html import anchor_hrefs, may_have_anchor
 from loomkit.functions.web import crawl_of, header_map, is_http, page_year, site_of, url_host
+from loomkit.operators.spread import spread_small
 from loomkit.operators.topk import ranked_top_k
 from loomkit.session import stage_bucketed_table, stage_table
 
@@ -65,9 +66,12 @@ def page_years(pages: DataFrame, out: str = "year") -> DataFrame:
 def page_hrefs(pages: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """One row per anchor with an href in each page body, repeats included."""
     body = F.col("body")
-    narrow = pages.where(body.isNotNull() & may_have_anchor(body)).select(*keep, "body")
+    narrow = spread_small(pages.where(body.isNotNull() & may_have_anchor(body)).select(*keep, "body"))
     with_hrefs = narrow.select(*keep, anchor_hrefs(body).alias("_hrefs"))
-    return with_hrefs.select(*keep, F.explode("_hrefs").alias("href"))
+    # explode would let the optimizer infer a size filter on the array and push it below this
+    # projection, calling the HTML tokenizer twice per page; explode_outer infers nothing.
+    exploded = with_hrefs.select(*keep, F.explode_outer("_hrefs").alias("href"))
+    return exploded.where(F.col("href").isNotNull())
 
 
 def external_links(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -80,10 +80,12 @@ def entity_csv_load_job(spark: SparkSession, csv_path: str, output_path: str) ->
 def write_by_year(df: DataFrame, path: str, schema: T.StructType) -> None:
     """Write ``df`` partitioned by year, replacing ``path``.
 
-    An empty result is written as one empty file that carries the schema, so the output always
+    Rows are rebalanced by year first, so each year is written by few tasks instead of one small
+    file per task and year; adaptive execution splits a year that holds a large share of the rows
+    and merges small ones. An empty result is written as one empty file that carries the schema, so the output always
     reads back, with or without an explicit schema.
     """
-    df.write.mode("overwrite").partitionBy("year").parquet(path)
+    df.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
     out = jvm.org.apache.hadoop.fs.Path(path)

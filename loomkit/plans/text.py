@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import text as ops
+from loomkit.operators.spread import spread_small
 from loomkit.sources.tables import read_table
 
 CORPUS = "corpus_lines"
@@ -24,7 +25,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line; a corpus stored in few large files is spread over all cores first."""
-    return ops.with_tokens(ops.spread_lines(corpus(spark, data_dir).select("line_id", "line")))
+    return ops.with_tokens(spread_small(corpus(spark, data_dir).select("line_id", "line")))
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def word_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = ops.spread_lines(corpus(spark, data_dir).select("work", "line_no", "line"))
+    lines = spread_small(corpus(spark, data_dir).select("work", "line_no", "line"))
     return ops.sentence_cooccurrence_counts(lines)
 
 
