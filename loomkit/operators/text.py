@@ -84,18 +84,15 @@ def with_tokens(lines: DataFrame, line_col: str = "line", out: str = "tokens") -
 def _pair_rows(df: DataFrame, distinct: Column, repeats: Column, keep: Sequence[str]) -> DataFrame:
     """One row per emitted pair, from each row's distinct tokens and its repeated tokens.
 
-    Each word is paired with the slice of the distinct tokens after it, starting at the word
-    itself when it repeats; the lambda runs once per word, the slices and explode are native.
+    Each word, exploded with its position, is paired with the slice of the distinct tokens after
+    it, starting at the word itself when it repeats. Only generators, ``slice`` and
+    ``array_contains`` run per word, so the whole step stays in generated code.
     """
     staged = df.select(*keep, distinct.alias("_d"), repeats.alias("_r"))
-    d = F.col("_d")
-
-    def partners(w: Column, i: Column) -> Column:
-        start = F.when(F.array_contains(F.col("_r"), w), i + 1).otherwise(i + 2)
-        return F.struct(w.alias("w1"), F.slice(d, start, F.size(d) - start + 1).alias("_p"))
-
-    per_word = staged.select(*keep, F.inline(F.transform(d, partners)))
-    return per_word.select(*keep, "w1", F.explode("_p").alias("w2"))
+    per_word = staged.select(*keep, "_d", "_r", F.posexplode("_d").alias("_i", "w1"))
+    start = F.when(F.array_contains("_r", F.col("w1")), F.col("_i") + 1).otherwise(F.col("_i") + 2)
+    partners = F.slice("_d", start, F.size("_d") - start + 1)
+    return per_word.select(*keep, "w1", F.explode(partners).alias("w2"))
 
 
 def line_word_pairs(tokenized: DataFrame, keep: Sequence[str] = ("line_id",), tokens_col: str = "tokens") -> DataFrame:
@@ -276,7 +273,8 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
     terminators in earlier lines of the work. ``P`` is a two-level prefix sum (per chunk of
     ``chunk_lines`` lines, then within the chunk), so no window ever holds a whole work. Tokens
     are then reduced to one row per word and sentence before the per-sentence pair rule runs, so
-    a sentence gathers its distinct words only.
+    a sentence gathers its distinct words only; the tokens cross the network once, partitioned
+    by sentence, and both groupings run on that partitioning.
     """
     chunk = F.floor(F.col("line_no") / chunk_lines)
     pieces = lines.select(
@@ -309,7 +307,8 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
         "j",
         F.posexplode(line_tokens(F.col("piece"))).alias("t", "word"),
     )
-    words = per_token.groupBy("work", "sentence", "word").agg(
+    # Hash-partitioning by sentence serves both groupings below with one shuffle of the tokens.
+    words = per_token.repartition("work", "sentence").groupBy("work", "sentence", "word").agg(
         F.min(F.struct("line_no", "j", "t")).alias("first"),
         F.count(F.lit(1)).alias("cnt"),
     )
