@@ -43,7 +43,13 @@ def whitespace_pieces(line: Column) -> Column:
 
 
 def repeated_tokens(tokens: Column) -> Column:
-    """Distinct tokens that occur at least twice, found by sorting (no quadratic scan)."""
+    """Distinct tokens that occur at least twice, found by sorting (no quadratic scan).
+
+    Each sorted token is zipped with its successor, so the lambdas see only their own element;
+    a lambda that indexed into the sorted array would sort it again for every element.
+    """
     ordered = F.array_sort(tokens)
-    repeats = F.filter(ordered, lambda t, i: (i > 0) & (t == F.get(ordered, i - 1)))
-    return F.array_distinct(repeats)
+    n = F.greatest(F.size(ordered) - 1, F.lit(0))
+    neighbours = F.arrays_zip(F.slice(ordered, 1, n).alias("a"), F.slice(ordered, 2, n).alias("b"))
+    same = F.filter(neighbours, lambda e: e["a"] == e["b"])
+    return F.array_distinct(F.transform(same, lambda e: e["a"]))

@@ -41,14 +41,15 @@ def header_map(http_head: Column) -> Column:
             strip_ws(F.substr(l, F.instr(l, ":") + 1)).alias("value"),
         ),
     )
-    names = F.transform(entries, lambda e: e["key"])
-    # Keep an entry only where its name does not occur again later in the head.
-    last = F.filter(
-        entries,
-        lambda e, i: F.size(names) - F.array_position(F.reverse(names), e["key"]) == i,
-    )
     empty = F.create_map().cast("map<string,string>")
-    return F.when(http_head.isNull(), empty).otherwise(F.map_from_entries(last))
+
+    # Fold the entries into a map in head order; a repeated name replaces its earlier entry. The
+    # lambdas see only the map so far and one entry, so the head is split and parsed once.
+    def put(acc: Column, e: Column) -> Column:
+        earlier = F.map_filter(acc, lambda k, v: k != e["key"])
+        return F.map_concat(earlier, F.create_map(e["key"], e["value"]))
+
+    return F.when(http_head.isNull(), empty).otherwise(F.aggregate(entries, empty, put))
 
 
 def url_host(url: Column) -> Column:
