@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters that survive token cleaning: ASCII letters, digits and the underscore.
 NON_WORD = r"[^A-Za-z0-9_]"
+NON_WORD_OR_SPACE = r"[^A-Za-z0-9_ ]"
 # Separators of the whitespace tokenizer: space, tab, line feed, carriage return, form feed.
 WHITESPACE = "[ \t\n\r\f]"
 
@@ -30,11 +31,11 @@ def line_tokens(line: Column) -> Column:
     """Lower-case word tokens of a line, split at the space character only.
 
     Pieces are cleaned of non-word characters and lower-cased; pieces that become empty are
-    dropped. A blank line gives an empty array.
+    dropped. A blank line gives an empty array. Cleaning the whole line while keeping its spaces
+    and then splitting gives the same pieces as splitting first, with no per-piece lambda.
     """
-    pieces = F.split(line, " ")
-    cleaned = F.transform(pieces, lambda p: F.lower(clean_piece(p)))
-    return F.filter(cleaned, lambda t: t != F.lit(""))
+    cleaned = F.lower(F.regexp_replace(line, NON_WORD_OR_SPACE, ""))
+    return F.array_remove(F.split(cleaned, " "), "")
 
 
 def whitespace_pieces(line: Column) -> Column:
