@@ -14,6 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.functions.arrays import explode_present
 from loomkit.functions.text import (
     clean_piece,
     line_tokens,
@@ -53,7 +54,7 @@ def term_counts(lines: DataFrame, terms: Sequence[str], line_col: str = "line")
     a term when equal to it ignoring case. Rows carry the term as given; unmatched terms give no row.
     """
     lowered = sorted({t.lower() for t in terms})
-    pieces = lines.select(F.explode(whitespace_pieces(F.col(line_col))).alias("piece"))
+    pieces = explode_present(lines, whitespace_pieces(F.col(line_col)), "piece")
     words = pieces.select(F.lower(clean_piece(F.col("piece"))).alias("low"))
     counts = words.where(F.col("low").isin(lowered)).groupBy("low").agg(F.count(F.lit(1)).alias("n"))
     spellings = F.array(*[F.struct(F.lit(t).alias("key"), F.lit(t.lower()).alias("low")) for t in terms])
@@ -66,9 +67,7 @@ def regex_match_counts(lines: DataFrame, pattern: str, line_col: str = "line") -
 
     Matches are found left to right without overlap, as ``Matcher.find`` does.
     """
-    matches = lines.select(
-        F.explode(F.regexp_extract_all(F.col(line_col), F.lit(pattern), 0)).alias("matched")
-    )
+    matches = explode_present(lines, F.regexp_extract_all(F.col(line_col), F.lit(pattern), 0), "matched")
     counts = matches.groupBy("matched").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("matched"))
 
@@ -89,7 +88,7 @@ def _pair_rows(df: DataFrame, distinct: Column, repeats: Column, keep: Sequence[
     ``array_contains`` run per word, so the whole step stays in generated code.
     """
     staged = df.select(*keep, distinct.alias("_d"), repeats.alias("_r"))
-    per_word = staged.select(*keep, "_d", "_r", F.posexplode("_d").alias("_i", "w1"))
+    per_word = explode_present(staged, F.col("_d"), "w1", keep=(*keep, "_d", "_r"), pos="_i")
     start = F.when(F.array_contains("_r", F.col("w1")), F.col("_i") + 1).otherwise(F.col("_i") + 2)
     partners = F.slice("_d", start, F.size("_d") - start + 1)
     return per_word.select(*keep, "w1", F.explode(partners).alias("w2"))
@@ -98,8 +97,7 @@ def _pair_rows(df: DataFrame, distinct: Column, repeats: Column, keep: Sequence[
 def line_word_pairs(tokenized: DataFrame, keep: Sequence[str] = ("line_id",), tokens_col: str = "tokens") -> DataFrame:
     """Per line, each ordered pair of distinct tokens once, plus a self-pair per repeated token."""
     tokens = F.col(tokens_col)
-    candidates = tokenized.where(F.size(tokens) >= 2)
-    return _pair_rows(candidates, F.array_distinct(tokens), repeated_tokens(tokens), list(keep))
+    return _pair_rows(tokenized, F.array_distinct(tokens), repeated_tokens(tokens), list(keep))
 
 
 def count_pairs(pairs: DataFrame, min_n: int = 1) -> DataFrame:
@@ -151,7 +149,7 @@ def approx_pair_stats(tokenized: DataFrame, lg_k: int = 18, tokens_col: str = "t
 
 def word_line_counts(tokenized: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """For every token, the number of lines containing it at least once."""
-    words = tokenized.select(F.explode(F.array_distinct(F.col(tokens_col))).alias("word"))
+    words = explode_present(tokenized, F.array_distinct(F.col(tokens_col)), "word")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -170,7 +168,6 @@ def _restricted_pair_counts(tokenized: DataFrame, words: Iterable[str], tokens_c
     distinct = F.array_intersect(F.array_distinct(tokens), keep)
     repeats = F.array_intersect(repeated_tokens(tokens), keep)
     lines = tokenized.select(distinct.alias("_dk"), repeats.alias("_rk"))
-    lines = lines.where((F.size("_dk") >= 2) | (F.size("_rk") >= 1))
     pairs = _pair_rows(spread_small(lines), F.col("_dk"), F.col("_rk"), [])
     return count_pairs(pairs)
 
@@ -297,15 +294,11 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
         "pieces",
         (F.col("offset") + F.coalesce(F.sum("n_end").over(before_line), F.lit(0))).alias("first_sentence"),
     )
-    per_piece = numbered.select(
-        "work", "line_no", "first_sentence", F.posexplode("pieces").alias("j", "piece")
-    )
-    per_token = per_piece.select(
-        "work",
-        (F.col("first_sentence") + F.col("j")).alias("sentence"),
-        "line_no",
-        "j",
-        F.posexplode(line_tokens(F.col("piece"))).alias("t", "word"),
+    per_piece = explode_present(
+        numbered, F.col("pieces"), "piece", keep=("work", "line_no", "first_sentence"), pos="j"
+    ).select("work", (F.col("first_sentence") + F.col("j")).alias("sentence"), "line_no", "j", "piece")
+    per_token = explode_present(
+        per_piece, line_tokens(F.col("piece")), "word", keep=("work", "sentence", "line_no", "j"), pos="t"
     )
     # Hash-partitioning by sentence serves both groupings below with one shuffle of the tokens.
     words = per_token.repartition("work", "sentence").groupBy("work", "sentence", "word").agg(
