@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.functions.arrays import explode_present
 from loomkit.functions.html import anchor_hrefs, may_have_anchor
 from loomkit.functions.web import crawl_of, header_map, is_http, page_year, site_of, url_host
 from loomkit.operators.spread import spread_small
@@ -68,10 +69,9 @@ def page_hrefs(pages: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFr
     body = F.col("body")
     narrow = spread_small(pages.where(body.isNotNull() & may_have_anchor(body)).select(*keep, "body"))
     with_hrefs = narrow.select(*keep, anchor_hrefs(body).alias("_hrefs"))
-    # explode would let the optimizer infer a size filter on the array and push it below this
-    # projection, calling the HTML tokenizer twice per page; explode_outer infers nothing.
-    exploded = with_hrefs.select(*keep, F.explode_outer("_hrefs").alias("href"))
-    return exploded.where(F.col("href").isNotNull())
+    # A plain explode would let the optimizer push an inferred size filter below this projection
+    # and call the HTML tokenizer twice per page.
+    return explode_present(with_hrefs, F.col("_hrefs"), "href", keep=keep)
 
 
 def external_links(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
