@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,10 +66,23 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage, computes ``df`` exactly once, and gives the planner the real size of the
     result, so a later join broadcasts it only when it is below the broadcast threshold.
     """
+    return stage_droppable(df, name)[0]
+
+
+def stage_droppable(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Like ``stage_table``, with a function that deletes the written files.
+
+    For tables that an iteration replaces: call it once no pending query reads them.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+    def drop() -> None:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    return spark.read.schema(df.schema).parquet(path), drop
 
 
 def stage_bucketed_table(df: DataFrame, name: str, buckets: int, key: str) -> DataFrame:
