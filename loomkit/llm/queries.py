@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import curriculum, exact, simhash
+from loomkit.llm import curriculum, exact, quality, simhash, templates
 from loomkit.sources.tables import read_table
 
 
@@ -26,3 +26,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the component of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark question, with the question and how much was found."""
+    found = templates.find_questions(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.drop("text_key")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    field = quality.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.quality_score(F.col("text"), field).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
