@@ -34,29 +34,33 @@ WARC_SCHEMA = (
     "warc_date timestamp, http_head string, body string"
 )
 ARCHIVE_SUFFIXES = (".warc.gz", ".warc")
-_HTTP_FIRST_LINE = re.compile(rb"^(HTTP/\d+(\.\d+)? \d{3}|\S+ \S+ HTTP/\d+(\.\d+)?\r?(\n|$))")
+_HTTP_FIRST_LINE = re.compile(rb"(HTTP/\d+(\.\d+)? \d{3}|\S+ \S+ HTTP/\d+(\.\d+)?\r?$)")
 _CHARSET = re.compile(rb"charset=[\"']?([A-Za-z0-9._:-]+)", re.IGNORECASE)
 
 
-def _filesystem(path: str):
+def filesystem_of(path: str):
+    """The Arrow file system of a path as Spark writes it (``/x``, ``file:/x``, ``hdfs://host/x``), and the path on it."""
     from pyarrow import fs
 
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), path
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(path)
 
 
 def list_archives(path: str) -> list[str]:
     """Archive files at ``path`` (a file or a folder searched recursively), in name order."""
     from pyarrow import fs
 
-    filesystem, root = _filesystem(path)
+    filesystem, root = filesystem_of(path)
     info = filesystem.get_file_info(root)
     if info.type == fs.FileType.File:
         return [path]
     selector = fs.FileSelector(root, recursive=True)
     names = [f.path for f in filesystem.get_file_info(selector) if f.type == fs.FileType.File]
-    prefix = path[: len(path) - len(root)] if "://" in path else ""
+    prefix = path[: len(path) - len(root)] if path.endswith(root) else ""
     return sorted(prefix + n for n in names if n.endswith(ARCHIVE_SUFFIXES))
 
 
@@ -86,7 +90,7 @@ def _decode_body(data: bytes, head: bytes | None) -> str:
 
 def split_block(block: bytes) -> tuple[bytes | None, bytes]:
     """Split an HTTP block at the blank line after its head; a non-HTTP block has no head."""
-    if not _HTTP_FIRST_LINE.match(block[:2048]):
+    if not _HTTP_FIRST_LINE.match(block.split(b"\n", 1)[0]):
         return None, block
     end = block.find(b"\r\n\r\n")
     if end < 0:
@@ -120,6 +124,8 @@ def read_records(stream, archive: str) -> Iterator[tuple]:
             length = int(headers.get("content-length", ""))
         except ValueError:
             continue
+        if length < 0:
+            continue
         block = stream.read(length)
         offset += len(block)
         if len(block) < length:
@@ -152,7 +158,7 @@ class _WarcReader(DataSourceReader):
         return [_ArchivePartition(p) for p in list_archives(self.path)]
 
     def read(self, partition):
-        filesystem, local = _filesystem(partition.path)
+        filesystem, local = filesystem_of(partition.path)
         with filesystem.open_input_stream(local, compression=None) as raw:
             stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
             try:
