@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import curriculum, exact, quality, simhash, templates
+from loomkit.llm import captures, curriculum, exact, quality, secret_scan, simhash, templates
 from loomkit.sources.tables import read_table
 
 
@@ -41,3 +41,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     field = quality.train(docs, labels.where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), quality.quality_score(F.col("text"), field).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def capture_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back and return their captures in index order."""
+    pages = read_table(spark, folder, "pages")
+    name = F.concat(F.lit("urn:page:"), F.col("page_id"))
+    runs = captures.capture_runs(spark, captures.write_archives(spark, pages, name, F.col("url"), F.col("html")))
+    page_id = F.substring_index("record_id", ":", -1).cast("long")
+    index = captures.merge_runs(captures.mark_revisits(runs, page_id))
+    return index.select(
+        page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset"
+    )
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: how many of each kind, and where."""
+    found = secret_scan.scan(read_table(spark, folder, "documents"), F.col("doc_id"), F.col("text"))
+    counts = [secret_scan.span_count(F.col("found"), rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.RULES]
+    spans = secret_scan.written_spans(F.col("found"))
+    return found.select(F.col("path").alias("doc_id"), *counts, spans.alias("spans")).withColumn("base_sha256", F.sha2("spans", 256))
