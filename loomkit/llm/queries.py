@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import captures, curriculum, exact, quality, secret_scan, simhash, templates
+from loomkit.llm import captures, curriculum, exact, lines, quality, secret_scan, simhash, suffixes, templates
 from loomkit.sources.tables import read_table
 
 
@@ -61,3 +61,13 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     counts = [secret_scan.span_count(F.col("found"), rule.kind).alias(f"n_{rule.kind}") for rule in secret_scan.RULES]
     spans = secret_scan.written_spans(F.col("found"))
     return found.select(F.col("path").alias("doc_id"), *counts, spans.alias("spans")).withColumn("base_sha256", F.sha2("spans", 256))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that a document shares with another one."""
+    return suffixes.shared_passages(read_table(spark, folder, "documents"))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document, with its group of similar lines and whether it stays."""
+    return lines.similar_lines(read_table(spark, folder, "documents"))
