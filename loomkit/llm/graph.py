@@ -7,12 +7,17 @@ gathers a node's links or a component in one row, one task or the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.session import stage_droppable
 
 
+LINKS_PER_TASK = 200_000
+
+
 def _checksum(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.hash("high", "low"))).first())
 
@@ -28,19 +33,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
     links, drop = stage_droppable(links, "links")
     before, now = None, _checksum(links)
+    # No round has more rows than twice the links, so every step runs in tasks of bounded size.
+    tasks = -(-now[0] // LINKS_PER_TASK) or 1
+
+    def stage(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+        return stage_droppable(df.coalesce(tasks), name)
+
     while now != before:
         # Large star: everything above a node moves to the smallest node beside it.
         ends = links.select(F.col("high").alias("low"), F.col("low").alias("beside")).union(
             links.select("low", F.col("low").alias("beside"))
         )
-        nearest, drop_nearest = stage_droppable(ends.groupBy("low").agg(F.min("beside").alias("least")), "nearest")
-        large, drop_large = stage_droppable(
-            links.join(nearest, "low").select("high", F.col("least").alias("low")).distinct(), "large-star"
-        )
+        nearest, drop_nearest = stage(ends.groupBy("low").agg(F.min("beside").alias("least")), "nearest")
+        large, drop_large = stage(links.join(nearest, "low").select("high", F.col("least").alias("low")), "large-star")
         # Small star: a node's lower neighbours, and the node itself, move to the lowest of them.
-        lowest, drop_lowest = stage_droppable(large.groupBy("high").agg(F.min("low").alias("least")), "lowest")
+        lowest, drop_lowest = stage(large.groupBy("high").agg(F.min("low").alias("least")), "lowest")
         moved = large.join(lowest, "high").where(F.col("low") != F.col("least")).select(F.col("low").alias("high"), F.col("least").alias("low"))
-        small, drop_small = stage_droppable(moved.union(lowest.select("high", F.col("least").alias("low"))).distinct(), "small-star")
+        small, drop_small = stage(moved.union(lowest.select("high", F.col("least").alias("low"))).distinct(), "small-star")
         for done in (drop, drop_nearest, drop_large, drop_lowest):
             done()
         links, drop = small, drop_small

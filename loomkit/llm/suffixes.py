@@ -21,6 +21,7 @@ are never read.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,8 @@ from loomkit.session import stage_table
 LEAST = 50
 GRAM = 8
 SPACING = 24
-SUFFIX = "side string, row long, at int, key binary"
+SUFFIX = "side string, row long, at int, key binary, part int"
+SAMPLED_DOCUMENTS = 5000
 SHARED = "side string, row long, at int, words int, task int, edge int, key binary"
 
 
@@ -47,28 +49,40 @@ class _WordHashes(dict):
         return value
 
 
+def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``width`` consecutive values, by doubling."""
+    done, out = 1, values
+    while done < width:
+        step = min(done, width - done)
+        out = pick(out[:-step], out[step:])
+        done += step
+    return out
+
+
+def _mixed(columns: Iterator[np.ndarray]) -> np.ndarray:
+    """One hash per row over columns of word hashes."""
+    total = np.uint64(0)
+    for column in columns:
+        total = (total ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(32)
+    return total
+
+
 def selected_positions(hashes: np.ndarray, core: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions to keep with the hash of the ``core`` words from each; one position per core."""
-    grams = _rolled(hashes, GRAM)
-    if len(hashes) < core or len(grams) < SPACING:
+    count = len(hashes) - GRAM + 1
+    if len(hashes) < core or count < SPACING:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(grams, SPACING).argmin(axis=1)
-    at = np.unique(least + np.arange(len(least)))
+    grams = _mixed(hashes[n : n + count] for n in range(GRAM))
+    least = _sliding(grams, SPACING, np.minimum)
+    # A position is kept if it is the smallest in at least one of the stretches that hold it.
+    around = np.concatenate([np.zeros(SPACING - 1, np.uint64), least, np.zeros(SPACING - 1, np.uint64)])
+    at = np.flatnonzero(_sliding(around, SPACING, np.maximum) == grams)
     at = at[at <= len(hashes) - core]
-    cores, first = np.unique(_rolled(hashes, core)[at], return_index=True)
+    cores, first = np.unique(_mixed(hashes[at + n] for n in range(core)), return_index=True)
     return at[first], cores
 
 
-def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive words."""
-    count = max(0, len(hashes) - width + 1)
-    total = np.zeros(count, np.uint64)
-    for n in range(width):
-        total = (total ^ hashes[n : n + count]) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(32)
-    return total
-
-
 def suffix_keys(text: str | None, words: _WordHashes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Kept positions and, as bytes that sort in order, the core with the words after and before it."""
     tokens = (text or "").encode("utf-8", "replace").lower().split()
@@ -87,8 +101,16 @@ def _binary(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def kept_suffixes(rows: DataFrame, least: int) -> DataFrame:
-    """The sparse suffixes of ``rows`` (``row``, ``text``), once by what follows and once by what precedes."""
+def _order(side: str, key: bytes, row: int) -> bytes:
+    """What suffixes are sorted by, as one value: equal keys are told apart by their rows."""
+    return side[:1].encode() + key + row.to_bytes(8, "big")
+
+
+def kept_suffixes(rows: DataFrame, least: int, bounds: list[bytes]) -> DataFrame:
+    """The sparse suffixes of ``rows`` (``row``, ``text``), once by what follows and once by what precedes.
+
+    ``part`` is the place of the suffix among the sorted ``bounds``.
+    """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
@@ -96,16 +118,28 @@ def kept_suffixes(rows: DataFrame, least: int) -> DataFrame:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 found = [suffix_keys(text.as_py(), words, least) for text in part["text"]]
-                counts = [len(at) for at, _, _ in found]
-                row = pa.array(np.repeat(part["row"].to_numpy(), counts))
+                row = np.repeat(part["row"].to_numpy(), [len(at) for at, _, _ in found])
                 at = pa.array(np.concatenate([at for at, _, _ in found]).astype(np.int32))
                 for side, keys in (("after", 1), ("before", 2)):
                     key = _binary(np.vstack([f[keys] for f in found]))
-                    yield pa.RecordBatch.from_arrays([pa.array([side] * len(row), pa.string()), row, at, key], names=["side", "row", "at", "key"])
+                    place = [bisect_right(bounds, _order(side, k, r)) for k, r in zip(key.to_pylist(), row.tolist(), strict=True)]
+                    columns = [pa.array([side] * len(row), pa.string()), pa.array(row), at, key, pa.array(place, pa.int32())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["side", "row", "at", "key", "part"])
 
     return rows.mapInArrow(suffixes, SUFFIX)
 
 
+def range_bounds(rows: DataFrame, least: int, parts: int) -> list[bytes]:
+    """Bounds that deal the suffixes into ``parts`` ranges of similar size.
+
+    They come from about ``SAMPLED_DOCUMENTS`` documents and decide only how even the ranges are.
+    """
+    share = min(1.0, SAMPLED_DOCUMENTS / max(rows.count(), 1))
+    sample = kept_suffixes(rows.sample(share, seed=1), least, []).select("side", "key", "row").toArrow().to_pylist()
+    sample = sorted(_order(r["side"], r["key"], r["row"]) for r in sample)
+    return sorted({sample[len(sample) * n // parts] for n in range(1, parts)}) if sample else []
+
+
 def _agreement(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Words on which two keys agree beyond their core; -1 if the cores differ."""
     same = (one == other) & (other != 0)
@@ -118,7 +152,7 @@ def _keys(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def agreeing_neighbours(suffixes: DataFrame) -> DataFrame:
+def agreeing_neighbours(suffixes: DataFrame, parts: int) -> DataFrame:
     """For every suffix whose core others share: on how many more words it agrees with one of them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +182,7 @@ def agreeing_neighbours(suffixes: DataFrame) -> DataFrame:
         columns = [table["side"].combine_chunks(), table["row"].combine_chunks(), table["at"].combine_chunks(), pa.array(words[keep].astype(np.int32))]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(keep), task, np.int32)), pa.array(edges[keep]), key], names=["side", "row", "at", "words", "task", "edge", "key"])
 
-    order = ["side", "key", "row", "at"]
-    partitions = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = suffixes.repartitionByRange(partitions, *order).sortWithinPartitions(*order).mapInArrow(compare, SHARED)
+    found = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("side", "key", "row").mapInArrow(compare, SHARED)
     return stage_table(found, "agreeing-suffixes")
 
 
@@ -171,7 +203,9 @@ def shared_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` (in words, end exclusive) of passages that other rows of ``docs`` have."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     ids = stage_table(numbered.select("row", "doc_id"), "document-rows")
-    found = join_edges(agreeing_neighbours(kept_suffixes(numbered.select("row", "text"), least)))
+    texts, parts = numbered.select("row", "text"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(texts, least, parts)
+    found = join_edges(agreeing_neighbours(kept_suffixes(texts, least, bounds), len(bounds) + 1))
     core = least - SPACING + 1
     sides = found.groupBy("row", "at").agg(*[F.max(F.when(F.col("side") == side, F.col("words"))).alias(side) for side in ("before", "after")])
     spans = sides.select("row", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + core + F.col("after")).alias("end"))
