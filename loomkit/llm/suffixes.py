@@ -22,15 +22,15 @@ are never read.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkit.llm.words import mix, portions, read_words
 from loomkit.session import stage_table
 
 LEAST = 50
@@ -41,14 +41,6 @@ SAMPLED_DOCUMENTS = 5000
 SHARED = "side string, row long, at int, words int, task int, edge int, key binary"
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` consecutive values, by doubling."""
     done, out = 1, values
@@ -59,41 +51,42 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def _mixed(columns: Iterator[np.ndarray]) -> np.ndarray:
-    """One hash per row over columns of word hashes."""
-    total = np.uint64(0)
-    for column in columns:
-        total = (total ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(32)
-    return total
+def selected_positions(hashes: np.ndarray) -> np.ndarray:
+    """Positions whose gram is the smallest in at least one of the stretches that hold it."""
+    count = len(hashes) - GRAM + 1
+    if count < SPACING:
+        return np.empty(0, np.int64)
+    grams = mix(hashes[n : n + count] for n in range(GRAM))
+    edge = np.zeros(SPACING - 1, np.uint64)
+    around = np.concatenate([edge, _sliding(grams, SPACING, np.minimum), edge])
+    return np.flatnonzero(_sliding(around, SPACING, np.maximum) == grams)
+
 
+def suffix_keys(texts: Sequence[str | None], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Kept suffixes of ``texts``: number of the text, position, and two keys as bytes that sort in order.
 
-def selected_positions(hashes: np.ndarray, core: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions to keep with the hash of the ``core`` words from each; one position per core."""
-    count = len(hashes) - GRAM + 1
-    if len(hashes) < core or count < SPACING:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    grams = _mixed(hashes[n : n + count] for n in range(GRAM))
-    least = _sliding(grams, SPACING, np.minimum)
-    # A position is kept if it is the smallest in at least one of the stretches that hold it.
-    around = np.concatenate([np.zeros(SPACING - 1, np.uint64), least, np.zeros(SPACING - 1, np.uint64)])
-    at = np.flatnonzero(_sliding(around, SPACING, np.maximum) == grams)
-    at = at[at <= len(hashes) - core]
-    cores, first = np.unique(_mixed(hashes[at + n] for n in range(core)), return_index=True)
-    return at[first], cores
-
-
-def suffix_keys(text: str | None, words: _WordHashes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kept positions and, as bytes that sort in order, the core with the words after and before it."""
-    tokens = (text or "").encode("utf-8", "replace").lower().split()
-    core, beyond = least - SPACING + 1, SPACING - 1
-    hashes = np.fromiter(map(words.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
-    at, cores = selected_positions(hashes, core)
+    The keys hold the core with the words after it, and with the words before it, nearest first.
+    """
+    words = read_words(texts)
+    core, beyond = least - SPACING + 1, np.arange(SPACING - 1)
+    at = selected_positions(words.hashes)
+    text = words.text_of()[at]
+    fits = at + core <= words.first[text + 1]
+    at, text = at[fits], text[fits]
+    cores = mix(words.hashes[at + n] for n in range(core)) if len(at) else np.empty(0, np.uint64)
+    # A core that a text repeats is kept where it first stands.
+    order = np.lexsort((at, cores, text))
+    again = np.zeros(len(order), dtype=bool)
+    again[1:] = (cores[order[1:]] == cores[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+    order = order[~again]
+    at, text, cores = at[order], text[order], cores[order]
     # One byte per word; zero stands for the end of the text and agrees with nothing.
-    short = np.concatenate([np.zeros(beyond), hashes % np.uint64(255) + np.uint64(1), np.zeros(beyond)]).astype(np.uint8)
+    short = (words.hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8)
     head = cores.astype(">u8").view(np.uint8).reshape(-1, 8)
-    around = np.lib.stride_tricks.sliding_window_view(short, beyond)
-    return at, np.hstack([head, around[at + beyond + core]]), np.hstack([head, around[at][:, ::-1]])
+    after, before = at[:, None] + core + beyond, at[:, None] - 1 - beyond
+    after = np.where(after < words.first[text + 1][:, None], short.take(after, mode="clip"), 0) if len(at) else after
+    before = np.where(before >= words.first[text][:, None], short.take(before, mode="clip"), 0) if len(at) else before
+    return text, at - words.first[text], np.hstack([head, after]).astype(np.uint8), np.hstack([head, before]).astype(np.uint8)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -113,17 +106,14 @@ def kept_suffixes(rows: DataFrame, least: int, bounds: list[bytes]) -> DataFrame
     """
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordHashes()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                found = [suffix_keys(text.as_py(), words, least) for text in part["text"]]
-                row = np.repeat(part["row"].to_numpy(), [len(at) for at, _, _ in found])
-                at = pa.array(np.concatenate([at for at, _, _ in found]).astype(np.int32))
-                for side, keys in (("after", 1), ("before", 2)):
-                    key = _binary(np.vstack([f[keys] for f in found]))
+            texts = batch["text"].to_pylist()
+            for part in portions(texts):
+                text, at, *keys = suffix_keys(texts[part], least)
+                row = batch["row"].to_numpy()[part][text]
+                for side, key in zip(("after", "before"), map(_binary, keys), strict=True):
                     place = [bisect_right(bounds, _order(side, k, r)) for k, r in zip(key.to_pylist(), row.tolist(), strict=True)]
-                    columns = [pa.array([side] * len(row), pa.string()), pa.array(row), at, key, pa.array(place, pa.int32())]
+                    columns = [pa.array([side] * len(row), pa.string()), pa.array(row), pa.array(at.astype(np.int32)), key, pa.array(place, pa.int32())]
                     yield pa.RecordBatch.from_arrays(columns, names=["side", "row", "at", "key", "part"])
 
     return rows.mapInArrow(suffixes, SUFFIX)

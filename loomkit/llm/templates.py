@@ -17,15 +17,15 @@ give an empty result; other columns are never read.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.llm.words import byte_set, mix, portions, read_words
 from loomkit.session import stage_table
 
 WINDOW = 5
@@ -35,58 +35,43 @@ PLAIN_WORDS = 2
 BAND = 16
 BLOCK = 2_000_000
 # Words that measure something when they follow a number.
-UNITS = frozenset(
+UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal ms s sec min h hr hrs day days week weeks month months year years "
     "second seconds minute minutes hour hours metre metres meter meters kilometre kilometres kilometer kilometers mile miles "
     "gram grams kilogram kilograms pound pounds ounce ounces litre litres liter liters percent dollar dollars euro euros cent cents "
-    "degree degrees c f kb mb gb tb hz khz mhz ghz w kw v a j kj cal kcal".split()
+    "degree degrees c f kb mb gb tb hz khz mhz ghz w kw v a j kj cal kcal"
 )
+_UNIT_HASHES = read_words([UNITS]).hashes
 NUMBER, NAME, UNIT = 1, 2, 3
-_IS_NUMBER, _IS_CAPITALISED, _IS_UNIT, _ENDS_SENTENCE = 1, 2, 4, 8
-_NOT_WORD = re.compile(r"[\W_]+")
-_FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * n + 1) % 2**64 | 1 for n in range(WINDOW)], dtype=np.uint64)
-
-
-class _Tokens(dict):
-    """Written token to its value hash with four flags in the low bits; 0 for pure punctuation."""
-
-    def __missing__(self, token: str) -> int:
-        word = _NOT_WORD.sub("", token)
-        known = 0
-        if word:
-            flags = _IS_NUMBER * word[0].isdigit() | _IS_CAPITALISED * (word[0].isupper() and word[1:].islower())
-            flags |= _IS_UNIT * (word.lower() in UNITS) | _ENDS_SENTENCE * (token.rstrip("\"')]*")[-1:] in (".", "!", "?", ":"))
-            known = xxhash.xxh64_intdigest(word.lower()) & ~15 | flags
-        if len(self) > 500_000:
-            self.clear()
-        self[token] = known
-        return known
-
-
-def template_windows(text: str | None, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, template hash and placeholder values of every window with enough plain words."""
-    words = (text or "").replace("\n", ".\n").split()
-    seen = np.fromiter(map(tokens.__getitem__, words), dtype=np.uint64, count=len(words))
-    seen = seen[seen != 0]
-    count = len(seen) - WINDOW + 1
+_DIGITS, _CAPITALS, _MARKS = byte_set(b"0123456789"), byte_set(ascii_uppercase.encode()), byte_set(b".!?:\n")
+_LETTERS = byte_set((digits + ascii_letters).encode()) | (np.arange(256) > 127)
+
+
+def template_windows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows with enough plain words: number of the text, start, template hash, placeholder values."""
+    words = read_words(texts, _LETTERS)
+    count = len(words.hashes) - WINDOW + 1
     if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, WINDOW), np.uint64)
-    flags = seen & np.uint64(15)
-    number, ends = (flags & _IS_NUMBER) > 0, (flags & _ENDS_SENTENCE) > 0
-    name = (flags & _IS_CAPITALISED) > 0
-    name[0] = False
-    name[1:] &= ~ends[:-1]
-    unit = (flags & _IS_UNIT) > 0
-    unit[0] = False
-    unit[1:] &= number[:-1]
-    value = seen >> np.uint64(4)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, WINDOW), np.uint64)
+    number = _DIGITS[words.raw[words.starts]]
+    capitals = np.add.reduceat(_CAPITALS[words.raw[_LETTERS[words.raw]]], np.cumsum(words.counted) - words.counted, dtype=np.int64)
+    marks = np.cumsum(_MARKS[words.raw])
+    begins = np.ones(len(number), dtype=bool)
+    begins[1:] = marks[words.starts[1:]] > marks[words.lasts[:-1]]
+    begins[words.first[:-1][np.diff(words.first) > 0]] = True
+    name = _CAPITALS[words.raw[words.starts]] & (capitals == 1) & (words.counted > 1) & ~begins
+    unit = np.zeros(len(number), dtype=bool)
+    after = np.flatnonzero(number[:-1] & ~begins[1:]) + 1
+    unit[after] = np.isin(words.hashes[after], _UNIT_HASHES)
+    # Values keep clear of the placeholders and of zero, which stands for a plain word.
+    value = words.hashes | np.uint64(8)
     template = np.select([number, unit, name], [np.uint64(NUMBER), np.uint64(UNIT), np.uint64(NAME)], value)
     slot = np.where(template == value, np.uint64(0), value)
+    hashes = mix(template[n : n + count] for n in range(WINDOW))
     plain = np.concatenate([[0], np.cumsum(slot == 0)])
-    hashes = sum(template[n : n + count] * _FACTORS[n] for n in range(WINDOW))
-    hashes = (hashes ^ (hashes >> np.uint64(29))) * _FACTORS[0]
-    at = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS)
-    return at, hashes[at], np.lib.stride_tricks.sliding_window_view(slot, WINDOW)[at]
+    text = words.text_of()
+    at = np.flatnonzero((plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS) & (text[:count] == text[WINDOW - 1 :]))
+    return text[at], at - words.first[text[at]], hashes[at], np.lib.stride_tricks.sliding_window_view(slot, WINDOW)[at]
 
 
 def _find_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
@@ -94,24 +79,20 @@ def _find_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
     wanted = None if wanted is None else texts.sparkSession.sparkContext.broadcast(np.sort(wanted))
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = _Tokens()
         if wanted is not None:
             listed = wanted.value
             likely = np.zeros(1 << 20, dtype=bool)
             likely[listed >> np.uint64(44)] = True
         for batch in batches:
-            parts = []
-            for name, key, text in zip(batch["id"], batch["text_key"], batch["text"], strict=True):
-                at, hashes, slots = template_windows(text, tokens)
+            for part in portions(batch["text"]):
+                text, at, hashes, slots = template_windows(batch["text"].iloc[part].tolist())
                 if wanted is not None:
                     maybe = np.flatnonzero(likely[hashes >> np.uint64(44)])
                     place = np.searchsorted(listed, hashes[maybe])
                     maybe = maybe[listed[np.minimum(place, len(listed) - 1)] == hashes[maybe]]
-                    at, hashes, slots = at[maybe], hashes[maybe], slots[maybe]
-                if len(at):
-                    parts.append(pd.DataFrame({"id": name, "text_key": key, "at": at, "window": hashes.view(np.int64), "slots": list(slots.view(np.int64))}))
-            if parts:
-                yield pd.concat(parts)
+                    text, at, hashes, slots = text[maybe], at[maybe], hashes[maybe], slots[maybe]
+                rows = batch[["id", "text_key"]].iloc[part].take(text)
+                yield rows.assign(at=at, window=hashes.view(np.int64), slots=list(np.ascontiguousarray(slots).view(np.int64)))
 
     return texts.mapInPandas(windows, "id long, text_key long, at long, window long, slots array<long>")
 
