@@ -29,7 +29,9 @@ BANDS = 8
 ROWS_PER_BAND = 3
 COMPARED_IN_FULL = 6
 # Up to 16 characters from the start of each word.
-_WORD_STARTS = r"(?s)(?:^|(?<=\x20))(?=([^\x20].{0,15}))"
+_WORD_STARTS = r"(?s)\x20(?=([^\x20].{0,15}))"
+# All runs of SHINGLE characters; a shorter line is its own.
+_ALL_RUNS = f"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}$))"
 
 
 def band_keys(line: Column) -> tuple[Column, list[Column]]:
@@ -37,7 +39,7 @@ def band_keys(line: Column) -> tuple[Column, list[Column]]:
 
     The ``n``-th row of the signature is the shingle hash nearest to a constant.
     """
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(_WORD_STARTS), F.lit(1)), lambda s: F.xxhash64(s))
+    hashes = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_WORD_STARTS), F.lit(1)), lambda s: F.xxhash64(s))
     rows = []
     for n in range((BANDS * ROWS_PER_BAND + 1) // 2):
         # Constants that differ in their leading bits; the largest value is nearest to the complement.
@@ -47,9 +49,8 @@ def band_keys(line: Column) -> tuple[Column, list[Column]]:
 
 
 def shingles(line: Column) -> Column:
-    """All distinct runs of ``SHINGLE`` characters; a shorter line is its own."""
-    runs = F.array_distinct(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
-    return F.when(F.size(runs) > 0, runs).otherwise(F.array(line))
+    """The set of all shingles of a line, as hashes."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_ALL_RUNS), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
 def candidate_pairs(lines: DataFrame) -> DataFrame:
@@ -78,9 +79,10 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     texts = lines.select("id", "line")
     left = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
     both = left.join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
-    sets = both.select("a", "b", shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other"))
+    # Generated columns are computed once, however often the condition below names them.
+    sets = both.select("a", "b", F.inline(F.array(F.struct(shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other")))))
     common = F.size(F.array_intersect("one", "other"))
-    links = sets.where(common >= SIMILARITY * (F.size("one") + F.size("other") - common)).select("a", "b")
+    links = sets.where(common * (1 + SIMILARITY) >= SIMILARITY * (F.size("one") + F.size("other"))).select("a", "b")
     groups = stage_table(connected_components(links), "line-components")
     named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stage_table(named.select("doc_id", "line_no", "component"), "named-lines")
