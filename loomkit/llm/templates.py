@@ -91,6 +91,8 @@ def _find_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
                     place = np.searchsorted(listed, hashes[maybe])
                     maybe = maybe[listed[np.minimum(place, len(listed) - 1)] == hashes[maybe]]
                     text, at, hashes, slots = text[maybe], at[maybe], hashes[maybe], slots[maybe]
+                if not len(text):
+                    continue
                 rows = batch[["id", "text_key"]].iloc[part].take(text)
                 yield rows.assign(at=at, window=hashes.view(np.int64), slots=list(np.ascontiguousarray(slots).view(np.int64)))
 
