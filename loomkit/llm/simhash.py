@@ -106,7 +106,7 @@ def allocate(costs: list[list[float]], distance: int) -> list[int]:
 
 def plan_parts(sample: list[int], total: int, distance: int, max_parts: int) -> list[tuple[list[int], int]]:
     """The bit groups to probe with their allowances, for ``total`` fingerprints like ``sample``."""
-    prints = np.array(sample, dtype=np.int64).view(np.uint64)
+    prints, total = np.array(sample or [0], dtype=np.int64).view(np.uint64), max(total, 1)
     plans = []
     for parts in range(1, max_parts + 1):
         groups = group_bits(prints, parts)
