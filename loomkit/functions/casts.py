@@ -29,5 +29,10 @@ def lenient_float(text: Column) -> Column:
 
 
 def lenient_int(text: Column, to: str = "int") -> Column:
-    """The number in ``text`` truncated toward zero ('45.9' gives 45); NULL when out of range."""
-    return lenient_double(text).try_cast(to)
+    """The number in ``text`` truncated toward zero ('45.9' gives 45); NULL when out of range.
+
+    The digits before the point are read as they are, so 64-bit values stay exact; only numbers with
+    an exponent, or without such digits, go through double.
+    """
+    digits = F.regexp_replace(strip_ws(text), r"\.\d*$", "").try_cast(to)
+    return F.when(is_number_text(text), F.coalesce(digits, lenient_double(text).try_cast(to)))

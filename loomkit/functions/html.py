@@ -1,16 +1,17 @@
 """Anchor targets of HTML pages, read the way a browser tokenizes markup.
 
-Tag and attribute names ignore case, attribute values may be unquoted, character references are
-decoded, and comments, ``script`` and ``style`` hold no markup. This runs the standard library's
-HTML tokenizer inside an Arrow-batched pandas UDF: one Python call per batch of pages, one parser
-per page. Callers should narrow the input to the page bodies first so nothing else crosses into
-Python.
+One pattern walks a page from left to right in the JVM. It consumes comments, declarations, elements
+whose content is text (scripts, styles, titles and the like) and all tags with their quoted
+attributes, and gives back the attributes of ``a`` tags. Only those reach Python, which picks the
+``href`` and decodes its character references by the rules for attributes.
 """
 
 from __future__ import annotations
 
+import re
 import sys
-from html.parser import HTMLParser
+from html import unescape
+from html.entities import html5
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,58 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-
 # Ship this module's code with the UDF, so Python workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_VALUE = r"""\s*+(?:"[^"]*+(?:"|$)|'[^']*+(?:'|$)|[^\s"'>][^\s>]*+)?+"""
+_ATTRIBUTES = rf"(?:[^>=]++|={_VALUE})*+"
+MARKUP = (
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|$))"  # comments, also empty and unclosed ones
+    r"|<(?:[!?]|/(?![a-z]))[^>]*+(?:>|$)"  # declarations and other bogus comments
+    rf"|<(script|style|title|textarea|iframe|xmp|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])|$)"
+    rf"|<a(?=[\s/>])({_ATTRIBUTES})>"
+    rf"|</?[a-z][^\s/>]*+{_ATTRIBUTES}(?:>|$)"
+)
+_ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*)(;?)(=?))")
 
-class _AnchorCollector(HTMLParser):
-    """Collects the first ``href`` of every ``a`` start tag, in document order."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.hrefs: list[str] = []
+def anchor_tags(body: Column) -> Column:
+    """The attributes, as written, of each ``a`` start tag of an HTML body; empty for NULL."""
+    tags = F.regexp_extract_all(body, F.lit(MARKUP), F.lit(2))
+    return F.coalesce(F.filter(tags, lambda tag: tag != ""), F.array().cast("array<string>"))
 
-    def handle_starttag(self, tag, attrs):
-        if tag != "a":
-            return
-        for name, value in attrs:
-            if name == "href":
-                self.hrefs.append(value if value is not None else "")
-                return
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
+def _decoded(reference: re.Match) -> str:
+    name, end, equals = reference.groups()
+    if name is None or end:
+        return unescape(reference[0])
+    # Without a semicolon, a name counts only if it is a whole legacy name and no '=' follows.
+    return html5[name] if name in html5 and not equals else reference[0]
 
 
-def anchor_hrefs_of(html: str | None) -> list[str]:
-    """The ``href`` of every anchor in ``html`` as written, after entity decoding."""
-    if html is None:
-        return []
-    parser = _AnchorCollector()
-    try:
-        parser.feed(html)
-        parser.close()
-    except Exception:
-        # Markup the tokenizer gives up on keeps the anchors found before that point.
-        pass
-    return parser.hrefs
+def href_of(attributes: str) -> str | None:
+    """The first ``href`` among a tag's attributes, decoded; None without one."""
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "href":
+            return _REFERENCE.sub(_decoded, "".join(values))
+    return None
 
 
 @pandas_udf(T.ArrayType(T.StringType()))
-def _hrefs_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(anchor_hrefs_of)
-
-
-def may_have_anchor(body: Column) -> Column:
-    """False only for bodies that cannot hold an anchor: no '<a' in any letter case."""
-    return F.lower(body).contains("<a")
-
-
-def anchor_hrefs(body: Column) -> Column:
-    """Array of anchor targets of an HTML body; empty for a body without anchors or NULL.
-
-    Filter on ``may_have_anchor`` first: a Python UDF runs on every row that reaches it, even
-    inside a conditional expression.
-    """
-    return _hrefs_udf(body)
+def anchor_hrefs(tags: pd.Series) -> pd.Series:
+    """The targets of ``anchor_tags``, in document order."""
+    return tags.map(lambda page: [href for href in map(href_of, page) if href is not None])

@@ -95,16 +95,16 @@ def describe_columns(df: DataFrame) -> DataFrame:
         F.count("ord").alias("_n_ord"),
     )
     is_num = F.col("_n_ord") > 0
-    order = {f.name: i for i, f in enumerate(df.schema.fields)}
-    position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
-    return profile.select(
+    # Starting from the list of columns keeps those of an empty table.
+    listed = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(df.schema.fields)], "position int, column_name string")
+    return listed.join(profile, "column_name", "left").orderBy("position").select(
         "column_name",
-        "n",
+        F.coalesce("n", F.lit(0).cast("long")).alias("n"),
         "mean",
         "stddev",
         F.when(is_num, F.col("_nmin")).otherwise(F.col("_tmin")).alias("min"),
         F.when(is_num, F.col("_nmax")).otherwise(F.col("_tmax")).alias("max"),
-    ).orderBy(position[F.col("column_name")])
+    )
 
 
 def nonnull_count_by_group(df: DataFrame, key: str, column: str) -> DataFrame:

@@ -9,7 +9,7 @@ the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,7 @@ from loomkit.functions.text import (
     utf16_length,
     whitespace_pieces,
 )
-from loomkit.operators.spread import spread_small
 from loomkit.operators.topk import ranked_top_k
-from loomkit.session import stage_table
 
 PAIR_KEY = ["w1", "w2"]
 
@@ -108,7 +106,7 @@ def count_pairs(pairs: DataFrame, min_n: int = 1) -> DataFrame:
 
 def cooccurrence_counts(tokenized: DataFrame, min_n: int = 1, tokens_col: str = "tokens") -> DataFrame:
     """For every ordered word pair, the number of lines that emit it."""
-    pairs = line_word_pairs(spread_small(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
+    pairs = line_word_pairs(tokenized.select(tokens_col), keep=(), tokens_col=tokens_col)
     return count_pairs(pairs, min_n)
 
 
@@ -138,7 +136,7 @@ def approx_pair_stats(tokenized: DataFrame, lg_k: int = 18, tokens_col: str = "t
     HLL sketch with 2^lg_k buckets (relative standard error about 1.04 / 2^(lg_k/2), 0.2% at 18)
     and only the sketches are merged, so no pair crosses the network.
     """
-    pairs = line_word_pairs(spread_small(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
+    pairs = line_word_pairs(tokenized.select(tokens_col), keep=(), tokens_col=tokens_col)
     sketch = F.hll_sketch_agg(F.xxhash64("w1", "w2"), lg_k)
     stats = pairs.agg(
         F.count(F.lit(1)).alias("total"),
@@ -157,56 +155,9 @@ def _pair_order() -> list[Column]:
     return [F.desc("n"), F.asc("w1"), F.asc("w2")]
 
 
-def _restricted_pair_counts(tokenized: DataFrame, words: Iterable[str], tokens_col: str) -> DataFrame:
-    """Exact counts of the pairs whose two words both lie in ``words``.
-
-    Dropping other words from a line keeps the first-appearance order and the repeats of the rest,
-    so these counts equal the unrestricted ones. ``array_intersect`` keeps the left order.
-    """
-    keep = F.array(*[F.lit(w) for w in sorted(words)])
-    tokens = F.col(tokens_col)
-    distinct = F.array_intersect(F.array_distinct(tokens), keep)
-    repeats = F.array_intersect(repeated_tokens(tokens), keep)
-    lines = tokenized.select(distinct.alias("_dk"), repeats.alias("_rk"))
-    pairs = _pair_rows(spread_small(lines), F.col("_dk"), F.col("_rk"), [])
-    return count_pairs(pairs)
-
-
-def top_pairs(
-    tokenized: DataFrame,
-    k: int = 25,
-    seed_words: int = 16,
-    max_words: int = 8000,
-    tokens_col: str = "tokens",
-) -> DataFrame:
-    """The ``k`` pairs that share the most lines, ranked, ties by ``w1`` then ``w2``.
-
-    Exact, without counting every pair when the data allows it. A pair never occurs in more lines
-    than either of its words (the Apriori property). Pairs among the ``seed_words`` most frequent
-    words give a lower bound ``L`` on the k-th largest count; only words found in at least ``L``
-    lines can be part of a top pair, so pairs are counted among those words alone. When there is
-    no useful bound, or more than ``max_words`` words survive, every pair is counted instead.
-    Word counts are written to the scratch area once; only ``seed_words`` words and at most
-    ``max_words`` words ever reach the driver. The result (``k`` rows) is computed here and
-    returned as a staged table.
-    """
-    tokenized = tokenized.select(tokens_col)
-    words = stage_table(word_line_counts(tokenized, tokens_col), "word-counts")
-    top_words = [r["word"] for r in words.orderBy(F.desc("n"), F.asc("word")).limit(seed_words).collect()]
-    bound = 0
-    if len(top_words) >= 2:
-        seed = _restricted_pair_counts(tokenized, top_words, tokens_col)
-        kth = seed.orderBy(*_pair_order()).limit(k).collect()
-        if len(kth) == k:
-            bound = kth[-1]["n"]
-    counts = None
-    if bound > 1:
-        survivors = words.where(F.col("n") >= bound).select("word").limit(max_words + 1).collect()
-        if len(survivors) <= max_words:
-            counts = _restricted_pair_counts(tokenized, [r["word"] for r in survivors], tokens_col)
-    if counts is None:
-        counts = cooccurrence_counts(tokenized, tokens_col=tokens_col)
-    return stage_table(ranked_top_k(counts, k, _pair_order()), "top-pairs")
+def top_pairs(tokenized: DataFrame, k: int = 25, tokens_col: str = "tokens") -> DataFrame:
+    """The ``k`` pairs that share the most lines, ranked, ties by ``w1`` then ``w2``."""
+    return ranked_top_k(cooccurrence_counts(tokenized, tokens_col=tokens_col), k, _pair_order())
 
 
 def top_pairs_for_word(tokenized: DataFrame, word: str, k: int = 10, tokens_col: str = "tokens") -> DataFrame:
@@ -244,7 +195,7 @@ def approx_top_pairs(
     ``3.5 * total / max_items`` of the true count. Tokens never contain a space, so a space joins
     the two words of a pair into one item.
     """
-    pairs = line_word_pairs(spread_small(tokenized.select(tokens_col)), keep=(), tokens_col=tokens_col)
+    pairs = line_word_pairs(tokenized.select(tokens_col), keep=(), tokens_col=tokens_col)
     item = F.concat_ws(" ", "w1", "w2")
     top = pairs.select(item.alias("item")).agg(
         F.expr(f"approx_top_k(item, {int(k)}, {int(max_items)})").alias("top")
@@ -270,8 +221,7 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
     terminators in earlier lines of the work. ``P`` is a two-level prefix sum (per chunk of
     ``chunk_lines`` lines, then within the chunk), so no window ever holds a whole work. Tokens
     are then reduced to one row per word and sentence before the per-sentence pair rule runs, so
-    a sentence gathers its distinct words only; the tokens cross the network once, partitioned
-    by sentence, and both groupings run on that partitioning.
+    a sentence gathers its distinct words only.
     """
     chunk = F.floor(F.col("line_no") / chunk_lines)
     pieces = lines.select(
@@ -300,8 +250,8 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
     per_token = explode_present(
         per_piece, line_tokens(F.col("piece")), "word", keep=("work", "sentence", "line_no", "j"), pos="t"
     )
-    # Hash-partitioning by sentence serves both groupings below with one shuffle of the tokens.
-    words = per_token.repartition("work", "sentence").groupBy("work", "sentence", "word").agg(
+    # Repeats of a word are combined in each task, and a long sentence is spread by word.
+    words = per_token.groupBy("work", "sentence", "word").agg(
         F.min(F.struct("line_no", "j", "t")).alias("first"),
         F.count(F.lit(1)).alias("cnt"),
     )

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.functions.arrays import explode_present
-from loomkit.functions.html import anchor_hrefs, may_have_anchor
+from loomkit.functions.html import anchor_hrefs, anchor_tags
 from loomkit.functions.web import crawl_of, header_map, is_http, page_year, site_of, url_host
-from loomkit.operators.spread import spread_small
 from loomkit.operators.topk import ranked_top_k
 from loomkit.session import stage_bucketed_table, stage_table
 
@@ -66,11 +65,10 @@ def page_years(pages: DataFrame, out: str = "year") -> DataFrame:
 
 def page_hrefs(pages: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
     """One row per anchor with an href in each page body, repeats included."""
-    body = F.col("body")
-    narrow = spread_small(pages.where(body.isNotNull() & may_have_anchor(body)).select(*keep, "body"))
-    with_hrefs = narrow.select(*keep, anchor_hrefs(body).alias("_hrefs"))
+    tags = explode_present(pages, F.array(anchor_tags(F.col("body"))), "_tags", keep=keep).where(F.size("_tags") > 0)
+    with_hrefs = tags.select(*keep, anchor_hrefs(F.col("_tags")).alias("_hrefs"))
     # A plain explode would let the optimizer push an inferred size filter below this projection
-    # and call the HTML tokenizer twice per page.
+    # and read the tags twice per page.
     return explode_present(with_hrefs, F.col("_hrefs"), "href", keep=keep)
 
 
@@ -82,8 +80,9 @@ def external_links(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     pages = url_domains(page_years(http_responses(records)))
     anchors = page_hrefs(pages, keep=(*keep, "domain", "year"))
-    links = anchors.select(*keep, "domain", "year", url_host(F.col("href")).alias("link"))
-    return links.where(F.col("link").isNotNull() & (F.col("link") != F.col("domain")))
+    # The generator keeps the filter from parsing each URL again.
+    links = explode_present(anchors, F.array(url_host(F.col("href"))), "link", keep=(*keep, "domain", "year"))
+    return links.where(F.col("link") != F.col("domain"))
 
 
 def inlink_counts(edges: DataFrame, min_links: int = 100) -> DataFrame:
@@ -215,20 +214,21 @@ def host_pagerank(
     table (one row per host) to meet it, never the shares; the per-target sums are combined
     before their shuffle. The rank table is written out every ``stage_every`` steps to cut the
     lineage, so a lost executor recomputes at most that many steps. Iteration stops when the L1
-    change falls below ``tol``.
+    change falls below ``tol``; it is an error if ``max_iter`` steps do not get there.
     """
     spark = edges.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weights = edges.groupBy(F.col("domain").alias("src"), F.col("link").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w")
     )
+    weights = stage_table(weights, "pagerank-weights")
     out_weight = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     shares = weights.join(out_weight, "src").select(
         F.col("src").alias("node"), "dst", (F.col("w") / F.col("out_w")).alias("share"), F.lit(False).alias("self")
     )
     nodes = (
-        edges.select(F.col("domain").alias("node"))
-        .union(edges.select(F.col("link").alias("node")))
+        weights.select(F.col("src").alias("node"))
+        .union(weights.select(F.col("dst").alias("node")))
         .distinct()
         .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("_out")), "node", "left")
         .select("node", F.coalesce("_out", F.lit(False)).alias("has_out"))
@@ -268,4 +268,6 @@ def host_pagerank(
         ranks = stepped.drop("_old")
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge to {tol} in {max_iter} steps; the last changed by {change}")
     return ranks.select(F.col("node").alias("host"), "rank")

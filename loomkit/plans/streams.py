@@ -34,7 +34,8 @@ def sales_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_raw_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = scratch_path(spark, "feed"), scratch_path(spark, "feed-checkpoint")
     jobs.run_bounded(jobs.land_raw_feed(_feed(spark, data_dir), sink, checkpoint, available_now=True))
-    return spark.read.parquet(sink).select("msg_id", "feed", "received_at", "value", "received_date")
+    landed = spark.read.schema("msg_id long, feed string, received_at timestamp, value string, received_date date")
+    return landed.parquet(sink)
 
 
 def bargain_alert_stream_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import text as ops
-from loomkit.operators.spread import spread_small
 from loomkit.sources.tables import read_table
 
 CORPUS = "corpus_lines"
@@ -24,8 +23,21 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every line; a corpus stored in few large files is spread over all cores first."""
-    return ops.with_tokens(spread_small(corpus(spark, data_dir).select("line_id", "line")))
+    """Tokens of every line."""
+    return ops.with_tokens(corpus(spark, data_dir).select("line_id", "line"))
+
+
+def dealt_lines(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """The corpus dealt evenly over ``partitions`` tasks (default: the session's shuffle partitions).
+
+    A line gives pairs by the square of its length, so the work behind a scan task says little about
+    the size of its file split.
+    """
+    return corpus(spark, data_dir).repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dealt_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.with_tokens(dealt_lines(spark, data_dir).select("line_id", "line"))
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +61,23 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.line_word_pairs(tokenized(spark, data_dir), keep=("line_id",))
+    return ops.line_word_pairs(dealt_tokens(spark, data_dir), keep=("line_id",))
 
 
 def cooccurrence_counts(spark: SparkSession, data_dir: str, min_n: int = 1) -> DataFrame:
-    return ops.cooccurrence_counts(tokenized(spark, data_dir), min_n=min_n)
+    return ops.cooccurrence_counts(dealt_tokens(spark, data_dir), min_n=min_n)
 
 
 def pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.pair_stats(tokenized(spark, data_dir))
+    return ops.pair_stats(dealt_tokens(spark, data_dir))
 
 
 def approx_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.approx_pair_stats(tokenized(spark, data_dir))
+    return ops.approx_pair_stats(dealt_tokens(spark, data_dir))
 
 
 def top_pairs(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    return ops.top_pairs(tokenized(spark, data_dir), k=k)
+    return ops.top_pairs(dealt_tokens(spark, data_dir), k=k)
 
 
 def top_pairs_for_word(spark: SparkSession, data_dir: str, word: str = "thou", k: int = 10) -> DataFrame:
@@ -77,9 +89,9 @@ def word_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = spread_small(corpus(spark, data_dir).select("work", "line_no", "line"))
+    lines = dealt_lines(spark, data_dir).select("work", "line_no", "line")
     return ops.sentence_cooccurrence_counts(lines)
 
 
 def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    return ops.approx_top_pairs(tokenized(spark, data_dir), k=k)
+    return ops.approx_top_pairs(dealt_tokens(spark, data_dir), k=k)

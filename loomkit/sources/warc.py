@@ -1,7 +1,7 @@
 """Gzipped WARC archives as a Spark data source: one row per record, one input partition per file.
 
 ``spark.read.format("warc").load(path)`` (after ``register_warc_source``) reads every ``*.warc.gz``
-or ``*.warc`` file under ``path``. Each task streams one archive through a gzip decoder (members
+or ``*.warc`` file under ``path``; ``archive`` is the file's place below it. Each task streams one archive through a gzip decoder (members
 are concatenated, as WARC writers produce them) and frames records by their ``Content-Length``,
 so a record never has to be held with its neighbours and a whole archive never sits in one row.
 
@@ -145,9 +145,10 @@ def read_records(stream, archive: str) -> Iterator[tuple]:
 
 
 class _ArchivePartition(InputPartition):
-    def __init__(self, path: str):
+    def __init__(self, path: str, name: str):
         super().__init__(path)
         self.path = path
+        self.name = name
 
 
 class _WarcReader(DataSourceReader):
@@ -155,14 +156,17 @@ class _WarcReader(DataSourceReader):
         self.path = path
 
     def partitions(self):
-        return [_ArchivePartition(p) for p in list_archives(self.path)]
+        root = self.path.rstrip("/")
+        return [_ArchivePartition(p, p.removeprefix(root).lstrip("/") or p.rpartition("/")[2]) for p in list_archives(root)]
 
     def read(self, partition):
+        if partition is None:  # a folder without archives
+            return
         filesystem, local = filesystem_of(partition.path)
         with filesystem.open_input_stream(local, compression=None) as raw:
             stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
             try:
-                yield from read_records(stream, partition.path)
+                yield from read_records(stream, partition.name)
             except (EOFError, gzip.BadGzipFile, zlib.error):
                 # A cut-off gzip member ends the archive; the complete records before it stay.
                 return
