@@ -76,7 +76,7 @@ def stage_droppable(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], N
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
     def drop() -> None:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
