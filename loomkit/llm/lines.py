@@ -42,8 +42,8 @@ def band_keys(line: Column) -> tuple[Column, list[Column]]:
     hashes = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_WORD_STARTS), F.lit(1)), lambda s: F.xxhash64(s))
     rows = []
     for n in range((BANDS * ROWS_PER_BAND + 1) // 2):
-        # Constants that differ in their leading bits; the largest value is nearest to the complement.
-        turned = F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(n * (1 << 58) + n * 0x9E3779B97F4A7)))
+        # Constants spread evenly over half of all values; the largest result is nearest to the complement.
+        turned = F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(n * 0x9E3779B97F4A7C15 % 2**63)))
         rows += [F.array_min(turned), F.array_max(turned)]
     return hashes, [F.xxhash64(F.lit(band), *rows[band :: BANDS][:ROWS_PER_BAND]) for band in range(BANDS)]
 
