@@ -34,7 +34,7 @@ def listing_fields(value: Column) -> tuple[Column, Column]:
 
 
 def is_sale(value: Column) -> Column:
-    return value.rlike(SALE_PATTERN)
+    return F.coalesce(value.rlike(SALE_PATTERN), F.lit(False))
 
 
 def utc_date(ts: Column) -> Column:

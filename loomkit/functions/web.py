@@ -26,6 +26,12 @@ def is_http(http_head: Column) -> Column:
     return F.coalesce(first.rlike(STATUS_LINE) | first.rlike(REQUEST_LINE), F.lit(False))
 
 
+def http_status(http_head: Column) -> Column:
+    """The three digits of the status line that opens an HTTP head; NULL if none does."""
+    first = F.get(head_lines(http_head), 0)
+    return F.when(first.rlike(STATUS_LINE), F.regexp_extract(first, " ([0-9]{3})", 1).cast("int"))
+
+
 def header_map(http_head: Column) -> Column:
     """Header lines after the first as a map of lower-cased, trimmed name to trimmed value.
 

@@ -46,6 +46,11 @@ def parse_listings(feed: DataFrame, keep: Sequence[str] = ("msg_id",), value_col
     return feed.select(*keep, item.alias("item"), price.alias("price"))
 
 
+def well_formed(feed: DataFrame, value_col: str = "value") -> DataFrame:
+    """Lines that are sale messages: all that ``unparsed`` leaves."""
+    return feed.where(is_sale(F.col(value_col)))
+
+
 def unparsed(feed: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines that are not well-formed sale messages, kept aside for inspection."""
     return feed.where(~is_sale(F.col(value_col)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,6 +160,24 @@ def class_counts(labels: DataFrame, column: str = "label") -> DataFrame:
     return labels.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
 
 
+def type_matchups(df: DataFrame, types: Sequence[str] = DAMAGE_TYPES, pivot: float = 1.0) -> DataFrame:
+    """Per unordered pair of types, how many rows are strong, normal and weak against it.
+
+    A row's multipliers against both types are multiplied and classified as in ``classify``. Every
+    pair is listed, also for an empty table.
+    """
+    pairs = list(combinations(sorted(types), 2))
+    products = [
+        F.struct(F.lit(a).alias("type_a"), F.lit(b).alias("type_b"), classify(F.col(f"against_{a}") * F.col(f"against_{b}"), pivot).alias("label"))
+        for a, b in pairs
+    ]
+    counts = df.select(F.inline(F.array(*products))).groupBy("type_a", "type_b").agg(
+        *[F.count_if(F.col("label") == label).alias(f"n_{label.lower()}") for label in ("Strong", "Normal", "Weak")]
+    )
+    listed = df.sparkSession.createDataFrame(pairs, "type_a string, type_b string")
+    return listed.join(counts, ["type_a", "type_b"], "left").fillna(0)
+
+
 def first_rows(df: DataFrame, n: int, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``n`` first rows under ``order`` (a bounded top-n, not a full sort)."""
     return df.select(*columns).orderBy(*order).limit(n)

@@ -24,6 +24,7 @@ from loomkit.functions.text import (
     whitespace_pieces,
 )
 from loomkit.operators.topk import ranked_top_k
+from loomkit.session import stage_table
 
 PAIR_KEY = ["w1", "w2"]
 
@@ -185,6 +186,45 @@ def top_pairs_for_word(tokenized: DataFrame, word: str, k: int = 10, tokens_col:
     return ranked_top_k(count_pairs(pairs), k, _pair_order())
 
 
+def word_associates(tokenized: DataFrame, k: int = 10, tokens_col: str = "tokens") -> DataFrame:
+    """Per word, the ``k`` words most strongly tied to it, ranked from 1.
+
+    The strength of two words is ``2 n / (a + b)``: ``n`` lines hold both, ``a`` and ``b`` lines hold
+    the one and the other. Ties go to the larger ``n``, then to the first associate by code point.
+    Ranks are cut to ``k`` in every task before the shuffle, so a word that meets the whole
+    vocabulary sends few rows.
+    """
+    tokens = F.col(tokens_col)
+    in_order = F.array_sort(F.array_distinct(tokens))
+    none = F.array().cast("array<string>")
+    together = stage_table(count_pairs(_pair_rows(tokenized.select(tokens_col), in_order, none, [])), "words-together")
+    lines = stage_table(word_line_counts(tokenized, tokens_col), "word-lines")
+    first, second = (lines.select(F.col("word").alias(w), F.col("n").alias(n)) for w, n in (("w1", "a"), ("w2", "b")))
+    tied = together.join(first, "w1").join(second, "w2").withColumn("total", F.col("a") + F.col("b"))
+    # The quotient to 60 binary places, in two halves: only equal fractions tie, however close others are.
+    tied = tied.withColumn("high", F.expr("shiftleft(2 * n, 30) div total")).withColumn(
+        "low", F.expr("shiftleft(shiftleft(2 * n, 30) % total, 30) div total")
+    )
+    ways = F.array(*[F.struct(F.col(w).alias("word"), F.col(o).alias("associate")) for w, o in (("w1", "w2"), ("w2", "w1"))])
+    both = tied.select("n", "total", "high", "low", F.inline(ways))
+    strongest = Window.partitionBy("word").orderBy(F.desc("high"), F.desc("low"), F.desc("n"), F.asc("associate"))
+    ranked = both.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= k)
+    return ranked.select("word", "rank", "associate", "n", (2 * F.col("n") / F.col("total")).alias("strength"))
+
+
+def work_term_weights(tokenized: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Per work and word: its count ``n``, the ``n_works`` that hold it, and ``n * ln(works / n_works)``.
+
+    Works without a word give no row but count among all works.
+    """
+    words = explode_present(tokenized, F.col(tokens_col), "word", keep=("work",))
+    counts = stage_table(words.groupBy("work", "word").agg(F.count(F.lit(1)).alias("n")), "work-words")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_works"))
+    works = tokenized.select("work").distinct().count()
+    weight = F.col("n") * F.ln(F.lit(works) / F.col("n_works"))
+    return counts.join(spread, "word").select("work", "word", "n", "n_works", weight.alias("weight"))
+
+
 def approx_top_pairs(
     tokenized: DataFrame, k: int = 25, max_items: int = 100_000, tokens_col: str = "tokens"
 ) -> DataFrame:

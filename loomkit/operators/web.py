@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.arrays import explode_present
 from loomkit.functions.html import anchor_hrefs, anchor_tags
-from loomkit.functions.web import crawl_of, header_map, is_http, page_year, site_of, url_host
+from loomkit.functions.web import crawl_of, header_map, http_status, is_http, page_year, site_of, url_host
 from loomkit.operators.topk import ranked_top_k
 from loomkit.session import stage_bucketed_table, stage_table
 
@@ -185,6 +185,78 @@ def inlink_trends_by_crawl(edges: DataFrame, min_links: int = 100) -> DataFrame:
     return counts.where(F.col("amount") >= min_links).select("crawl", F.col("link").alias("domain"), "amount")
 
 
+def crawl_link_changes(edges: DataFrame, archives: DataFrame) -> DataFrame:
+    """Per crawl but the first, and per target host: linking hosts kept, gained and lost since the crawl before.
+
+    ``edges`` carries the ``archive`` of each edge's record; ``archives`` names all of them, also
+    those without links. Every link counts for its own crawl and for the comparison with the next one,
+    so two grouped counts do the work of a join.
+    """
+    by_name = Window.orderBy("crawl")
+    crawls = archives.select(crawl_of(F.col("archive")).alias("crawl")).distinct()
+    # One row per crawl, so a single ordered pass over them is small.
+    crawls = stage_table(crawls.select("crawl", F.row_number().over(by_name).alias("place"), F.lead("crawl").over(by_name).alias("next")), "crawls")
+    seen = edges.select(crawl_of(F.col("archive")).alias("crawl"), "domain", "link").distinct().join(crawls, "crawl")
+    own = F.struct(F.when(F.col("place") > 1, F.col("crawl")).alias("crawl"), F.lit(True).alias("later"))
+    after = F.struct(F.col("next").alias("crawl"), F.lit(False).alias("later"))
+    sides = seen.select("domain", "link", F.inline(F.array(own, after))).where(F.col("crawl").isNotNull())
+    sources = sides.groupBy("crawl", "link", "domain").agg(F.bool_or("later").alias("now"), F.bool_or(~F.col("later")).alias("before"))
+    return sources.groupBy("crawl", F.col("link").alias("domain")).agg(
+        F.count_if(F.col("now") & F.col("before")).alias("kept"),
+        F.count_if(~F.col("before")).alias("gained"),
+        F.count_if(~F.col("now")).alias("lost"),
+    )
+
+
+def site_report(sites: DataFrame) -> DataFrame:
+    """Per ``top_level``: its hosts, links, first and last known year, and its most linked host."""
+    year = F.when(F.col("year") != 0, F.col("year"))
+    hosts = sites.groupBy("top_level", "domain").agg(
+        F.count(F.lit(1)).alias("years"), F.sum("amount").alias("links"), F.min(year).alias("first_year"), F.max(year).alias("last_year")
+    )
+    top = F.min(F.struct((-F.col("links")).alias("fewer"), "domain"))
+    report = hosts.groupBy("top_level").agg(
+        F.count(F.lit(1)).alias("n_hosts"),
+        F.sum("years").alias("n_host_years"),
+        F.sum("links").alias("links"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        top.alias("top"),
+    )
+    return report.select(
+        "top_level", "n_hosts", "n_host_years", "links", "first_year", "last_year",
+        F.col("top.domain").alias("top_host"), (-F.col("top.fewer")).alias("top_host_links"),
+    )
+
+
+def crawl_index(raw: DataFrame) -> DataFrame:
+    """Per captured URL: how often and when it was captured, and the place and kind of its latest capture.
+
+    Captures are the responses with a URL among raw records; copies of a record count once. The
+    HTTP head is read where the record lies, so neither heads nor bodies are shuffled.
+    """
+    captures = raw.where((F.col("warc_type") == "response") & F.col("target_uri").isNotNull()).select(
+        F.col("target_uri").alias("url"),
+        "record_id",
+        "warc_date",
+        "archive",
+        http_status(F.col("http_head")).alias("status"),
+        header_map(F.col("http_head"))["content-type"].alias("content_type"),
+    )
+    details = ("warc_date", "record_id", "archive", "status", "content_type")
+    once = captures.groupBy("url", "record_id").agg(F.max(F.struct(*details)).alias("capture"))
+    return (
+        once.groupBy("url")
+        .agg(
+            F.count(F.lit(1)).alias("n_captures"),
+            F.min("capture.warc_date").alias("first_seen"),
+            F.max("capture.warc_date").alias("last_seen"),
+            F.max("capture").alias("latest"),
+        )
+        .select("url", "n_captures", "first_seen", "last_seen", *[f"latest.{c}" for c in details[1:]])
+    )
+
+
 def approx_distinct_linking_hosts(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct source hosts per target host.
 

@@ -6,12 +6,14 @@
     python -m loomkit.plans.jobs load-entities <csv> <output>
     python -m loomkit.plans.jobs extract-links <archives> <output>
     python -m loomkit.plans.jobs reduce-links  <edges> <output> [min_links]
+    python -m loomkit.plans.jobs site-report   <in-links> <output>
+    python -m loomkit.plans.jobs crawl-index   <archives> <output>
 
 The text jobs read plain-text files line by line and write ``key<TAB>n`` lines; like the classic
 MapReduce jobs they fail when the output folder exists. The link jobs write Parquet partitioned
 by year and replace an existing output, so a rerun after a failure starts clean. Extraction
-has no shuffle: each archive is read, parsed and written by its own tasks. Reduction has one,
-with counts combined on the map side first.
+shuffles only the finished edges, to write each year into few files; reduction shuffles counts that
+each task has combined. The site report reads the stored in-links and never the archives.
 """
 
 from __future__ import annotations
@@ -50,18 +52,33 @@ def write_key_counts(counts: DataFrame, path: str, key: str = "key", n: str = "n
     lines.write.mode("errorifexists").text(path)
 
 
-def char_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    counts = text_ops.char_count(read_lines(spark, input_path))
+def read_key_counts(spark: SparkSession, path: str) -> DataFrame:
+    """One row: the ``content`` of the files at ``path``, joined in name order ('' for none)."""
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("name"), "value")
+    in_order = F.array_sort(F.collect_list(F.struct("name", "value")))
+    return files.agg(F.array_join(F.transform(in_order, lambda f: f["value"]), "").alias("content"))
+
+
+def write_char_count(lines: DataFrame, output_path: str) -> DataFrame:
+    counts = text_ops.char_count(lines)
     write_key_counts(counts, output_path)
     return counts
 
 
-def term_count_job(spark: SparkSession, input_path: str, output_path: str, terms: Sequence[str]) -> DataFrame:
-    counts = text_ops.term_counts(read_lines(spark, input_path), terms)
+def write_term_counts(lines: DataFrame, output_path: str, terms: Sequence[str]) -> DataFrame:
+    counts = text_ops.term_counts(lines, terms)
     write_key_counts(counts, output_path)
     return counts
 
 
+def char_count_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    return write_char_count(read_lines(spark, input_path), output_path)
+
+
+def term_count_job(spark: SparkSession, input_path: str, output_path: str, terms: Sequence[str]) -> DataFrame:
+    return write_term_counts(read_lines(spark, input_path), output_path, terms)
+
+
 def grep_count_job(spark: SparkSession, input_path: str, output_path: str, pattern: str) -> DataFrame:
     """Write ``n<TAB>matched`` lines, largest count first, as the stock grep example does."""
     counts = text_ops.regex_match_counts(read_lines(spark, input_path), pattern)
@@ -122,10 +139,28 @@ def read_inlinks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INLINK_SCHEMA).parquet(path)
 
 
+def site_report_job(spark: SparkSession, inlinks_path: str, output_path: str) -> None:
+    """Write a report on every linked site from a stored in-link dataset, replacing an earlier one."""
+    report = web_ops.site_report(web_ops.site_suffix(read_inlinks(spark, inlinks_path)))
+    report.write.mode("overwrite").parquet(output_path)
+
+
+def crawl_index_job(spark: SparkSession, archive_path: str, output_path: str) -> None:
+    """Write an index by URL of the captures in WARC archives, replacing an earlier one."""
+    # A record without an id is known by its place.
+    place = F.concat_ws(":", "archive", "offset")
+    records = read_warc(spark, archive_path).withColumn("record_id", F.coalesce("record_id", place))
+    write_crawl_index(records, output_path)
+
+
+def write_crawl_index(records: DataFrame, output_path: str) -> None:
+    web_ops.crawl_index(records).write.mode("overwrite").parquet(output_path)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loomkit-jobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("char-count", "term-count", "grep-count", "load-entities", "extract-links", "reduce-links"):
+    for name in ("char-count", "term-count", "grep-count", "load-entities", "extract-links", "reduce-links", "site-report", "crawl-index"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
@@ -147,8 +182,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         entity_csv_load_job(spark, args.input, args.output)
     elif args.job == "extract-links":
         extract_links_job(spark, args.input, args.output)
-    else:
+    elif args.job == "reduce-links":
         reduce_links_job(spark, args.input, args.output, args.min_links)
+    elif args.job == "site-report":
+        site_report_job(spark, args.input, args.output)
+    else:
+        crawl_index_job(spark, args.input, args.output)
     return 0
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from loomkit.operators import sales as sales_ops
 from loomkit.plans.sales import CUTOFF, FEED, frozen_baseline
 from loomkit.session import scratch_path
 from loomkit.sources.tables import stream_location, table_path
+from loomkit.streaming import market
 from loomkit.streaming import sales as jobs
 
 
@@ -51,3 +53,52 @@ def running_price_baseline_stream(spark: SparkSession, data_dir: str) -> DataFra
     sink, checkpoint = scratch_path(spark, "baseline"), scratch_path(spark, "baseline-checkpoint")
     jobs.run_bounded(jobs.running_baseline(_feed(spark, data_dir), sink, checkpoint, available_now=True))
     return jobs.latest_baseline(spark, sink).select("item", "amount", F.col("average"))
+
+
+def price_candles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    sink, checkpoint = scratch_path(spark, "candles"), scratch_path(spark, "candles-checkpoint")
+    jobs.run_bounded(jobs.price_candles(_feed(spark, data_dir), sink, checkpoint, available_now=True))
+    return jobs.latest_candles(spark, sink)
+
+
+def market_watch_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Capture the whole feed, then check its live part, then report."""
+    folder = scratch_path(spark, "market")
+    jobs.stop_after(market.start_capture(_feed(spark, data_dir), folder, available_now=True))
+    jobs.stop_after([market.start_alerts(_feed(spark, data_dir), folder, cutoff, available_now=True).query])
+    return market.daily_report(spark, folder)
+
+
+def stream_lines(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Every line of the feed with its batch, after a run that is broken off once and restarted.
+
+    The feed is stored in several files and read in about ``batches`` batches. The first run fails
+    when its second batch (or the only one) has been written but is not yet recorded as done.
+    ``deliveries`` counts how often a batch was delivered over both runs.
+    """
+    lines = spark.read.schema("msg_id long, value string").parquet(table_path(data_dir, FEED))
+    feed, sink, log, checkpoint = (scratch_path(spark, name) for name in ("lines", "kept-lines", "deliveries", "lines-checkpoint"))
+    lines.write.option("maxRecordsPerFile", max(1, -(-lines.count() // batches))).parquet(feed)
+    files = len(spark.read.schema(lines.schema).parquet(feed).inputFiles())
+    per_batch = max(1, files // batches)
+    breaks = {0 if files <= per_batch else 1}
+
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(log)
+        if batch_id in breaks:
+            breaks.remove(batch_id)
+            raise InterruptedError(f"broken off after batch {batch_id}")
+
+    def run() -> None:
+        stream = jobs.feed_stream(spark, feed, schema=lines.schema, max_files_per_trigger=per_batch)
+        jobs.run_bounded(jobs.keep_batches(stream, sink, checkpoint, kept, available_now=True))
+
+    try:
+        run()
+    except StreamingQueryException:
+        if breaks:
+            raise
+    run()
+    counts = spark.read.parquet(log).groupBy("batch_id").agg(F.count("*").cast("int").alias("deliveries"))
+    landed = spark.read.schema("msg_id long, value string, batch_id long").parquet(sink)
+    return landed.join(counts, "batch_id").select("msg_id", "value", "batch_id", "deliveries")

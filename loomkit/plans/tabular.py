@@ -67,6 +67,10 @@ def class_counts(spark: SparkSession, data_dir: str, pivot: float = 1.0) -> Data
     return ops.class_counts(ops.classify_threshold(with_product(spark, data_dir), PRODUCT, pivot))
 
 
+def dual_type_matchups(spark: SparkSession, data_dir: str, pivot: float = 1.0) -> DataFrame:
+    return ops.type_matchups(typed_creatures(spark, data_dir), pivot=pivot)
+
+
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     columns = ("entry_id", "name", "type_1", "type_2", "total_points")
     return ops.first_rows(typed_creatures(spark, data_dir), n, ["entry_id"], columns)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import text as ops
+from loomkit.plans.jobs import read_key_counts, write_char_count, write_term_counts
+from loomkit.session import scratch_path
 from loomkit.sources.tables import read_table
 
 CORPUS = "corpus_lines"
@@ -95,3 +97,24 @@ def sentence_cooccurrence_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_top_pairs(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     return ops.approx_top_pairs(dealt_tokens(spark, data_dir), k=k)
+
+
+def word_associates(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return ops.word_associates(dealt_tokens(spark, data_dir), k=k)
+
+
+def work_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.work_term_weights(ops.with_tokens(corpus(spark, data_dir).select("work", "line")))
+
+
+COUNTED_TERMS = ("thou", "And", "my", "The")
+
+
+def counts_text_write(spark: SparkSession, data_dir: str, terms: Sequence[str] = COUNTED_TERMS) -> DataFrame:
+    """The files that the character and term count jobs write, as one text per job."""
+    lines = corpus(spark, data_dir).select("line")
+    written = {name: scratch_path(spark, name) for name in ("char_count_job", "term_count_job")}
+    write_char_count(lines, written["char_count_job"])
+    write_term_counts(lines, written["term_count_job"], terms)
+    contents = [read_key_counts(spark, path).select(F.lit(name).alias("job"), "content") for name, path in written.items()]
+    return contents[0].union(contents[1])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import web as ops
-from loomkit.plans.jobs import read_inlinks, reduce_links_job, write_edges
+from loomkit.plans.jobs import read_inlinks, reduce_links_job, site_report_job, write_crawl_index, write_edges
 from loomkit.session import scratch_path
 from loomkit.sources.tables import read_table
 
@@ -108,9 +108,32 @@ def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_pagerank(external_links(spark, data_dir).select("domain", "link"))
 
 
-def reduce_links(spark: SparkSession, data_dir: str, min_links: int = MIN_LINKS) -> DataFrame:
-    """Store the edge table in the extraction job's layout, run the reduction job, read it back."""
+def crawl_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges = ops.external_links(records(spark, data_dir, keep=("archive",)), keep=("archive",))
+    return ops.crawl_link_changes(edges, raw_records(spark, data_dir).select("archive"))
+
+
+def crawl_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the index of all crawl records and read it back."""
+    out = scratch_path(spark, "crawl-index")
+    write_crawl_index(raw_records(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def store_inlinks(spark: SparkSession, data_dir: str, min_links: int = MIN_LINKS) -> str:
+    """Store the edge table in the extraction job's layout and run the reduction job; returns its output."""
     edges_path, out = scratch_path(spark, "edges"), scratch_path(spark, "inlinks")
     write_edges(external_links(spark, data_dir), edges_path)
     reduce_links_job(spark, edges_path, out, min_links)
-    return read_inlinks(spark, out).select("domain", "amount", "year")
+    return out
+
+
+def reduce_links(spark: SparkSession, data_dir: str, min_links: int = MIN_LINKS) -> DataFrame:
+    return read_inlinks(spark, store_inlinks(spark, data_dir, min_links)).select("domain", "amount", "year")
+
+
+def site_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on every linked site, written from the stored in-links and read back."""
+    out = scratch_path(spark, "site-report")
+    site_report_job(spark, store_inlinks(spark, data_dir), out)
+    return spark.read.parquet(out)

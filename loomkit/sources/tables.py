@@ -14,6 +14,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, asked of the path's own file system (local, HDFS, ...)."""
     jvm = spark.sparkContext._jvm

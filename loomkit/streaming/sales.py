@@ -9,21 +9,29 @@ lost or repeated rows. The parsers and the alert join are the batch operators of
 - ``land_raw_feed``: raw lines appended to a table partitioned by UTC receive date.
 - ``watch_bargains``: live listings checked per micro-batch against a frozen baseline; alerts
   are written per batch, replacing that batch's output if it is replayed.
+- ``quarantine_lines``: lines that are no sale messages, appended unchanged to a table of their own.
+- ``keep_batches``: raw lines kept batch by batch, so a batch that is delivered again is kept once.
+- ``price_candles``: hourly prices per combination, by SQL over the named stream of sales.
 - ``running_baseline``: per-combination counts and price sums kept in the state store, every
   changed group written per batch; ``latest_baseline`` reads the current state back.
+
+``stop_after`` runs any of them for a given time or until it is interrupted.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loomkit.functions.sales import utc_date
 from loomkit.operators import sales as ops
+from loomkit.operators.tabular import register_views
 
 FEED_SCHEMA = T.StructType(
     [
@@ -79,6 +87,19 @@ def run_bounded(query: StreamingQuery, duration_s: float | None = None) -> Strea
     return query
 
 
+def stop_after(queries: Sequence[StreamingQuery], seconds: float | None = None) -> None:
+    """Run ``queries`` until they finish, ``seconds`` are over or the process is interrupted; re-raise failures."""
+    end = None if seconds is None else time.monotonic() + seconds
+    try:
+        for query in queries:
+            run_bounded(query, None if end is None else max(0.1, end - time.monotonic()))
+    except KeyboardInterrupt:
+        pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def capture_sales(
     stream: DataFrame,
     sink: str,
@@ -111,6 +132,50 @@ def land_raw_feed(
     return _start(writer, available_now, processing_time)
 
 
+def quarantine_lines(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append the lines that are not well-formed sale messages, unchanged, to a Parquet table."""
+    rows = ops.unparsed(stream.select("msg_id", "feed", "received_at", "value"))
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer.option("path", sink), available_now, processing_time)
+
+
+def _write_batches(sink: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer with one folder per batch, which a repeated delivery replaces."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return write
+
+
+def keep_batches(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    kept: Callable[[DataFrame, int], None],
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep every batch of ``stream`` once; ``kept`` is called after each delivery has been written.
+
+    A batch counts as done only after ``kept`` returns. If it fails, a restart from the same
+    checkpoint delivers the batch again with the same number and rows.
+    """
+    write = _write_batches(sink)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        kept(batch, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint), available_now, processing_time)
+
+
 @dataclass
 class BargainWatch:
     """Handle of a running alert stream: its failure, if any, and a way to stop it."""
@@ -140,20 +205,20 @@ def watch_bargains(
     own folder, written with overwrite, so a batch replayed after a restart replaces its earlier
     output instead of adding to it.
     """
-    listings = ops.parse_listings(live_stream, keep=("msg_id",))
+    listings = ops.parse_listings(live_stream, keep=("msg_id", "received_at"))
+    write = _write_batches(sink)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        alerts = ops.below_baseline(batch, baseline)
-        alerts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write(ops.below_baseline(batch, baseline, keep=("msg_id", "received_at")), batch_id)
 
     writer = listings.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     return BargainWatch(_start(writer, available_now, processing_time), sink)
 
 
-ALERT_COLUMNS = ("msg_id", "item", "price", "average", "profit", "message")
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("msg_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("item", T.StringType()),
         T.StructField("price", T.IntegerType()),
         T.StructField("average", T.IntegerType()),
@@ -166,7 +231,7 @@ ALERT_SCHEMA = T.StructType(
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """All alerts written so far by ``watch_bargains``."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink).select(*ALERT_COLUMNS)
+    return spark.read.schema(ALERT_SCHEMA).parquet(sink).drop("batch_id")
 
 
 def running_baseline(
@@ -183,12 +248,15 @@ def running_baseline(
     and replacing any earlier output of the same batch.
     """
     parts = ops.baseline_parts(ops.parse_sales(stream, keep=()))
+    writer = parts.writeStream.outputMode("update").foreachBatch(_write_batches(sink)).option("checkpointLocation", checkpoint)
+    return _start(writer, available_now, processing_time)
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = parts.writeStream.outputMode("update").foreachBatch(deliver).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time)
+def newest_rows(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest batch for each value of ``keys``, picked in every task before the shuffle."""
+    rest = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def latest_baseline(spark: SparkSession, sink: str) -> DataFrame:
@@ -197,8 +265,41 @@ def latest_baseline(spark: SparkSession, sink: str) -> DataFrame:
     Each combination's newest update holds its running totals; the baseline row follows from
     them exactly as in the batch ``price_baseline``.
     """
-    updates = spark.read.parquet(sink)
-    newest = Window.partitionBy("material", "item").orderBy(F.desc("batch_id"))
-    latest = updates.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-    rows = ops.finish_baseline(latest.select("material", "item", "amount", "price_sum", "price_n"))
+    rows = ops.finish_baseline(newest_rows(spark.read.parquet(sink), ("material", "item")))
     return rows.orderBy(F.desc_nulls_last("_mean"), F.asc("item")).drop("_mean")
+
+
+SALES_VIEW = "captured_sales_stream"
+# Windows of an hour begin on the hour in UTC. Without a watermark, late sales still count.
+CANDLES_SQL = f"""
+SELECT material, item, window.start AS hour_start, COUNT(*) AS n,
+       MIN_BY(price, STRUCT(received_at, msg_id)) AS open_price,
+       MAX(price) AS high_price, MIN(price) AS low_price,
+       MAX_BY(price, STRUCT(received_at, msg_id)) AS close_price,
+       SUM(price) AS turnover
+FROM {SALES_VIEW} WHERE price IS NOT NULL
+GROUP BY material, item, window(received_at, '1 hour')
+"""
+
+
+def price_candles(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep opening, highest, lowest and closing prices per material, item and hour.
+
+    The stream of sales is registered as a view and asked in SQL. State and updates are kept as in
+    ``running_baseline``; ``latest_candles`` reads the current ones.
+    """
+    spark = stream.sparkSession
+    register_views(spark, {SALES_VIEW: ops.parse_sales(stream, keep=("msg_id", "received_at"))})
+    writer = spark.sql(CANDLES_SQL).writeStream.outputMode("update").foreachBatch(_write_batches(sink))
+    return _start(writer.option("checkpointLocation", checkpoint), available_now, processing_time)
+
+
+def latest_candles(spark: SparkSession, sink: str) -> DataFrame:
+    """The current candles from the updates written by ``price_candles``."""
+    return newest_rows(spark.read.parquet(sink), ("material", "item", "hour_start"))
