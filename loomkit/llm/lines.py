@@ -6,9 +6,10 @@ signature are candidates, and count as similar when at least 80% of all their sh
 (exact Jaccard similarity). Similar lines are joined into components; the first line of a component
 stays. Everything is built-in functions.
 
-Under a band that few lines share, all of them are compared. Where many do, each is compared with
-the band's first and last line instead of with all others; eight bands give it up to sixteen
-different partners, so work grows with the number of lines, not with the square of a group.
+Under a band that few lines share, all of them are compared. Where many do, each is first compared
+with the band's first and last line, which joins most families of similar lines in linear work. Lines
+of such a band that are still apart are then compared wherever they share one of their rarest
+shingles. Similar lines always do, so crowded bands lose no link between components.
 
 Defined cases: blank lines are never removed; a NULL text has no lines; repeated rows repeat all their
 lines; ties go to the smaller document id and line number, NULL ids last; an empty table gives an
@@ -28,6 +29,8 @@ SIMILARITY = 0.8
 BANDS = 8
 ROWS_PER_BAND = 3
 COMPARED_IN_FULL = 6
+# Counters for the use of shingles; those that share one count as equally common.
+SLOTS = 1 << 16
 # Up to 16 characters from the start of each word.
 _WORD_STARTS = r"(?s)\x20(?=([^\x20].{0,15}))"
 # All runs of SHINGLE characters; a shorter line is its own.
@@ -53,11 +56,15 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_ALL_RUNS), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of ids of ``lines`` (``id``, ``keys``) that share a band."""
-    members = lines.select("id", F.explode("keys").alias("band"))
-    bands = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1")
-    shared = members.join(stage_table(bands, "line-bands"), "band")
+def shared_bands(lines: DataFrame) -> DataFrame:
+    """Bands that several of ``lines`` (``id``, ``keys``) have: how many, and the first and last of them."""
+    bands = lines.select("id", F.explode("keys").alias("band")).groupBy("band")
+    return bands.agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1")
+
+
+def candidate_pairs(lines: DataFrame, bands: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of ids: all under a band of few lines, those with its ends under one of many."""
+    shared = lines.select("id", F.explode("keys").alias("band")).join(bands, "band")
     few = shared.where(F.col("n") <= COMPARED_IN_FULL).groupBy("band").agg(F.collect_list("id").alias("ids"))
     among_few = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
     many = shared.where(F.col("n") > COMPARED_IN_FULL)
@@ -65,6 +72,49 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     return among_few.union(ends.select(F.least("id", "end"), F.greatest("id", "end"))).distinct()
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose lines in ``texts`` (``id``, ``line``) are similar."""
+    left = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
+    both = left.join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
+    # Generated columns are computed once, however often the condition below names them.
+    sets = both.select("a", "b", F.inline(F.array(F.struct(shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other")))))
+    common = F.size(F.array_intersect("one", "other"))
+    return sets.where(common * (1 + SIMILARITY) >= SIMILARITY * (F.size("one") + F.size("other"))).select("a", "b")
+
+
+def pairs_left_open(lines: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Candidates among the lines of crowded bands that ``groups`` (``node``, ``component``) leaves apart.
+
+    With shingles in one fixed order, two similar lines share one of the first fifth of each. Rare
+    shingles come first, so lines that are not similar seldom meet.
+    """
+    crowded = lines.select("id", F.explode("keys").alias("band")).join(bands.where(F.col("n") > COMPARED_IN_FULL), "band")
+    named = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
+    named = stage_table(named, "crowded-lines")
+    apart = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_lines = named.join(apart, "band").select("id", "component").distinct().join(lines.select("id", "line"), "id")
+    sets = stage_table(open_lines.select("id", "component", shingles(F.col("line")).alias("shingles")), "open-lines")
+    slot = F.pmod("shingle", F.lit(SLOTS)).alias("slot")
+    each = sets.select("id", "component", F.explode("shingles").alias("shingle")).withColumn("slot", slot)
+    # At most SLOTS rows, whatever the number of lines.
+    ordered = each.join(F.broadcast(each.groupBy("slot").agg(F.count("*").alias("uses"))), "slot")
+    ordered = ordered.groupBy("id", "component").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("rare"))
+    length = F.size("rare") - F.ceil(F.size("rare") * SIMILARITY).cast("int") + 1
+    keys = stage_table(ordered.select("id", "component", F.explode(F.slice("rare.shingle", 1, length)).alias("shingle")), "rare-shingles")
+    a, b = keys.toDF("a", "one", "shingle"), keys.toDF("b", "other", "shingle")
+    return a.join(b, "shingle").where("one < other").select("a", "b").distinct()
+
+
+def group_lines(lines: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all ``lines`` (``id``, ``line``, ``keys``) that are similar to another."""
+    texts = lines.select("id", "line")
+    bands = stage_table(shared_bands(lines), "line-bands")
+    pairs = stage_table(candidate_pairs(lines, bands), "line-pairs")
+    groups = stage_table(connected_components(similar_pairs(pairs, texts)), "line-components")
+    found = similar_pairs(stage_table(pairs_left_open(lines, bands, groups), "open-pairs"), texts)
+    return stage_table(connected_components(groups.union(found)), "line-groups")
+
+
 def similar_lines(docs: DataFrame) -> DataFrame:
     """Per line of ``docs`` that is not blank: ``doc_id``, ``line_no``, ``component`` and whether it is ``kept``."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line RLIKE '[^\\x20\\x09-\\x0D]'")
@@ -75,15 +125,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored by id, so that looking up candidates moves the candidates and not the lines.
     lines = stage_bucketed_table(signed, "distinct-lines", buckets, "id")
-    pairs = stage_table(candidate_pairs(lines.select("id", "keys")), "line-pairs")
-    texts = lines.select("id", "line")
-    left = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
-    both = left.join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
-    # Generated columns are computed once, however often the condition below names them.
-    sets = both.select("a", "b", F.inline(F.array(F.struct(shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other")))))
-    common = F.size(F.array_intersect("one", "other"))
-    links = sets.where(common * (1 + SIMILARITY) >= SIMILARITY * (F.size("one") + F.size("other"))).select("a", "b")
-    groups = stage_table(connected_components(links), "line-components")
+    groups = group_lines(lines)
     named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stage_table(named.select("doc_id", "line_no", "component"), "named-lines")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")

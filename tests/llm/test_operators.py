@@ -196,6 +196,27 @@ def test_similar_lines_keep_one(spark):
     assert found[1, 20]["kept"] and not found[2, 0]["kept"]
 
 
+def test_crowded_bands_lose_no_link(spark):
+    rng = random.Random(17)
+    texts = []
+    for _ in range(4):
+        words = prose(rng, 30).split()
+        for _ in range(16):
+            texts.append(" ".join(words))
+            words[rng.randrange(2, 30)] = prose(rng, 1)
+    runs = [{text[n : n + 5] for n in range(len(text) - 4)} for text in texts]
+    label = list(range(len(texts)))
+    near = [(a, b) for a in label for b in label if a < b and len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])]
+    for _ in texts:
+        for a, b in near:
+            label[a] = label[b] = min(label[a], label[b])
+    groups = {}
+    for r in lines.similar_lines(docs_of(spark, texts)).collect():
+        groups.setdefault(r["component"], set()).add(r["doc_id"])
+    assert sorted(map(min, groups.values())) == sorted(set(label))
+    assert all({label[n] for n in group} == {min(group)} for group in groups.values())
+
+
 def test_parts_cover_the_distance():
     sample = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 500).tolist()
     for distance in range(4):
