@@ -46,7 +46,7 @@ def bargain_alert_stream_job(spark: SparkSession, data_dir: str, cutoff: dt.date
     sink, checkpoint = scratch_path(spark, "alerts"), scratch_path(spark, "alerts-checkpoint")
     watch = jobs.watch_bargains(live, baseline, sink, checkpoint, available_now=True)
     jobs.run_bounded(watch.query)
-    return jobs.read_alerts(spark, sink)
+    return jobs.read_alerts(spark, sink).drop("received_at")
 
 
 def running_price_baseline_stream(spark: SparkSession, data_dir: str) -> DataFrame:
