@@ -4,7 +4,7 @@ Only suffixes at content-selected positions are kept: those whose next ``GRAM``
 smallest hash among ``SPACING`` neighbours. Equal text selects equal positions, so a passage of
 ``least`` words has such a position early enough to leave ``core`` words after it. Suffixes are
 sorted over the whole cluster by their core and the words that follow; a suffix agrees longest with
-one of its neighbours. The same is done with the words before each position, nearest first. Cores
+the nearest one of another document on either side. The same is done with the words before each position, nearest first. Cores
 that a neighbour shares are extended by both results, and what covers at least ``least`` words is
 reported, overlapping stretches as one passage.
 
@@ -14,8 +14,8 @@ by 64-bit hashes; beyond them each word counts by one byte, so an end may be a w
 case of 256. Sorting splits even a single passage that most documents share over many tasks.
 
 Defined cases: words are separated by white space and compare in lower case; NULL, empty and short
-texts share nothing; rows are documents, so repeated rows share all they have; a passage that a
-document repeats is reported where it first stands; an empty table gives an empty result; other columns
+texts share nothing; rows are documents, so repeated rows share all they have; a shared passage that
+a document repeats is reported at every place; an empty table gives an empty result; other columns
 are never read.
 """
 
@@ -38,7 +38,9 @@ GRAM = 8
 SPACING = 24
 SUFFIX = "side string, row long, at int, key binary, part int"
 SAMPLED_DOCUMENTS = 5000
-SHARED = "side string, row long, at int, words int, task int, edge int, key binary"
+SHARED = "side string, row long, at int, words int, lead int, trail int, task int, edge int, key binary"
+# Suffixes that a task reports for its neighbours: the first and last, and the nearest to each of another row.
+FIRST, NEXT, LAST, PREVIOUS = 1, 2, 3, 4
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -74,12 +76,6 @@ def suffix_keys(texts: Sequence[str | None], least: int) -> tuple[np.ndarray, np
     fits = at + core <= words.first[text + 1]
     at, text = at[fits], text[fits]
     cores = mix(words.hashes[at + n] for n in range(core)) if len(at) else np.empty(0, np.uint64)
-    # A core that a text repeats is kept where it first stands.
-    order = np.lexsort((at, cores, text))
-    again = np.zeros(len(order), dtype=bool)
-    again[1:] = (cores[order[1:]] == cores[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
-    order = order[~again]
-    at, text, cores = at[order], text[order], cores[order]
     # One byte per word; zero stands for the end of the text and agrees with nothing.
     short = (words.hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8)
     head = cores.astype(">u8").view(np.uint8).reshape(-1, 8)
@@ -143,50 +139,92 @@ def _keys(column: pa.Array) -> np.ndarray:
 
 
 def agreeing_neighbours(suffixes: DataFrame, parts: int) -> DataFrame:
-    """For every suffix whose core others share: on how many more words it agrees with one of them."""
+    """For every suffix whose core other rows share: on how many more words (``words``) it agrees with one of them.
+
+    Suffixes before the first, or after the last, of another row in their task have ``lead`` or ``trail``:
+    their agreement with the first or last suffix of the task. Rows with an ``edge`` are the task's ends.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, held, first = TaskContext.get().partitionId(), None, True
+        # Suffixes that wait for the next one of another row, after the one before them if there is any.
+        held, skip = [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            # The last row waits for its successor in the next batch.
-            keys = _keys(table["key"].combine_chunks())
-            near = _agreement(keys[1:], keys[:-1])
-            words = np.maximum(np.concatenate([[-1 if held is None else before], near]), np.concatenate([near, [-1]]))
-            yield from rows(table.slice(0, len(words) - 1), words[:-1], 1 if first else 0, task)
-            first = first and len(words) < 2
-            held, before = table.slice(len(words) - 1).to_batches()[0], near[-1] if len(near) else -1 if held is None else before
-        if held is not None:
-            yield from rows(pa.Table.from_batches([held]), np.array([before]), 3 if first else 2, task)
-
-    def rows(table: pa.Table, words: np.ndarray, edge: int, task: int) -> Iterator[pa.RecordBatch]:
-        """Rows with a partner, and the task's first and last row (edge 1 and 2, 3 if both)."""
-        edges = np.zeros(len(words), np.int32)
-        if edge and len(edges):
-            edges[0] = edge
-        keep = np.flatnonzero((words >= 0) | (edges > 0))
-        table = table.take(pa.array(keep))
-        key = pa.array([k if e else None for k, e in zip(table["key"].to_pylist(), edges[keep], strict=True)], pa.binary())
-        columns = [table["side"].combine_chunks(), table["row"].combine_chunks(), table["at"].combine_chunks(), pa.array(words[keep].astype(np.int32))]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(keep), task, np.int32)), pa.array(edges[keep]), key], names=["side", "row", "at", "words", "task", "edge", "key"])
+            row = batch["row"].to_numpy()
+            waits = not held or row[0] == held[-1]["row"][-1].as_py()
+            held.append(batch)
+            if waits and (row == row[0]).all():
+                continue
+            table = pa.Table.from_batches(held).combine_chunks()
+            start = int(np.flatnonzero(np.diff(table["row"].to_numpy()))[-1]) + 1
+            yield from rows(table, skip, start)
+            held, skip = table.slice(start - 1).to_batches(), 1
+        if held:
+            table = pa.Table.from_batches(held).combine_chunks()
+            yield from rows(table, skip, len(table))
+
+    def rows(table: pa.Table, begin: int, end: int) -> Iterator[pa.RecordBatch]:
+        """The suffixes from ``begin`` to ``end`` that agree with another, and the task's ends if they are among them."""
+        count, row, keys = len(table), table["row"].to_numpy(), _keys(table["key"].combine_chunks())
+        side = np.array(table["side"].to_pylist()) == "after"
+        starts = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
+        at = np.arange(begin, end)
+        run = np.searchsorted(starts, at, "right") - 1
+        left, right = starts[run] - 1, np.append(starts, count)[run + 1]
+
+        def agreement(other: np.ndarray, known: np.ndarray) -> np.ndarray:
+            out = np.full(len(at), -1)
+            one, other = at[known], other[known]
+            out[known] = np.where(side[one] == side[other], _agreement(keys[one], keys[other]), -1)
+            return out
+
+        words = np.maximum(agreement(left, left >= 0), agreement(right, right < count))
+        lead = agreement(np.zeros_like(at), left < 0)
+        trail = agreement(np.full_like(at, count - 1), right == count) if end == count else np.full(len(at), -1)
+        ends = []
+        if begin == 0:
+            ends += [(FIRST, 0), *[(NEXT, n) for n in starts[1:2]]]
+        if end == count:
+            ends += [(LAST, count - 1), *[(PREVIOUS, n - 1) for n in starts[-1:] if n]]
+        keep = np.flatnonzero((words >= 0) | (lead >= 0) | (trail >= 0))
+        none = np.full(len(ends), -1)
+        taken = table.take(pa.array(np.concatenate([at[keep], np.array([n for _, n in ends], np.int64)]))).combine_chunks()
+        numbers = [np.concatenate([column[keep], none]) for column in (words, lead, trail)]
+        numbers += [np.full(len(taken), TaskContext.get().partitionId()), np.concatenate([np.zeros(len(keep)), [edge for edge, _ in ends]])]
+        key = pa.array([None] * len(keep) + [keys[n].tobytes() for _, n in ends], pa.binary())
+        columns = [taken[name].combine_chunks() for name in ("side", "row", "at")] + [pa.array(column.astype(np.int32)) for column in numbers]
+        table = pa.Table.from_arrays([*columns, key], names=["side", "row", "at", "words", "lead", "trail", "task", "edge", "key"])
+        yield from table.combine_chunks().to_batches()
 
     found = suffixes.repartitionById(parts, "part").drop("part").sortWithinPartitions("side", "key", "row").mapInArrow(compare, SHARED)
     return stage_table(found, "agreeing-suffixes")
 
 
 def join_edges(found: DataFrame) -> DataFrame:
-    """``found`` with the comparisons between the last suffix of each task and the first of the next."""
-    # Two rows per task at most.
-    edges = sorted(found.where("edge > 0").collect(), key=lambda r: (r["task"], r["edge"]))
-    more = []
-    for one, other in zip(edges, edges[1:]):
-        if one["task"] != other["task"] and one["side"] == other["side"]:
-            words = int(_agreement(np.frombuffer(other["key"], np.uint8), np.frombuffer(one["key"], np.uint8)))
-            more += [(r["side"], r["row"], r["at"], words) for r in (one, other)]
-    found = found.select("side", "row", "at", "words")
-    return found.union(found.sparkSession.createDataFrame(more, found.schema)).where("words >= 0")
+    """``found`` with the comparisons between suffixes of different tasks."""
+    # Four rows per task at most.
+    tasks: dict[int, dict] = {}
+    for r in found.where("edge > 0").collect():
+        tasks.setdefault(r["task"], {})[r["edge"]] = r
+    order = sorted(tasks)
+
+    def beyond(end, others: Iterator[int], edges: tuple[int, int]) -> int:
+        """Words on which the suffix ``end`` agrees with the nearest one of another row in the tasks ``others``."""
+        for other in (tasks[task][edge] for task in others for edge in edges if edge in tasks[task]):
+            if other["row"] != end["row"]:
+                same = other["side"] == end["side"]
+                return int(_agreement(np.frombuffer(end["key"], np.uint8), np.frombuffer(other["key"], np.uint8))) if same else -1
+        return -1
+
+    borders = [
+        (task, beyond(tasks[task][FIRST], reversed(order[:n]), (LAST, PREVIOUS)), beyond(tasks[task][LAST], iter(order[n + 1 :]), (FIRST, NEXT)))
+        for n, task in enumerate(order)
+    ]
+    borders = found.sparkSession.createDataFrame(borders, "task int, before_task int, after_task int")
+    # In sorted order, two suffixes agree as far as both do with any between them.
+    words = F.greatest("words", F.least("lead", "before_task"), F.least("trail", "after_task"))
+    return found.where("edge = 0").join(F.broadcast(borders), "task").select("side", "row", "at", words.alias("words")).where("words >= 0")
 
 
 def shared_passages(docs: DataFrame, least: int = LEAST) -> DataFrame:

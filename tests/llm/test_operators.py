@@ -185,6 +185,24 @@ def test_shared_passages_cover_every_common_stretch(spark):
     assert all(start <= expected[n] and end >= expected[n] + 60 and end - start <= 64 for n, start, end in found)
 
 
+def test_shared_passages_are_reported_at_every_place(spark):
+    rng = random.Random(23)
+    blocks = [prose(rng, 70), prose(rng, 55), "of " * 120, prose(rng, 30)]
+    texts = [" ".join(part for _ in range(5) for part in (rng.choice(blocks), prose(rng, rng.randrange(30)))) for _ in range(12)]
+    texts += [f"{'of ' * 900}{prose(rng, 60)}", " ".join([prose(rng, 60)] * 4)]
+    words = [text.split() for text in texts]
+    windows = [[" ".join(text[n : n + 50]) for n in range(len(text) - 49)] for text in words]
+    holders = {}
+    for n, own in enumerate(windows):
+        for window in own:
+            holders.setdefault(window, set()).add(n)
+    expected = {(n, at + m) for n, own in enumerate(windows) for at, window in enumerate(own) if len(holders[window]) > 1 for m in range(50)}
+    found = suffixes.shared_passages(docs_of(spark, texts)).collect()
+    covered = {(r["doc_id"], at) for r in found for at in range(r["start"], r["end"])}
+    assert expected <= covered and len(covered - expected) <= 2 * len(found)
+    assert {n for n, _ in covered} == set(range(13))
+
+
 def test_similar_lines_keep_one(spark):
     rng = random.Random(13)
     base = [prose(rng, 25) for _ in range(20)]
