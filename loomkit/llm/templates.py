@@ -6,6 +6,9 @@ windows of these templates are joined by hash. A document holds a question when
 the question's windows occur in it at matching places and the values behind the placeholders agree:
 wherever the question repeats a value, the document repeats its own value for it.
 
+What counts as a name depends on capitals and on what stands before a word. So windows also match by
+their plain lower-case words, and a copy counts in full whatever its case and surroundings.
+
 The benchmark's window hashes are sent to the scan in blocks of a fixed largest size, so documents
 give up only windows that some question has, whatever the size of either side.
 
@@ -47,8 +50,12 @@ _DIGITS, _CAPITALS, _MARKS = byte_set(b"0123456789"), byte_set(ascii_uppercase.e
 _LETTERS = byte_set((digits + ascii_letters).encode()) | (np.arange(256) > 127)
 
 
-def template_windows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows with enough plain words: number of the text, start, template hash, placeholder values."""
+def template_windows(texts: Sequence[str | None], questions: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Windows as templates and, where that differs, as plain words: number of the text, start, hash, word values.
+
+    Templates need enough plain words. Of ``questions``, only windows with such a template are given, and
+    only placeholders have values.
+    """
     words = read_words(texts, _LETTERS)
     count = len(words.hashes) - WINDOW + 1
     if count < 1:
@@ -67,11 +74,15 @@ def template_windows(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarra
     value = words.hashes | np.uint64(8)
     template = np.select([number, unit, name], [np.uint64(NUMBER), np.uint64(UNIT), np.uint64(NAME)], value)
     slot = np.where(template == value, np.uint64(0), value)
-    hashes = mix(template[n : n + count] for n in range(WINDOW))
+    hashes, copied = (mix(words_as[n : n + count] for n in range(WINDOW)) for words_as in (template, value))
     plain = np.concatenate([[0], np.cumsum(slot == 0)])
     text = words.text_of()
-    at = np.flatnonzero((plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS) & (text[:count] == text[WINDOW - 1 :]))
-    return text[at], at - words.first[text[at]], hashes[at], np.lib.stride_tricks.sliding_window_view(slot, WINDOW)[at]
+    inside = text[:count] == text[WINDOW - 1 :]
+    typed = inside & (plain[WINDOW:] - plain[:-WINDOW] >= PLAIN_WORDS)
+    as_words = (typed if questions else inside) & ~(typed & (copied == hashes))
+    at = np.concatenate([np.flatnonzero(typed), np.flatnonzero(as_words)])
+    values = np.lib.stride_tricks.sliding_window_view(slot if questions else value, WINDOW)[at]
+    return text[at], at - words.first[text[at]], np.concatenate([hashes[typed], copied[as_words]]), values
 
 
 def _find_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
@@ -85,7 +96,7 @@ def _find_windows(texts: DataFrame, wanted: np.ndarray | None) -> DataFrame:
             likely[listed >> np.uint64(44)] = True
         for batch in batches:
             for part in portions(batch["text"]):
-                text, at, hashes, slots = template_windows(batch["text"].iloc[part].tolist())
+                text, at, hashes, slots = template_windows(batch["text"].iloc[part].tolist(), wanted is None)
                 if wanted is not None:
                     maybe = np.flatnonzero(likely[hashes >> np.uint64(44)])
                     place = np.searchsorted(listed, hashes[maybe])

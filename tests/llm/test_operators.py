@@ -97,6 +97,14 @@ def test_questions_are_found_with_other_values_only_if_consistent(spark):
     assert 0 not in {r["doc_id"] for r in templates.drop_contaminated(docs_of(spark, texts), benchmark).collect()}
 
 
+def test_questions_are_found_whatever_their_case_and_surroundings(spark):
+    asked = "What is the capital of France?"
+    texts = [f"12) {asked}", asked.lower(), asked.title(), asked.upper(), "What is the price of France?"]
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    found = {r["doc_id"]: (r["windows"], r["item_windows"], r["changed"]) for r in templates.find_questions(docs_of(spark, texts), benchmark).collect()}
+    assert found == {n: (2, 2, False) for n in range(4)}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(3)
     good = ["\n".join(prose(rng, 30).capitalize() + "." for _ in range(4)) for _ in range(60)]
