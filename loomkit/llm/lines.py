@@ -25,7 +25,8 @@ from loomkit.llm.graph import connected_components
 from loomkit.session import stage_bucketed_table, stage_table
 
 SHINGLE = 5
-SIMILARITY = 0.8
+# Similar lines have at least ALIKE of every OF shingles in common; whole numbers lose no pair to rounding.
+ALIKE, OF = 4, 5
 BANDS = 8
 ROWS_PER_BAND = 3
 COMPARED_IN_FULL = 6
@@ -79,7 +80,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # Generated columns are computed once, however often the condition below names them.
     sets = both.select("a", "b", F.inline(F.array(F.struct(shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other")))))
     common = F.size(F.array_intersect("one", "other"))
-    return sets.where(common * (1 + SIMILARITY) >= SIMILARITY * (F.size("one") + F.size("other"))).select("a", "b")
+    return sets.where(common * (ALIKE + OF) >= ALIKE * (F.size("one") + F.size("other"))).select("a", "b")
 
 
 def pairs_left_open(lines: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def pairs_left_open(lines: DataFrame, bands: DataFrame, groups: DataFrame) -> Da
     # At most SLOTS rows, whatever the number of lines.
     ordered = each.join(F.broadcast(each.groupBy("slot").agg(F.count("*").alias("uses"))), "slot")
     ordered = ordered.groupBy("id", "component").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("rare"))
-    length = F.size("rare") - F.ceil(F.size("rare") * SIMILARITY).cast("int") + 1
+    length = F.size("rare") - F.ceil(F.size("rare") * ALIKE / OF).cast("int") + 1
     keys = stage_table(ordered.select("id", "component", F.explode(F.slice("rare.shingle", 1, length)).alias("shingle")), "rare-shingles")
     a, b = keys.toDF("a", "one", "shingle"), keys.toDF("b", "other", "shingle")
     return a.join(b, "shingle").where("one < other").select("a", "b").distinct()

@@ -222,6 +222,13 @@ def test_similar_lines_keep_one(spark):
     assert found[1, 20]["kept"] and not found[2, 0]["kept"]
 
 
+def test_lines_at_exactly_the_least_similarity_are_similar(spark):
+    line = "abcdefghijklmnopqrstuvwxyz0123456789ABC"
+    texts = spark.createDataFrame([(1, line), (2, line[:32]), (3, line[:31])], "id long, line string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in lines.similar_pairs(pairs, texts).collect()] == [(1, 2)]
+
+
 def test_crowded_bands_lose_no_link(spark):
     rng = random.Random(17)
     texts = []
