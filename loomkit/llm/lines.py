@@ -1,10 +1,10 @@
 """Lines that say nearly the same, of which one is kept.
 
-Equal lines are one. Each distinct line gets a MinHash signature of character shingles; to read
-long lines once, only shingles that begin a word take part. Lines that agree on a whole band of the
-signature are candidates, and count as similar when at least 80% of all their shingles are common
-(exact Jaccard similarity). Similar lines are joined into components; the first line of a component
-stays. Everything is built-in functions.
+Equal lines are one. Each distinct line gets a MinHash signature of all its character shingles.
+Lines that agree on a whole band of the signature are candidates, as 99.8% of the pairs at the least
+similarity do and more of the others. They count as similar when at least 80% of all their shingles
+are common (exact Jaccard similarity). Similar lines are joined into components; the first line of a
+component stays. Everything is built-in functions.
 
 Under a band that few lines share, all of them are compared. Where many do, each is first compared
 with the band's first and last line, which joins most families of similar lines in linear work. Lines
@@ -21,35 +21,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomkit.functions.arrays import explode_present
 from loomkit.llm.graph import connected_components
 from loomkit.session import stage_bucketed_table, stage_table
 
 SHINGLE = 5
 # Similar lines have at least ALIKE of every OF shingles in common; whole numbers lose no pair to rounding.
 ALIKE, OF = 4, 5
-BANDS = 8
-ROWS_PER_BAND = 3
+BANDS = 16
+ROWS_PER_BAND = 5
 COMPARED_IN_FULL = 6
 # Counters for the use of shingles; those that share one count as equally common.
 SLOTS = 1 << 16
-# Up to 16 characters from the start of each word.
-_WORD_STARTS = r"(?s)\x20(?=([^\x20].{0,15}))"
+STRETCH = 64
+# Stretches of a line, each with the characters that its last shingle needs; a line shorter than a shingle is its own.
+_STRETCHES = f"(?s)(?=(.{{{SHINGLE},{STRETCH + SHINGLE - 1}}}|^.{{1,{SHINGLE - 1}}}$)).{{1,{STRETCH}}}"
 # All runs of SHINGLE characters; a shorter line is its own.
 _ALL_RUNS = f"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}$))"
 
 
-def band_keys(line: Column) -> tuple[Column, list[Column]]:
-    """The shingle hashes, and over them (as column ``hashes``) one key per band of the signature.
+def band_keys(lines: DataFrame) -> DataFrame:
+    """``id`` and ``keys``, one per band of the signature, of ``lines`` (``id``, ``line``).
 
-    The ``n``-th row of the signature is the shingle hash nearest to a constant.
+    The rows of the signature are the smallest and the largest shingle hash in several orders. Shingles
+    are rows here, not arrays, so that compiled code reads each once for all orders.
     """
-    hashes = F.transform(F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_WORD_STARTS), F.lit(1)), lambda s: F.xxhash64(s))
+    stretches = explode_present(lines, F.regexp_extract_all("line", F.lit(_STRETCHES), F.lit(1)), "stretch", ["id"])
+    last = F.greatest(F.length("stretch") - (SHINGLE - 1), F.lit(1))
+    each = explode_present(stretches, F.sequence(F.lit(1), last), "at", ["id", "stretch"])
+    hashes = [F.xxhash64(F.col("stretch").substr(F.col("at"), F.lit(SHINGLE)))]
     rows = []
     for n in range((BANDS * ROWS_PER_BAND + 1) // 2):
-        # Constants spread evenly over half of all values; the largest result is nearest to the complement.
-        turned = F.transform("hashes", lambda h: h.bitwiseXOR(F.lit(n * 0x9E3779B97F4A7C15 % 2**63)))
-        rows += [F.array_min(turned), F.array_max(turned)]
-    return hashes, [F.xxhash64(F.lit(band), *rows[band :: BANDS][:ROWS_PER_BAND]) for band in range(BANDS)]
+        turn = n % 4 * 16
+        if n and not turn:
+            hashes.append(F.xxhash64(hashes[-1]))
+        # Turned by 16 bits, a hash sorts by bits that had no say before.
+        turned = F.shiftleft(hashes[-1], turn).bitwiseOR(F.shiftrightunsigned(hashes[-1], 64 - turn)) if turn else hashes[-1]
+        rows += [F.min(turned), F.max(turned)]
+    signed = each.groupBy("id").agg(*[row.alias(f"row{n}") for n, row in enumerate(rows)])
+    names = [f"row{n}" for n in range(len(rows))]
+    return signed.select("id", F.array(*[F.xxhash64(F.lit(band), *names[band::BANDS][:ROWS_PER_BAND]) for band in range(BANDS)]).alias("keys"))
 
 
 def shingles(line: Column) -> Column:
@@ -83,8 +94,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sets.where(common * (ALIKE + OF) >= ALIKE * (F.size("one") + F.size("other"))).select("a", "b")
 
 
-def pairs_left_open(lines: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidates among the lines of crowded bands that ``groups`` (``node``, ``component``) leaves apart.
+def pairs_left_open(lines: DataFrame, texts: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Candidates among the ``lines`` (``id``, ``keys``) of crowded bands that ``groups`` (``node``, ``component``) leaves apart.
 
     With shingles in one fixed order, two similar lines share one of the first fifth of each. Rare
     shingles come first, so lines that are not similar seldom meet.
@@ -93,7 +104,7 @@ def pairs_left_open(lines: DataFrame, bands: DataFrame, groups: DataFrame) -> Da
     named = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
     named = stage_table(named, "crowded-lines")
     apart = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lines = named.join(apart, "band").select("id", "component").distinct().join(lines.select("id", "line"), "id")
+    open_lines = named.join(apart, "band").select("id", "component").distinct().join(texts, "id")
     sets = stage_table(open_lines.select("id", "component", shingles(F.col("line")).alias("shingles")), "open-lines")
     slot = F.pmod("shingle", F.lit(SLOTS)).alias("slot")
     each = sets.select("id", "component", F.explode("shingles").alias("shingle")).withColumn("slot", slot)
@@ -106,13 +117,13 @@ def pairs_left_open(lines: DataFrame, bands: DataFrame, groups: DataFrame) -> Da
     return a.join(b, "shingle").where("one < other").select("a", "b").distinct()
 
 
-def group_lines(lines: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all ``lines`` (``id``, ``line``, ``keys``) that are similar to another."""
-    texts = lines.select("id", "line")
+def group_lines(texts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all ``texts`` (``id``, ``line``) that are similar to another."""
+    lines = stage_table(band_keys(texts), "line-keys")
     bands = stage_table(shared_bands(lines), "line-bands")
     pairs = stage_table(candidate_pairs(lines, bands), "line-pairs")
     groups = stage_table(connected_components(similar_pairs(pairs, texts)), "line-components")
-    found = similar_pairs(stage_table(pairs_left_open(lines, bands, groups), "open-pairs"), texts)
+    found = similar_pairs(stage_table(pairs_left_open(lines, texts, bands, groups), "open-pairs"), texts)
     return stage_table(connected_components(groups.union(found)), "line-groups")
 
 
@@ -121,12 +132,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line RLIKE '[^\\x20\\x09-\\x0D]'")
     places = stage_table(split.select("doc_id", "line_no", F.xxhash64("line").alias("id")), "line-places")
     distinct = split.groupBy(F.xxhash64("line").alias("id")).agg(F.first("line").alias("line"))
-    hashes, keys = band_keys(F.col("line"))
-    signed = distinct.withColumn("hashes", hashes).select("id", "line", F.array(*keys).alias("keys"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored by id, so that looking up candidates moves the candidates and not the lines.
-    lines = stage_bucketed_table(signed, "distinct-lines", buckets, "id")
-    groups = group_lines(lines)
+    groups = group_lines(stage_bucketed_table(distinct, "distinct-lines", buckets, "id"))
     named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stage_table(named.select("doc_id", "line_no", "component"), "named-lines")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")

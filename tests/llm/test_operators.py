@@ -250,6 +250,19 @@ def test_crowded_bands_lose_no_link(spark):
     assert all({label[n] for n in group} == {min(group)} for group in groups.values())
 
 
+def test_similar_lines_are_found_when_short_or_without_spaces(spark):
+    rng = random.Random(19)
+    solid = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(size)) for size in (29, 64, 68, 69, 140)]
+    pairs = [(line, line + "\u3002") for line in solid] + [("\u3002" + line, line) for line in solid]
+    pairs += [("Total amount: 15", "Total amount: 16"), ("Copyright 2019 Acme", "Copyright 2019 Acme."), ("http://a.test/list?page=1&sort=up", "http://a.test/list?page=1&sort=us")]
+    pairs += [(f"{word} items: {n}0", f"{word} items: {n}1") for n, word in enumerate(prose(rng, 60).split())]
+    texts = ["\n".join(side) for side in zip(*pairs, strict=True)]
+    found = {(r["doc_id"], r["line_no"]): r["component"] for r in lines.similar_lines(docs_of(spark, texts)).collect()}
+    runs = [[{text[n : n + 5] for n in range(len(text) - 4)} for text in pair] for pair in pairs]
+    near = [n for n, (one, other) in enumerate(runs) if len(one & other) >= 0.8 * len(one | other)]
+    assert len(near) > 60 and all(found[0, n] == found[1, n] for n in near)
+
+
 def test_parts_cover_the_distance():
     sample = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 500).tolist()
     for distance in range(4):
