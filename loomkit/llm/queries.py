@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import captures, curriculum, exact, lines, quality, secret_scan, simhash, suffixes, templates
+from loomkit.llm import captures, curriculum, exact, languages, lines, phrases, quality, secret_scan, simhash, suffixes, templates
 from loomkit.sources.tables import read_table
 
 
@@ -71,3 +71,17 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every document, with its group of similar lines and whether it stays."""
     return lines.similar_lines(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of those that name one."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    tree = languages.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.predicted_language(F.col("text"), tree).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words most belong together."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
