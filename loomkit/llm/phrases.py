@@ -36,19 +36,21 @@ LONGEST = 4
 LEAST = 30
 # A longer phrase replaces one of which it makes up this many percent.
 INSIDE = 80
-# Marks between pieces, besides line ends; phrases do not cross them.
-MARKS = ".,;:!?"
+# Marks between pieces count as line ends; phrases do not cross them.
+_PIECES = bytes.maketrans(b".,;:!?", b"\n" * 6)
 _LINE_ENDS = byte_set(b"\n\x0b\f\r")
 MOST_BITS = 1 << 29
-RUNS_PER_PART = 1 << 27
-HELD_RUNS = 1 << 23
-HELD_PHRASES = 500_000
+RUNS_PER_PART = 1 << 24
+# Counters per part, as a multiple of what the guarantee needs: the more, the fewer rare runs survive.
+SPARE = 8
+HELD_RUNS = 1 << 22
+HELD_PHRASES = 250_000
 SUMMARY = "part int, mass long, prints binary, counts binary"
 
 
-def _runs(texts: list[str], langs: list[str]) -> tuple[object, list[tuple[np.ndarray, np.ndarray]]]:
+def _runs(texts: list[str | None], langs: list[str]) -> tuple[object, list[tuple[np.ndarray, np.ndarray]]]:
     """The words of ``texts``, and for each length the first words and the hashes of all runs within pieces."""
-    words = read_words(texts)
+    words = read_words([(text or "").encode("utf-8", "replace").translate(_PIECES).decode() for text in texts])
     ends = np.cumsum(_LINE_ENDS[words.raw])
     begins = np.ones(len(words.hashes), dtype=bool)
     begins[1:] = ends[words.starts[1:]] > ends[words.lasts[:-1]]
@@ -115,11 +117,11 @@ def _frequent_bits(summaries: DataFrame, parts: int, bits_per_part: int, least:
         return np.packbits(bits).tobytes()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, mass, lowered, held, prints, counts = None, 0, 0, 0, [], []
+        own, capacity, mass, lowered, held, prints, counts = None, 0, 0, 0, 0, [], []
 
         def settle() -> None:
             nonlocal prints, counts, held, lowered
-            one, other, cut = merge_counters(np.concatenate(prints), np.concatenate(counts), mass // least + 1)
+            one, other, cut = merge_counters(np.concatenate(prints), np.concatenate(counts), capacity)
             prints, counts, held, lowered = [one], [other], len(one), lowered + cut
 
         def finish() -> pa.RecordBatch:
@@ -134,11 +136,12 @@ def _frequent_bits(summaries: DataFrame, parts: int, bits_per_part: int, least:
                     own, mass, lowered, held, prints, counts = part.as_py(), 0, 0, 0, [], []
                 # A part's numbers of runs come first, so its capacity is known before it is needed.
                 mass += more.as_py()
+                capacity = SPARE * mass // least + 1
                 if new.is_valid:
                     prints.append(np.frombuffer(new.as_buffer(), "<u4"))
                     counts.append(np.frombuffer(n.as_buffer(), "<u4").astype(np.int64))
                     held += len(prints[-1])
-                    if held > 2 * (mass // least + 1) + HELD_RUNS // 4:
+                    if held > 2 * capacity + HELD_RUNS // 4:
                         settle()
         if prints:
             yield finish()
@@ -150,11 +153,12 @@ def _frequent_bits(summaries: DataFrame, parts: int, bits_per_part: int, least:
 def frequent_runs(docs: DataFrame, least: int, part_bits: int | None = None) -> DataFrame:
     """``lang``, ``phrase`` and exact count ``a`` of all runs of one to four words that occur ``least`` times.
 
-    A row without ``phrase`` has the number of all words of its language. ``docs`` has ``lang`` and ``text``.
+    A row without ``phrase`` has the number of all words of its language.
     """
     spark = docs.sparkSession
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     # A word takes two characters at least, and begins at most one run of each length.
-    most = docs.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    most = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     most = most * LONGEST // 2
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_bits = part_bits or max(tasks - 1, most // RUNS_PER_PART, 1).bit_length()
@@ -210,8 +214,7 @@ def mine_phrases(docs: DataFrame, least: int = LEAST, top: int = 2000, part_bits
 
     ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, ``n`` the words of the language.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), MARKS, "\n" * len(MARKS))
-    counts = frequent_runs(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text")), least, part_bits)
+    counts = frequent_runs(docs, least, part_bits)
     runs = counts.where("phrase IS NOT NULL")
     phrases = runs.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
     size = F.size("words")
