@@ -7,8 +7,8 @@ all are lowered by the largest count that does not fit. With a capacity above th
 the least count, no run that is frequent enough can lose its counter, and no task holds more than that.
 
 The second pass counts exactly. The surviving fingerprints are a bit map of at most ``MOST_BITS`` bits,
-sent to all tasks, which count the words of runs that it lets pass. A map that fills up lets more runs
-pass, which the exact counts then remove; it never loses one.
+sent to all tasks, which count the runs that it lets pass, and hand on one row of counts per part. A map
+that fills up lets more runs pass, which the exact counts then remove; it never loses one.
 
 A phrase of two to four words is scored by its weakest cut: twice its count as a share of how often both
 sides occur, in millionths. Phrases that mostly occur inside a longer one are left out.
@@ -25,11 +25,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.llm.words import byte_set, mix, portions, read_words
+from loomkit.llm.words import Words, byte_set, mix, portions, read_words
 from loomkit.session import stage_table
 
 LONGEST = 4
@@ -44,11 +45,13 @@ RUNS_PER_PART = 1 << 24
 # Counters per part, as a multiple of what the guarantee needs: the more, the fewer rare runs survive.
 SPARE = 8
 HELD_RUNS = 1 << 22
-HELD_PHRASES = 250_000
+HELD_PHRASES = 1_000_000
 SUMMARY = "part int, mass long, prints binary, counts binary"
+BLOCK = "part int, lang array<string>, phrase array<string>, a array<long>"
+BLOCK_COLUMNS = ["part", "lang", "phrase", "a"]
 
 
-def _runs(texts: list[str | None], langs: list[str]) -> tuple[object, list[tuple[np.ndarray, np.ndarray]]]:
+def _runs(texts: list[str | None], langs: list[str]) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
     """The words of ``texts``, and for each length the first words and the hashes of all runs within pieces."""
     words = read_words([(text or "").encode("utf-8", "replace").translate(_PIECES).decode() for text in texts])
     ends = np.cumsum(_LINE_ENDS[words.raw])
@@ -169,42 +172,103 @@ def frequent_runs(docs: DataFrame, least: int, part_bits: int | None = None) ->
         bits[part] = np.frombuffer(own, np.uint8)
     sent = spark.sparkContext.broadcast(bits.reshape(-1))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        allowed, held, words_of = sent.value, {}, {}
-
-        def rows() -> pd.DataFrame:
-            totals = [(lang, None, n) for lang, n in words_of.items()]
-            return pd.DataFrame([*held.values(), *totals], columns=["lang", "phrase", "a"])
-
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        allowed, held, words_of = sent.value, HeldRuns(part_bits), {}
         for batch in batches:
-            for portion in portions(batch["text"]):
-                langs = batch["lang"].iloc[portion].tolist()
-                words, runs = _runs(batch["text"].iloc[portion].tolist(), langs)
+            all_texts, all_langs = batch["text"].to_pylist(), batch["lang"].to_pylist()
+            for portion in portions(all_texts):
+                langs = all_langs[portion]
+                words, runs = _runs(all_texts[portion], langs)
                 for lang, n in zip(langs, np.diff(words.first).tolist(), strict=True):
                     words_of[lang] = words_of.get(lang, 0) + n
-                raw, text = words.raw.tobytes().lower(), words.text_of()
+                passed, first, last = [], [], []
                 for size, (at, hashes) in enumerate(runs):
                     place = hashes >> np.uint64(64 - map_bits)
-                    passed = allowed[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0
-                    unique, first, counts = np.unique(hashes[passed], return_index=True, return_counts=True)
-                    first = at[passed][first]
-                    spans = zip(unique.tolist(), counts.tolist(), words.starts[first].tolist(), (words.lasts[first + size] + 1).tolist(), text[first].tolist(), strict=True)
-                    for key, n, start, end, own in spans:
-                        if key in held:
-                            held[key][2] += n
-                        else:
-                            held[key] = [langs[own], b" ".join(raw[start:end].split()).decode("utf-8", "replace"), n]
-                if len(held) > HELD_PHRASES:
-                    yield rows()
-                    held, words_of = {}, {}
-        yield rows()
-
-    counted = docs.mapInPandas(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
-    counts = stage_table(counted.where((F.col("a") >= least) | F.col("phrase").isNull()), "phrase-counts")
+                    own = allowed[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0
+                    passed.append(hashes[own])
+                    first.append(at[own])
+                    last.append(at[own] + size)
+                held.add(words, langs, np.concatenate(passed), np.concatenate(first), np.concatenate(last))
+                if len(held.names) > HELD_PHRASES:
+                    yield from held.blocks()
+                    held = HeldRuns(part_bits)
+        yield from held.blocks()
+        if words_of:
+            part = [xxhash.xxh64_intdigest(lang) >> (64 - part_bits) for lang in words_of]
+            columns = [pa.array(part, pa.int32()), *[pa.array([[value] for value in own]) for own in (words_of, [""] * len(part), words_of.values())]]
+            yield pa.RecordBatch.from_arrays(columns, names=BLOCK_COLUMNS)
+
+    blocks = docs.mapInArrow(count, BLOCK).repartition(1 << part_bits, "part").sortWithinPartitions("part")
+    counted = blocks.mapInArrow(lambda batches: _add_blocks(batches, least), "lang string, phrase string, a long")
+    counts = stage_table(counted.withColumn("phrase", F.nullif("phrase", F.lit(""))), "phrase-counts")
     sent.destroy()
     return counts
 
 
+class HeldRuns:
+    """Exact counts of the runs that one task has met, told apart by their hashes."""
+
+    def __init__(self, part_bits: int):
+        self.part_bits = part_bits
+        self.hashes, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)  # in order of hashes
+        self.counts = np.empty(0, np.int64)  # by number, as are the names and languages
+        self.names: list[bytes] = []
+        self.langs: list[str] = []
+
+    def add(self, words: Words, langs: list[str], hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> None:
+        """Count runs given by hash, first word and last word; ``langs`` are those of the texts of ``words``."""
+        hashes, place, counts = np.unique(hashes, return_index=True, return_counts=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), dtype=bool)
+        known[at < len(self.hashes)] = self.hashes[at[at < len(self.hashes)]] == hashes[at < len(self.hashes)]
+        self.counts[self.number[at[known]]] += counts[known]
+        place = place[~known]
+        raw, text = words.raw.tobytes().lower(), words.text_of()[first[place]].tolist()
+        spans = zip(words.starts[first[place]].tolist(), (words.lasts[last[place]] + 1).tolist(), strict=True)
+        self.number = np.insert(self.number, at[~known], len(self.names) + np.arange(len(place)))
+        self.hashes = np.insert(self.hashes, at[~known], hashes[~known])
+        self.counts = np.concatenate([self.counts, counts[~known]])
+        self.names += [b" ".join(raw[start:end].split()) for start, end in spans]
+        self.langs += [langs[n] for n in text]
+
+    def blocks(self) -> Iterator[pa.RecordBatch]:
+        """Rows of ``BLOCK``: all runs of a part in one row."""
+        parts, starts = np.unique(self.hashes >> np.uint64(64 - self.part_bits), return_index=True)
+        starts = np.append(starts, len(self.hashes))
+        for n, part in enumerate(parts.tolist()):
+            own = self.number[starts[n] : starts[n + 1]].tolist()
+            lists = [self.langs[k] for k in own], [self.names[k].decode("utf-8", "replace") for k in own], self.counts[own]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *[pa.array([values]) for values in lists]], names=BLOCK_COLUMNS)
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The runs of ``BLOCK`` rows, in order of parts, that occur ``least`` times; empty phrases always stay."""
+    own, held, size, merged = None, [], 0, 0
+
+    def total() -> pa.Table:
+        return pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("a", "sum")]).rename_columns(["lang", "phrase", "a"])
+
+    def frequent() -> list[pa.RecordBatch]:
+        found = total()
+        return found.filter(pc.or_(pc.greater_equal(found["a"], least), pc.equal(found["phrase"], ""))).to_batches()
+
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        starts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])) if len(parts) else []
+        for start, end in zip(starts, [*starts[1:], len(parts)], strict=True):
+            if held and parts[start] != own:
+                yield from frequent()
+                held, size, merged = [], 0, 0
+            own = parts[start]
+            held.append(pa.table({name: batch[name].slice(start, end - start).flatten() for name in BLOCK_COLUMNS[1:]}))
+            size += len(held[-1])
+            if size > 2 * merged + HELD_RUNS // 4:
+                held = [total()]
+                size = merged = len(held[0])
+    if held:
+        yield from frequent()
+
+
 def _part(words: Column | str, start: Column | int, size: Column | int) -> Column:
     return F.array_join(F.slice(words, start, size), " ")
 
