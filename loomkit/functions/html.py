@@ -1,7 +1,7 @@
 """Anchor targets of HTML pages, read the way a browser tokenizes markup.
 
 One pattern walks a page from left to right in the JVM. It consumes comments, declarations, elements
-whose content is text (scripts, styles, titles and the like) and all tags with their quoted
+whose content is text (scripts, styles, titles, plain text and the like) and all tags with their quoted
 attributes, and gives back the attributes of ``a`` tags. Only those reach Python, which picks the
 ``href`` and decodes its character references by the rules for attributes.
 """
@@ -25,10 +25,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _VALUE = r"""\s*+(?:"[^"]*+(?:"|$)|'[^']*+(?:'|$)|[^\s"'>][^\s>]*+)?+"""
 _ATTRIBUTES = rf"(?:[^>=]++|={_VALUE})*+"
+_SCRIPT_END = r"/script(?=[\s/>])"
+# Within <!-- and --> of a script, an inner <script> needs its own end tag.
+_INNER = rf"<script(?=[\s/>])(?:[^<-]++|-(?!->)|<(?!{_SCRIPT_END}))*+(?:<{_SCRIPT_END})?+"
+_ESCAPED = rf"<!(?=--)(?:[^<-]++|-(?!->)|{_INNER}|<(?!{_SCRIPT_END}))*+"
 MARKUP = (
     r"(?is)<!--(?:-?>|.*?(?:--!?>|$))"  # comments, also empty and unclosed ones
     r"|<(?:[!?]|/(?![a-z]))[^>]*+(?:>|$)"  # declarations and other bogus comments
-    rf"|<(script|style|title|textarea|iframe|xmp|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])|$)"
+    rf"|<script(?=[\s/>]){_ATTRIBUTES}>(?:[^<]++|{_ESCAPED}|<(?!{_SCRIPT_END}))*+"
+    rf"|<(style|title|textarea|iframe|xmp|noembed|noframes)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])|$)"
+    rf"|<plaintext(?=[\s/>]){_ATTRIBUTES}>.*+"  # all the rest is text
     rf"|<a(?=[\s/>])({_ATTRIBUTES})>"
     rf"|</?[a-z][^\s/>]*+{_ATTRIBUTES}(?:>|$)"
 )

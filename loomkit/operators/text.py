@@ -9,8 +9,11 @@ the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from loomkit.functions.text import (
     utf16_length,
     whitespace_pieces,
 )
+from loomkit.operators.slots import slots_before, with_neighbours
 from loomkit.operators.topk import ranked_top_k
 from loomkit.session import stage_table
 
@@ -225,6 +229,46 @@ def work_term_weights(tokenized: DataFrame, tokens_col: str = "tokens") -> DataF
     return counts.join(spread, "word").select("work", "word", "n", "n_works", weight.alias("weight"))
 
 
+def frequent_word_sets(tokenized: DataFrame, percent: float = 1, least: int = 10, tokens_col: str = "tokens") -> DataFrame:
+    """Sets of three or more words that at least ``percent`` of all lines, and ``least`` lines, contain.
+
+    A word of such a set is as frequent itself, and a line has few words, so few words are left to combine:
+    on average no more per line than a line has, times ``100 / percent``. Equal lines share a path of the
+    frequent-pattern trees that count the sets.
+    """
+    needed = max(least, math.ceil(tokenized.count() * Fraction(str(percent)) / 100))
+    frequent = [r["word"] for r in word_line_counts(tokenized, tokens_col).where(F.col("n") >= needed).collect()]
+    words = F.array_intersect(tokens_col, F.array(*map(F.lit, frequent)).cast("array<string>"))
+    lines = tokenized.select(F.array(words).alias("once")).select(F.explode("once").alias("words")).where(F.size("words") > 2)
+    lines = stage_table(lines, "frequent-words")
+    # A little less than the count asks for, so that rounding loses no set.
+    found = FPGrowth(itemsCol="words", minSupport=min(1.0, (needed - 0.5) / max(lines.count(), 1))).fit(lines).freqItemsets
+    sets = found.where((F.size("items") > 2) & (F.col("freq") >= needed))
+    return sets.select(F.array_join(F.array_sort("items"), " ").alias("words"), F.size("items").alias("size"), F.col("freq").alias("n"))
+
+
+HEADING = r"^[ \t\r]*([A-Z]+)\.[ \t\r]*\z"
+
+
+def speaker_shares(lines: DataFrame, lines_per_slot: int = 4096) -> DataFrame:
+    """Per ``work`` and speaker: speeches, lines with words, and words, from ``work``, ``line_no``, ``line_id``, ``line``.
+
+    A speaker's heading is one word in capitals with a period, alone on its line. What follows is the
+    speaker's until the next heading; text before the first one is nobody's.
+    """
+    name = F.regexp_extract("line", HEADING, 1)
+    rows = lines.select(
+        "work", "line_no", "line_id", F.when(name != "", name).alias("heading"),
+        F.size(line_tokens(F.col("line"))).cast("long").alias("words"), F.floor(F.col("line_no") / lines_per_slot).alias("slot"),
+    )
+    last = F.max(F.when(F.col("heading").isNotNull(), F.struct("line_no", "line_id", "heading")))["heading"]
+    rows = with_neighbours(rows, ["work"], {"last": last}, {"earlier": F.last("last", ignorenulls=True).over(slots_before("work"))})
+    so_far = Window.partitionBy("work", "slot").orderBy("line_no", "line_id")
+    spoken = rows.withColumn("speaker", F.coalesce(F.last("heading", ignorenulls=True).over(so_far), "earlier")).where("speaker IS NOT NULL")
+    text = F.when(F.col("heading").isNull(), F.col("words")).otherwise(0)
+    return spoken.groupBy("work", "speaker").agg(F.count("heading").alias("n_speeches"), F.count_if(text > 0).alias("n_lines"), F.sum(text).alias("n_words"))
+
+
 def approx_top_pairs(
     tokenized: DataFrame, k: int = 25, max_items: int = 100_000, tokens_col: str = "tokens"
 ) -> DataFrame:

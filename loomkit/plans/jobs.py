@@ -8,12 +8,19 @@
     python -m loomkit.plans.jobs reduce-links  <edges> <output> [min_links]
     python -m loomkit.plans.jobs site-report   <in-links> <output>
     python -m loomkit.plans.jobs crawl-index   <archives> <output>
+    python -m loomkit.plans.jobs add-crawl     <archives> <store> <crawl>
+    python -m loomkit.plans.jobs rank-sites    <in-links> <output>
+    python -m loomkit.plans.jobs index-phrases <corpus table> <index>
+    python -m loomkit.plans.jobs find-phrases  <index> <output> phrase [phrase ...]
 
 The text jobs read plain-text files line by line and write ``key<TAB>n`` lines; like the classic
 MapReduce jobs they fail when the output folder exists. The link jobs write Parquet partitioned
 by year and replace an existing output, so a rerun after a failure starts clean. Extraction
 shuffles only the finished edges, to write each year into few files; reduction shuffles counts that
-each task has combined. The site report reads the stored in-links and never the archives.
+each task has combined. The site report and ranking read the stored in-links and never the archives.
+
+``add-crawl`` keeps in-link counts in a store that grows by one crawl at a time. It reads the archives of
+that crawl only and rewrites only what the same crawl brought before.
 """
 
 from __future__ import annotations
@@ -26,11 +33,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loomkit.operators import phrase_index
 from loomkit.operators import tabular as tabular_ops
 from loomkit.operators import text as text_ops
 from loomkit.operators import web as web_ops
 from loomkit.session import build_session
 from loomkit.sources.csv import read_csv_text
+from loomkit.sources.tables import path_exists
 from loomkit.sources.warc import read_warc
 
 EDGE_SCHEMA = T.StructType(
@@ -139,6 +148,41 @@ def read_inlinks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INLINK_SCHEMA).parquet(path)
 
 
+STORE_SCHEMA = "domain string, amount long, year int, crawl string"
+
+
+def add_crawl(edges: DataFrame, crawl: str, store: str) -> None:
+    """Add the ``edges`` (``link``, ``year``) of one crawl to the in-link store, replacing what it brought before.
+
+    The store is partitioned by year and crawl, so all other files stay as they are. It starts with its first crawl.
+    """
+    spark = edges.sparkSession
+    counts = edges.groupBy("link", "year").agg(F.count("*").alias("amount")).select(F.col("link").alias("domain"), "amount", "year")
+    if path_exists(spark, store):
+        # A year that the crawl no longer has is replaced by a row that counts for nothing.
+        earlier = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("crawl") == crawl).select("year").distinct().collect()
+        counts = counts.union(spark.createDataFrame([(None, 0, r["year"]) for r in earlier], "domain string, amount long, year int"))
+    rows = counts.withColumn("crawl", F.lit(crawl)).hint("rebalance", "year")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "crawl").parquet(store)
+
+
+def add_crawl_job(spark: SparkSession, archive_path: str, store: str, crawl: str) -> None:
+    """Add the WARC archives of one crawl to the in-link store."""
+    add_crawl(web_ops.external_links(web_ops.parse_records(read_warc(spark, archive_path))), crawl, store)
+
+
+def stored_inlinks(spark: SparkSession, store: str) -> DataFrame:
+    """Links per target host and year over all crawls in the store, and the number of crawls that have any."""
+    rows = spark.read.schema(STORE_SCHEMA).parquet(store).where("amount > 0")
+    return rows.groupBy("domain", "year").agg(F.sum("amount").alias("amount"), F.count("*").alias("n_crawls"))
+
+
+def rank_sites_job(spark: SparkSession, inlinks_path: str, output_path: str, k: int = 20) -> None:
+    """Write the ``k`` most linked sites of a stored in-link dataset, replacing an earlier ranking."""
+    top = web_ops.top_sites(web_ops.site_suffix(read_inlinks(spark, inlinks_path)), k)
+    top.write.mode("overwrite").parquet(output_path)
+
+
 def site_report_job(spark: SparkSession, inlinks_path: str, output_path: str) -> None:
     """Write a report on every linked site from a stored in-link dataset, replacing an earlier one."""
     report = web_ops.site_report(web_ops.site_suffix(read_inlinks(spark, inlinks_path)))
@@ -160,7 +204,7 @@ def write_crawl_index(records: DataFrame, output_path: str) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loomkit-jobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("char-count", "term-count", "grep-count", "load-entities", "extract-links", "reduce-links", "site-report", "crawl-index"):
+    for name in ("char-count", "term-count", "grep-count", "load-entities", "extract-links", "reduce-links", "site-report", "crawl-index", "add-crawl", "rank-sites", "index-phrases", "find-phrases"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
@@ -168,6 +212,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             p.add_argument("terms", nargs="*", default=["The", "Thou", "Zephyr"])
         if name == "grep-count":
             p.add_argument("pattern", nargs="?", default="th[a-z]+")
+        if name == "add-crawl":
+            p.add_argument("crawl")
+        if name == "find-phrases":
+            p.add_argument("phrases", nargs="+")
         if name == "reduce-links":
             p.add_argument("min_links", nargs="?", type=int, default=100)
     args = parser.parse_args(argv)
@@ -186,6 +234,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         reduce_links_job(spark, args.input, args.output, args.min_links)
     elif args.job == "site-report":
         site_report_job(spark, args.input, args.output)
+    elif args.job == "add-crawl":
+        add_crawl_job(spark, args.input, args.output, args.crawl)
+    elif args.job == "rank-sites":
+        rank_sites_job(spark, args.input, args.output)
+    elif args.job == "index-phrases":
+        phrase_index.write_index(spark.read.parquet(args.input), args.output)
+    elif args.job == "find-phrases":
+        phrase_index.find_phrases(spark, args.input, args.phrases).write.mode("overwrite").parquet(args.output)
     else:
         crawl_index_job(spark, args.input, args.output)
     return 0

@@ -69,6 +69,40 @@ def market_watch_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = C
     return market.daily_report(spark, folder)
 
 
+def _with_listings(spark: SparkSession, data_dir: str, cutoff: dt.datetime) -> str:
+    """The folder of a sales watch that has captured the feed and then its live listings."""
+    folder = scratch_path(spark, "market")
+    jobs.stop_after(market.start_capture(_feed(spark, data_dir), folder, available_now=True))
+    jobs.stop_after([market.start_listings(_feed(spark, data_dir), folder, cutoff, available_now=True)])
+    return folder
+
+
+def bargain_resale_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """The written report on what bargains earned when sold at the next listing of their item."""
+    folder = _with_listings(spark, data_dir, cutoff)
+    market.resales(spark, folder).write.parquet(f"{folder}/resales")
+    return spark.read.parquet(f"{folder}/resales")
+
+
+def price_alarms_stream(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Price alarms of the live feed, as of its latest line."""
+    return market.alarms(spark, _with_listings(spark, data_dir, cutoff))
+
+
+def moving_average_alerts_stream(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """The written alerts on live listings below the average of all earlier sales of their item."""
+    folder = _with_listings(spark, data_dir, cutoff)
+    market.trend_alerts(spark, folder).write.parquet(f"{folder}/trend-alerts")
+    return spark.read.parquet(f"{folder}/trend-alerts")
+
+
+def trading_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading sessions of every feed, material and item."""
+    folder = scratch_path(spark, "sessions")
+    jobs.stop_after([market.start_sessions(_feed(spark, data_dir), folder, available_now=True)])
+    return market.trading_sessions(spark, folder)
+
+
 def stream_lines(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Every line of the feed with its batch, after a run that is broken off once and restarted.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomkit.operators import tabular as ops
+from loomkit.operators.skyline import unbeaten
 from loomkit.sources.tables import read_table
 
 CREATURES = "creatures"
@@ -26,6 +27,15 @@ def with_product(spark: SparkSession, data_dir: str, a: str = "against_water", b
     return ops.derive_product(typed_creatures(spark, data_dir), a, b, PRODUCT)
 
 
+BASE_STATS = ("hp", "attack", "defense", "sp_attack", "sp_defense", "speed")
+
+
+def unbeaten_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creatures that no other one beats in all base stats; copies of an entry count once."""
+    creatures = typed_creatures(spark, data_dir).select("entry_id", "name", "type_1", *BASE_STATS)
+    return unbeaten(creatures.dropDuplicates(["entry_id"]), BASE_STATS)
+
+
 def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.describe_columns(typed_creatures(spark, data_dir))
 

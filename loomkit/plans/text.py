@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.operators import phrase_index
 from loomkit.operators import text as ops
 from loomkit.plans.jobs import read_key_counts, write_char_count, write_term_counts
 from loomkit.session import scratch_path
@@ -29,13 +30,14 @@ def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_tokens(corpus(spark, data_dir).select("line_id", "line"))
 
 
-def dealt_lines(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """The corpus dealt evenly over ``partitions`` tasks (default: the session's shuffle partitions).
+def dealt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as it is read, or dealt out anew where its files give fewer tasks than there are cores.
 
-    A line gives pairs by the square of its length, so the work behind a scan task says little about
-    the size of its file split.
+    Word pairs cost far more than their lines, so a corpus in one small file would keep one core busy. A
+    corpus in many splits is never shuffled: its pairs are counted where its lines are read.
     """
-    return corpus(spark, data_dir).repartition(partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lines, cores = corpus(spark, data_dir), spark.sparkContext.defaultParallelism
+    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores)
 
 
 def dealt_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +109,24 @@ def work_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.work_term_weights(ops.with_tokens(corpus(spark, data_dir).select("work", "line")))
 
 
+def frequent_word_sets(spark: SparkSession, data_dir: str, percent: float = 1) -> DataFrame:
+    return ops.frequent_word_sets(tokenized(spark, data_dir), percent)
+
+
+def speaker_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.speaker_shares(corpus(spark, data_dir))
+
+
+DEFAULT_PHRASES = ("of the", "To be", "and in the", "the the")
+
+
+def phrase_search(spark: SparkSession, data_dir: str, phrases: Sequence[str] = DEFAULT_PHRASES) -> DataFrame:
+    """Index the corpus, then answer the phrases from the index alone."""
+    index = scratch_path(spark, "phrase-index")
+    phrase_index.write_index(corpus(spark, data_dir), index)
+    return phrase_index.find_phrases(spark, index, phrases)
+
+
 COUNTED_TERMS = ("thou", "And", "my", "The")
 
 

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomkit.functions.web import crawl_of
+from loomkit.operators import host_graph
 from loomkit.operators import web as ops
-from loomkit.plans.jobs import read_inlinks, reduce_links_job, site_report_job, write_crawl_index, write_edges
+from loomkit.plans.jobs import add_crawl, read_inlinks, reduce_links_job, site_report_job, stored_inlinks, write_crawl_index, write_edges
 from loomkit.session import scratch_path
 from loomkit.sources.tables import read_table
 
@@ -108,6 +110,25 @@ def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_pagerank(external_links(spark, data_dir).select("domain", "link"))
 
 
+def host_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_graph.host_cores(external_links(spark, data_dir).select("domain", "link"))
+
+
+def host_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return host_graph.host_triangles(external_links(spark, data_dir).select("domain", "link"))
+
+
+def inlink_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-link store after every crawl was added on its own, and the first of them once more."""
+    store, crawl = scratch_path(spark, "inlink-store"), crawl_of(F.col("archive"))
+    # One name per crawl.
+    crawls = sorted(r[0] for r in raw_records(spark, data_dir).select(crawl).distinct().collect())
+    for name in [*crawls, *crawls[:1]]:
+        of_crawl = records(spark, data_dir, keep=("archive",)).where(crawl == name)
+        add_crawl(ops.external_links(of_crawl), name, store)
+    return stored_inlinks(spark, store) if crawls else spark.createDataFrame([], "domain string, year int, amount long, n_crawls long")
+
+
 def crawl_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = ops.external_links(records(spark, data_dir, keep=("archive",)), keep=("archive",))
     return ops.crawl_link_changes(edges, raw_records(spark, data_dir).select("archive"))

@@ -11,6 +11,7 @@ lost or repeated rows. The parsers and the alert join are the batch operators of
   are written per batch, replacing that batch's output if it is replayed.
 - ``quarantine_lines``: lines that are no sale messages, appended unchanged to a table of their own.
 - ``keep_batches``: raw lines kept batch by batch, so a batch that is delivered again is kept once.
+- ``append_rows`` and ``reduce_batches``: rows of any stream, or what a function makes of each batch.
 - ``price_candles``: hourly prices per combination, by SQL over the named stream of sales.
 - ``running_baseline``: per-combination counts and price sums kept in the state store, every
   changed group written per batch; ``latest_baseline`` reads the current state back.
@@ -176,6 +177,26 @@ def keep_batches(
     return _start(stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint), available_now, processing_time)
 
 
+def append_rows(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Append the rows of a stream to a Parquet table, each exactly once."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer.option("path", sink), available_now, processing_time)
+
+
+def reduce_batches(
+    stream: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    sink: str,
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Store what ``reduce`` makes of every batch; a batch that is delivered again replaces its own rows."""
+    write = _write_batches(sink)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(reduce(batch), batch_id))
+    return _start(writer.option("checkpointLocation", checkpoint), available_now, processing_time)
+
+
 @dataclass
 class BargainWatch:
     """Handle of a running alert stream: its failure, if any, and a way to stop it."""

@@ -49,6 +49,11 @@ def test_archives_keep_exactly_the_valid_records(spark, tmp_path):
         ('<img alt="<a href=x>"><a title=it\'s class="a>b" href = "5" href=6>', ["5"]),
         ("<abbr href=x><a name=q><link href=x><a href>", [""]),
         ("<script><a href=x>", []),
+        ("<script><!--<script></script><a href=x>--></script><a href=7>", ["7"]),
+        ("<script><!-- <script><a href=x></script></script><a href=8><script><!--></script><a href=9>", ["8", "9"]),
+        ("<script><!--<scripts></script><a href=10><!--<script>--><a href=11>", ["10", "11"]),
+        ("<script>" + "a<b-->c<!- " * 20_000 + "<a href=x></SCRIPT ><a href=12>", ["12"]),
+        ("<a href=13><plaintext><a href=x></plaintext><a href=x>", ["13"]),
         (None, []),
     ],
 )
@@ -85,6 +90,36 @@ def test_link_reduction_replaces_its_output_and_takes_no_edges(spark, tmp_path):
     assert jobs.read_inlinks(spark, out).collect() == []
 
 
+def test_crawls_added_to_the_store_one_by_one(spark, tmp_path):
+    store = str(tmp_path / "store")
+
+    def add(crawl, *edges):
+        jobs.add_crawl(spark.createDataFrame(edges, "link string, year int"), crawl, store)
+        return {tuple(r) for r in jobs.stored_inlinks(spark, store).collect()}
+
+    assert add("c1") == set()
+    assert add("c1", ("a", 2020), ("a", 2020), ("b", 2021)) == {("a", 2020, 2, 1), ("b", 2021, 1, 1)}
+    kept = {path: path.stat().st_mtime_ns for path in (tmp_path / "store").rglob("*.parquet")}
+    assert add("c2", ("a", 2020), ("A", 2020)) == {("a", 2020, 3, 2), ("A", 2020, 1, 1), ("b", 2021, 1, 1)}
+    assert all(path.stat().st_mtime_ns == at for path, at in kept.items())
+    # The first crawl again, now without its link of 2021.
+    assert add("c1", ("a", 2020)) == {("a", 2020, 2, 2), ("A", 2020, 1, 1)}
+    assert add("c1") == {("a", 2020, 1, 1), ("A", 2020, 1, 1)}
+
+
+def test_a_stored_crawl_ranks_sites_without_archives(spark, tmp_path):
+    crawl, store, out = tmp_path / "crawl-1", str(tmp_path / "store"), str(tmp_path / "top")
+    crawl.mkdir()
+    page = PAGE + b"<a href=http://x.ones.test/><a href=http://y.ones.test/><a href=http://twos.test/>"
+    named = record("response", "p", page).replace(b"WARC-Type", b"WARC-Target-URI: http://home.test/\r\nWARC-Type")
+    (crawl / "a.warc.gz").write_bytes(gzip.compress(named))
+    jobs.add_crawl_job(spark, str(crawl), store, "crawl-1")
+    assert {r["domain"] for r in jobs.stored_inlinks(spark, store).collect()} == {"x.ones.test", "y.ones.test", "twos.test"}
+    jobs.write_by_year(jobs.stored_inlinks(spark, store).select("domain", "amount", "year"), str(tmp_path / "inlinks"), jobs.INLINK_SCHEMA)
+    jobs.rank_sites_job(spark, str(tmp_path / "inlinks"), out)
+    assert [tuple(r) for r in spark.read.parquet(out).orderBy("rank").select("top_level", "links").collect()] == [("ones.test", 2), ("twos.test", 1)]
+
+
 def test_pagerank_that_does_not_converge_is_an_error(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "domain string, link string")
     with pytest.raises(RuntimeError, match="converge"):
