@@ -21,6 +21,7 @@ import base64
 import gzip
 import hashlib
 import math
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -100,6 +101,14 @@ def read_entries(stream, archive: str) -> Iterator[tuple]:
             yield name and name.strip("<>"), url, url_key(url), fields.get("warc-date", ""), size, sha1, archive, start
 
 
+def whole_entries(stream, archive: str) -> Iterator[tuple]:
+    """The entries of an archive up to where its compressed data is cut off or damaged."""
+    try:
+        yield from read_entries(stream, archive)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        return
+
+
 def capture_runs(spark: SparkSession, path: str) -> DataFrame:
     """The entries of all archives below ``path``, sorted within each archive: one run per archive."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
@@ -109,7 +118,7 @@ def capture_runs(spark: SparkSession, path: str) -> DataFrame:
             for archive in batch["path"]:
                 files, local = filesystem_of(archive)
                 with files.open_input_stream(local, compression=None) as raw:
-                    rows = list(read_entries(gzip.GzipFile(fileobj=raw) if archive.endswith(".gz") else raw, archive))
+                    rows = list(whole_entries(gzip.GzipFile(fileobj=raw) if archive.endswith(".gz") else raw, archive))
                 yield pd.DataFrame(rows, columns=[part.split()[0] for part in ENTRY.split(", ")])
 
     return files.mapInPandas(entries, ENTRY).sortWithinPartitions("archive", *ORDER)
@@ -157,9 +166,14 @@ def loser_tree_merge(runs: list[list]) -> Iterator:
             node //= 2
 
 
+def sorted_runs(entries: DataFrame) -> DataFrame:
+    """``entries`` with those of each archive together and in order: the runs to merge."""
+    return entries.repartition("archive").sortWithinPartitions("archive", *ORDER)
+
+
 def merge_runs(runs: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """All entries of ``runs`` in one order by URL key and capture time."""
-    runs = stage_table(runs, "marked-runs")
+    runs = stage_table(sorted_runs(runs), "marked-runs")
     ranges = max(runs.sparkSession.sparkContext.defaultParallelism, math.ceil(runs.count() / rows_per_range))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,7 +59,7 @@ def split_directory(sizes: dict[int, int], depth: int, capacity: int) -> list[tu
     return directory
 
 
-def build_index(prints: DataFrame, capacity: int = 500_000, depth: int = 14, key_bits: int = 64) -> DataFrame:
+def build_index(prints: DataFrame, capacity: int = 10_000, depth: int = 14, key_bits: int = 64) -> DataFrame:
     """Write the index of ``prints`` to shared files and read it: ``bucket``, ``key``, ``chain``.
 
     ``depth`` bounds the directory at ``2**depth`` slots; ``capacity`` is the number of entries

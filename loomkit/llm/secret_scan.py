@@ -91,7 +91,8 @@ def scan(versions: DataFrame, path: Column, text: Column, ledger: str | None = N
     unseen.select("blob", F.inline(F.array_compact(F.array(*pairs)))).write.mode("append").parquet(ledger)
     findings = read_ledger(spark, ledger).where(F.col("rule").isin(current) & (F.size("spans") > 0))
     paths = versions.select(path.alias("path"), F.sha2(content, 256).alias("blob"))
-    by_blob = findings.groupBy("blob").agg(F.map_from_entries(F.collect_list(F.struct(F.substring_index("rule", "@", 1), "spans"))).alias("found"))
+    # Two scans at once may both have added a text; its spans are the same.
+    by_blob = findings.groupBy("blob").agg(F.map_from_entries(F.collect_set(F.struct(F.substring_index("rule", "@", 1), "spans"))).alias("found"))
     return paths.join(by_blob, "blob", "left").drop("blob")
 
 

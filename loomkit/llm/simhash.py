@@ -179,6 +179,13 @@ def fingerprint_links(prints: DataFrame, distance: int, sample_size: int = 2048,
     return pairs.union(chained).distinct()
 
 
+def _components(values: DataFrame, distance: int) -> DataFrame:
+    """``values``, one row per ``fingerprint``, with the ``component`` of each."""
+    values = stage_table(values, "simhash-values")
+    found = connected_components(fingerprint_links(values, distance)).withColumnRenamed("node", "fingerprint")
+    return values.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, distance: int = 2) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, its ``fingerprint`` and the ``component_id`` it belongs to.
 
@@ -188,19 +195,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = stage_table(
         docs.select(F.col(id_col).alias("doc_id"), simhash_column(F.col(text_col), words).alias("fingerprint")), "simhashes"
     )
-    values = stage_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-values")
-    found = connected_components(fingerprint_links(values, distance)).withColumnRenamed("node", "fingerprint")
-    grouped = values.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    grouped = _components(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = stage_table(grouped.join(names, "component").select("fingerprint", "component_id"), "simhash-components")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with the smallest id of each component, all columns kept as they are.
+    """``docs`` with one row of each component, all columns kept as they are.
 
-    Rows without an id are kept: nothing names them as part of a group.
+    The row with the smallest id stays, NULL ids last. Rows are told apart by their place, so repeated and
+    missing ids do not matter.
     """
-    groups = near_duplicates(docs, id_col, text_col, words, distance)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, docs[id_col] == gone["doc_id"], "left_anti")
+    rows = stage_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-docs")
+    id, text = F.col(f"doc.`{id_col}`"), F.col(f"doc.`{text_col}`")
+    prints = stage_table(rows.select("row", id.alias("doc_id"), simhash_column(text, words).alias("fingerprint")), "simhashes")
+    grouped = _components(prints.select("fingerprint").distinct(), distance)
+    named = stage_table(prints.join(grouped, "fingerprint").select("row", "doc_id", "component"), "simhash-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    kept = named.groupBy("component").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -139,9 +139,12 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, share: float = SHARE)
             hits = found if hits is None else hits.union(found)
     if hits is None:
         hits = spark.createDataFrame([], "id long, text_key long, at long, window long, slots array<long>")
-    aligned = hits.join(questions, "window").withColumn("shift", F.floor((F.col("at") - F.col("item_at")) / (BAND // 2)))
-    # Each hit counts in two overlapping bands, so nearby shifts always meet in one of them.
-    banded = aligned.withColumn("band", F.explode(F.array(F.col("shift"), F.col("shift") + 1)))
+    shift = F.col("at") - F.col("item_at")
+    near = F.floor(shift / (BAND // 2))
+    # Each hit counts in two overlapping bands, so nearby shifts always meet in one of them. It also counts among
+    # the hits with its very shift, where a question of the same template right beside it cannot contradict it.
+    bands = [F.struct(F.lit(exact).alias("exact"), at.alias("at")) for exact, at in ((False, near), (False, near + 1), (True, shift))]
+    banded = hits.join(questions, "window").withColumn("band", F.explode(F.array(*bands)))
     behind = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
     group = ["id", "text_key", "item_id", "item_key", "item_windows", "band"]
     matched = banded.groupBy(*group).agg(

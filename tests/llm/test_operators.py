@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small rows, odd ones included. All texts are made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -37,7 +38,7 @@ def test_components_match_union_find(spark):
     assert {r["node"]: r["component"] for r in found} == label and len(found) == len(label)
 
 
-@pytest.mark.parametrize("key_bits, depth, capacity", [(64, 14, 500_000), (4, 3, 2)])
+@pytest.mark.parametrize("key_bits, depth, capacity", [(64, 14, 10_000), (4, 3, 2)])
 def test_exact_copies_survive_key_collisions(spark, key_bits, depth, capacity):
     texts = ["a b", "ab", "a\tb ", None, "", " \n", "x" * 5000, *[f"t{n}" for n in range(60)], "ab"]
     prints = exact.text_prints(docs_of(spark, texts))
@@ -105,6 +106,27 @@ def test_questions_are_found_whatever_their_case_and_surroundings(spark):
     assert found == {n: (2, 2, False) for n in range(4)}
 
 
+def test_copies_are_found_beside_other_questions_of_their_template(spark):
+    rng = random.Random(9)
+    benchmark = spark.createDataFrame([(1, "What is 7 times 5 exactly?"), (2, "How far is 12 km from here?")], "item_id long, text string")
+    asked = [*["What is 7 times 5 exactly?"] * 2, *["How far is 12 km from here?"] * 2, "What is 9 times 3 exactly?", "What is 7 times 9 exactly?", "How far is 3 km from here?", "Nothing at all."]
+    texts = [" ".join(rng.choices(asked, k=5)) for _ in range(60)]
+    found = {(r["doc_id"], r["item_id"]) for r in templates.find_questions(docs_of(spark, texts), benchmark).collect()}
+    copied = {(n, item) for n, text in enumerate(texts) for item, question in ((1, asked[0]), (2, asked[2])) if question in text}
+    assert copied <= found and {pair[0] for pair in copied} != set(range(60))
+
+
+def test_dropping_near_copies_goes_by_row(spark):
+    rng = random.Random(10)
+    long = prose(rng, 400)
+    near = next(text for n in range(999) if 0 < (plain_simhash(text := f"{long} end{n}") ^ plain_simhash(long)).bit_count() <= 2)
+    rows = [(n, text) for text in (long, near, prose(rng, 50)) for n in (5, 5, 2, None)] + [(7, None), (None, ""), (8, "other words here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("r")).withColumn("component", F.lit(1))
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], (r["text"] or "")[:5]) for r in kept.collect()) == sorted([(2, long[:5]), (2, rows[8][1][:5]), (7, ""), (8, "other")])
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(3)
     good = ["\n".join(prose(rng, 30).capitalize() + "." for _ in range(4)) for _ in range(60)]
@@ -155,6 +177,25 @@ def test_archives_round_trip(spark):
         assert found[page_id] == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind)
 
 
+def test_runs_stay_in_order_and_damaged_archives_keep_their_start(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(n, f"http://h{n % 7}.test/{n}", "same" if n % 3 else f"p{n}") for n in range(90)], "page_id long, url string, html string")
+    folder = captures.write_archives(spark, pages.repartition(4), F.concat(F.lit("p:"), "page_id"), F.col("url"), F.col("html"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = captures.mark_revisits(captures.capture_runs(spark, folder), F.substring_index("record_id", ":", -1).cast("long"))
+        runs = captures.sorted_runs(marked).select(F.spark_partition_id().alias("task"), *captures.ORDER).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len({(r["task"], r["archive"]) for r in runs}) == len({r["archive"] for r in runs}) > 1
+    for archive in {r["archive"] for r in runs}:
+        own = [tuple(r)[1:] for r in runs if r["archive"] == archive]
+        assert own == sorted(own)
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <NAME>\r\nContent-Length: 400\r\n\r\n" + bytes(range(200)) * 2 + b"\r\n\r\n"
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record.replace(b"NAME", b"first")) + gzip.compress(record.replace(b"NAME", b"cut"))[:-40])
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record.replace(b"NAME", b"whole")) + b"no gzip")
+    assert {r["record_id"] for r in captures.capture_runs(spark, str(tmp_path)).collect()} == {"first", "whole"}
+
+
 def test_secrets_are_found_once_per_text_and_rule(spark, tmp_path):
     # Invented credentials.
     texts = ["é token = 'abcdef1' and TOKEN:short", "key AKIA" + "Z" * 16 + " " + "0a" * 12, None, "", "token:token:abcdefgh"]
@@ -165,6 +206,11 @@ def test_secrets_are_found_once_per_text_and_rule(spark, tmp_path):
         found = {r["path"]: r["spans"] for r in secret_scan.scan(docs, F.col("doc_id"), F.col("text"), ledger).select("path", spans.alias("spans")).collect()}
         assert found == {0: "assign:2:18", 1: "access:4:24,hex:25:49", 2: "", 3: "", 4: "", 5: "assign:2:18"}
         assert spark.read.parquet(ledger).count() == 4 * 3
+    doubled = str(tmp_path / "doubled")
+    for _ in range(2):
+        spark.read.parquet(ledger).write.mode("append").parquet(doubled)
+    again = secret_scan.scan(docs, F.col("doc_id"), F.col("text"), doubled).select("path", spans.alias("spans")).collect()
+    assert {r["path"]: r["spans"] for r in again} == found
     newer = [rule._replace(version=2) if rule.kind == "hex" else rule for rule in secret_scan.RULES]
     secret_scan.scan(docs, F.col("doc_id"), F.col("text"), ledger, newer)
     assert spark.read.parquet(ledger).count() == 4 * 3 + 4
