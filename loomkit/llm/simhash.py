@@ -204,14 +204,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one row of each component, all columns kept as they are.
 
-    The row with the smallest id stays, NULL ids last. Rows are told apart by their place, so repeated and
-    missing ids do not matter.
+    The row with the smallest id stays, NULL ids last. Rows go by id and text, so ids that are missing or name
+    several texts do not matter; of rows that repeat both, one stays.
     """
-    rows = stage_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-docs")
+    rows = docs.select(F.struct("*").alias("doc"))
     id, text = F.col(f"doc.`{id_col}`"), F.col(f"doc.`{text_col}`")
-    prints = stage_table(rows.select("row", id.alias("doc_id"), simhash_column(text, words).alias("fingerprint")), "simhashes")
+    key = F.struct(id.isNull().alias("unnamed"), id.alias("id"), F.xxhash64(text).alias("text"))
+    prints = stage_table(rows.select(key.alias("key"), simhash_column(text, words).alias("fingerprint")), "simhashes")
     grouped = _components(prints.select("fingerprint").distinct(), distance)
-    named = stage_table(prints.join(grouped, "fingerprint").select("row", "doc_id", "component"), "simhash-rows")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
-    kept = named.groupBy("component").agg(first.alias("row")).select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    named = stage_table(prints.join(grouped, "fingerprint").groupBy("component", "key").agg(F.count("*").alias("n")), "simhash-rows")
+    first = named.groupBy("component").agg(F.min("key").alias("first"))
+    known = named.join(first, "component").withColumn("stays", F.col("key") == F.col("first"))
+    # Most rows stay and are alone, so only the others are looked up and the texts are not moved.
+    marked = stage_table(known.where("NOT stays OR n > 1").select(F.col("key").alias("marked"), "stays"), "simhash-marks")
+    looked_up = rows.join(marked, key.eqNullSafe(F.col("marked")), "left")
+    repeated = looked_up.where("stays").dropDuplicates(["marked"])
+    return looked_up.where("marked IS NULL").union(repeated).select("doc.*")
