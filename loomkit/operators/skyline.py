@@ -62,4 +62,4 @@ def unbeaten(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
                 yield batch[~beaten(batch.to_numpy(dtype=float), others)]
 
         left = stage_table(left.mapInPandas(against, points.schema), "unbeaten")
-    return rows.join(left, names, "left_semi")
+    return rows.join(left, names, "left_semi").select(rows.columns)
