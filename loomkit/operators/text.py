@@ -190,6 +190,15 @@ def top_pairs_for_word(tokenized: DataFrame, word: str, k: int = 10, tokens_col:
     return ranked_top_k(count_pairs(pairs), k, _pair_order())
 
 
+def fraction_to_order(part: Column, whole: Column) -> Column:
+    """``part`` of ``whole`` as a whole number of 60 binary places, for counts of up to 18 digits.
+
+    Only equal fractions tie, however close others are. Decimals, because the product passes 64 bits.
+    """
+    scaled = part.cast("decimal(18,0)") * F.lit(1 << 60).cast("decimal(19,0)")
+    return F.call_function("div", scaled, whole.cast("decimal(18,0)"))
+
+
 def word_associates(tokenized: DataFrame, k: int = 10, tokens_col: str = "tokens") -> DataFrame:
     """Per word, the ``k`` words most strongly tied to it, ranked from 1.
 
@@ -205,13 +214,10 @@ def word_associates(tokenized: DataFrame, k: int = 10, tokens_col: str = "tokens
     lines = stage_table(word_line_counts(tokenized, tokens_col), "word-lines")
     first, second = (lines.select(F.col("word").alias(w), F.col("n").alias(n)) for w, n in (("w1", "a"), ("w2", "b")))
     tied = together.join(first, "w1").join(second, "w2").withColumn("total", F.col("a") + F.col("b"))
-    # The quotient to 60 binary places, in two halves: only equal fractions tie, however close others are.
-    tied = tied.withColumn("high", F.expr("shiftleft(2 * n, 30) div total")).withColumn(
-        "low", F.expr("shiftleft(shiftleft(2 * n, 30) % total, 30) div total")
-    )
+    tied = tied.withColumn("strength", fraction_to_order(2 * F.col("n"), F.col("total")))
     ways = F.array(*[F.struct(F.col(w).alias("word"), F.col(o).alias("associate")) for w, o in (("w1", "w2"), ("w2", "w1"))])
-    both = tied.select("n", "total", "high", "low", F.inline(ways))
-    strongest = Window.partitionBy("word").orderBy(F.desc("high"), F.desc("low"), F.desc("n"), F.asc("associate"))
+    both = tied.select("n", "total", "strength", F.inline(ways))
+    strongest = Window.partitionBy("word").orderBy(F.desc("strength"), F.desc("n"), F.asc("associate"))
     ranked = both.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= k)
     return ranked.select("word", "rank", "associate", "n", (2 * F.col("n") / F.col("total")).alias("strength"))
 

@@ -47,6 +47,12 @@ def test_word_associates(tokenized, k):
     assert {tuple(r) for r in text.word_associates(tokenized, k).collect()} == expected
 
 
+def test_fractions_of_large_counts_keep_their_order(spark):
+    pairs = [(n, n + m) for n in (1, 3, 10**6, 7 * 10**9, 10**17) for m in (0, 1, 2, n)]
+    rows = spark.createDataFrame(pairs, "part long, whole long").select("part", "whole", text.fraction_to_order(F.col("part"), F.col("whole"))).collect()
+    assert [r[2] for r in rows] == [(part << 60) // whole for part, whole in pairs]
+
+
 def test_work_term_weights(tokenized):
     counts = Counter((work, word) for work, line in LINES for word in tokens(line))
     works = Counter(word for _, word in counts)
