@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.arrays import explode_present
@@ -134,6 +134,14 @@ def pairs_per_line(tokens: Column) -> Column:
     return (m * (m - 1) / 2).cast("long") + F.size(repeated_tokens(tokens)).cast("long")
 
 
+SKETCH_PARTS = 256
+
+
+def _in_parts(rows: DataFrame) -> GroupedData:
+    """``rows`` grouped by where they lie, so that many tasks merge sketches before the last one does."""
+    return rows.withColumn("_part", F.spark_partition_id() % SKETCH_PARTS).groupBy("_part")
+
+
 def approx_pair_stats(tokenized: DataFrame, lg_k: int = 18, tokens_col: str = "tokens") -> DataFrame:
     """Exact pair total and a HyperLogLog estimate of the distinct pairs, with no pair shuffle.
 
@@ -142,11 +150,9 @@ def approx_pair_stats(tokenized: DataFrame, lg_k: int = 18, tokens_col: str = "t
     and only the sketches are merged, so no pair crosses the network.
     """
     pairs = line_word_pairs(tokenized.select(tokens_col), keep=(), tokens_col=tokens_col)
-    sketch = F.hll_sketch_agg(F.xxhash64("w1", "w2"), lg_k)
-    stats = pairs.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.hll_sketch_estimate(sketch).cast("double").alias("n_unique_est"),
-    )
+    parts = _in_parts(pairs).agg(F.count(F.lit(1)).alias("total"), F.hll_sketch_agg(F.xxhash64("w1", "w2"), lg_k).alias("sketch"))
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double")
+    stats = parts.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(distinct, F.lit(0.0)).alias("n_unique_est"))
     return stats.withColumn("pct_unique_est", F.try_divide(F.col("n_unique_est") * 100.0, F.col("total")))
 
 
