@@ -1,15 +1,15 @@
 """Lines that say nearly the same, of which one is kept.
 
 Equal lines are one. Each distinct line gets a MinHash signature of all its character shingles.
-Lines that agree on a whole band of the signature are candidates, as 99.8% of the pairs at the least
-similarity do and more of the others. They count as similar when at least 80% of all their shingles
-are common (exact Jaccard similarity). Similar lines are joined into components; the first line of a
-component stays. Everything is built-in functions.
+Lines that agree on a whole band of the signature are candidates, as 99.5% of the pairs at the least
+similarity do and more of the others. Candidates that agree on too little of the whole signature are
+left out before any text is read; of the pairs at the least similarity, 99.8% pass. The rest count as
+similar when at least 80% of all their shingles are common (exact Jaccard similarity). Similar lines
+are joined into components; the first line of a component stays. Everything is built-in functions.
 
 Under a band that few lines share, all of them are compared. Where many do, each is first compared
-with the band's first and last line, which joins most families of similar lines in linear work. Lines
-of such a band that are still apart are then compared wherever they share one of their rarest
-shingles. Similar lines always do, so crowded bands lose no link between components.
+with a few of the band's lines, which joins most families of similar lines in linear work. Then all
+lines of such a band that are still in different components are compared, so none is left out.
 
 Defined cases: blank lines are never removed; a NULL text has no lines; repeated rows repeat all their
 lines; ties go to the smaller document id and line number, NULL ids last; an empty table gives an
@@ -18,6 +18,8 @@ empty result; other columns are never read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,39 +30,60 @@ from loomkit.session import stage_bucketed_table, stage_table
 SHINGLE = 5
 # Similar lines have at least ALIKE of every OF shingles in common; whole numbers lose no pair to rounding.
 ALIKE, OF = 4, 5
-BANDS = 16
-ROWS_PER_BAND = 5
+BANDS = 10
+ROWS_PER_BAND = 4
+# Bits of a key for each row; the highest stays free.
+WIDTH = 15
+FULL = (1 << WIDTH - 1) - 1
 COMPARED_IN_FULL = 6
-# Counters for the use of shingles; those that share one count as equally common.
-SLOTS = 1 << 16
-STRETCH = 64
+LINES_PER_PART = 1000
+# Rows of the signature that candidates must agree on: similar lines agree on 32 of 40 on average.
+LEAST_AGREED = 24
+STRETCH = 16
 # Stretches of a line, each with the characters that its last shingle needs; a line shorter than a shingle is its own.
 _STRETCHES = f"(?s)(?=(.{{{SHINGLE},{STRETCH + SHINGLE - 1}}}|^.{{1,{SHINGLE - 1}}}$)).{{1,{STRETCH}}}"
 # All runs of SHINGLE characters; a shorter line is its own.
 _ALL_RUNS = f"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}$))"
 
 
+def turned(value: Column, bits: int) -> Column:
+    """A 64-bit value with its bits moved round, so that it sorts by bits that had no say before."""
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
+
+
 def band_keys(lines: DataFrame) -> DataFrame:
     """``id`` and ``keys``, one per band of the signature, of ``lines`` (``id``, ``line``).
 
-    The rows of the signature are the smallest and the largest shingle hash in several orders. Shingles
-    are rows here, not arrays, so that compiled code reads each once for all orders.
+    The rows of the signature are the smallest and the largest shingle hash in several orders; a key
+    holds some bits of each row of its band. Shingles are rows here, not arrays, so that compiled code
+    reads each once for all orders.
     """
     stretches = explode_present(lines, F.regexp_extract_all("line", F.lit(_STRETCHES), F.lit(1)), "stretch", ["id"])
     last = F.greatest(F.length("stretch") - (SHINGLE - 1), F.lit(1))
     each = explode_present(stretches, F.sequence(F.lit(1), last), "at", ["id", "stretch"])
     hashes = [F.xxhash64(F.col("stretch").substr(F.col("at"), F.lit(SHINGLE)))]
     rows = []
-    for n in range((BANDS * ROWS_PER_BAND + 1) // 2):
-        turn = n % 4 * 16
-        if n and not turn:
+    for n in range(BANDS * ROWS_PER_BAND // 2):
+        if n and n % 4 == 0:
             hashes.append(F.xxhash64(hashes[-1]))
-        # Turned by 16 bits, a hash sorts by bits that had no say before.
-        turned = F.shiftleft(hashes[-1], turn).bitwiseOR(F.shiftrightunsigned(hashes[-1], 64 - turn)) if turn else hashes[-1]
-        rows += [F.min(turned), F.max(turned)]
+        order = turned(hashes[-1], n % 4 * 16)
+        rows += [F.min(order), F.max(order)]
     signed = each.groupBy("id").agg(*[row.alias(f"row{n}") for n, row in enumerate(rows)])
-    names = [f"row{n}" for n in range(len(rows))]
-    return signed.select("id", F.array(*[F.xxhash64(F.lit(band), *names[band::BANDS][:ROWS_PER_BAND]) for band in range(BANDS)]).alias("keys"))
+
+    def key(band: int) -> Column:
+        parts = [F.shiftleft(F.col(f"row{n}").bitwiseAND(F.lit(FULL)), WIDTH * place) for place, n in enumerate(range(band, len(rows), BANDS))]
+        return reduce(Column.bitwiseOR, parts)
+
+    return signed.select("id", F.array(*[key(band) for band in range(BANDS)]).alias("keys"))
+
+
+def may_be_similar(one: str, other: str) -> Column:
+    """Whether two columns of ``keys`` agree on enough rows of the signature."""
+    differing = [F.col(one)[band].bitwiseXOR(F.col(other)[band]) for band in range(BANDS)]
+    # Where a row differs, the sum carries into the free bit above it.
+    full, free = (sum(bits << WIDTH * place for place in range(ROWS_PER_BAND)) for bits in (FULL, FULL + 1))
+    rows = [F.bit_count((each + F.lit(full)).bitwiseAND(F.lit(free))) for each in differing]
+    return reduce(Column.__add__, rows) <= BANDS * ROWS_PER_BAND - LEAST_AGREED
 
 
 def shingles(line: Column) -> Column:
@@ -68,20 +91,29 @@ def shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_ALL_RUNS), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
+def share_enough(one: str, other: str) -> Column:
+    """Whether two columns of shingle sets have enough in common (exact Jaccard similarity)."""
+    return F.size(F.array_intersect(one, other)) * (ALIKE + OF) >= ALIKE * (F.size(one) + F.size(other))
+
+
 def shared_bands(lines: DataFrame) -> DataFrame:
-    """Bands that several of ``lines`` (``id``, ``keys``) have: how many, and the first and last of them."""
+    """Bands that several of ``lines`` (``id``, ``keys``) have: how many, and a few of them as ``leaders``."""
+    ends = []
+    for bits in range(0, 64, 16):
+        ends += [turned(end(turned(F.col("id"), bits)), 64 - bits if bits else 0) for end in (F.min, F.max)]
     bands = lines.select("id", F.explode("keys").alias("band")).groupBy("band")
-    return bands.agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last")).where("n > 1")
+    return bands.agg(F.count("*").alias("n"), F.array_distinct(F.array(*ends)).alias("leaders")).where("n > 1")
 
 
 def candidate_pairs(lines: DataFrame, bands: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of ids: all under a band of few lines, those with its ends under one of many."""
+    """Pairs ``a``, ``b`` of ids that may be similar: all under a band of few lines, those with its leaders under one of many."""
     shared = lines.select("id", F.explode("keys").alias("band")).join(bands, "band")
     few = shared.where(F.col("n") <= COMPARED_IN_FULL).groupBy("band").agg(F.collect_list("id").alias("ids"))
     among_few = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
-    many = shared.where(F.col("n") > COMPARED_IN_FULL)
-    ends = many.select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end")
-    return among_few.union(ends.select(F.least("id", "end"), F.greatest("id", "end"))).distinct()
+    many = shared.where(F.col("n") > COMPARED_IN_FULL).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    pairs = among_few.union(many.select(F.least("id", "leader"), F.greatest("id", "leader"))).distinct()
+    left = pairs.join(lines.toDF("a", "one"), "a")
+    return left.join(lines.toDF("b", "other"), "b").where(may_be_similar("one", "other")).select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -90,40 +122,45 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     both = left.join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
     # Generated columns are computed once, however often the condition below names them.
     sets = both.select("a", "b", F.inline(F.array(F.struct(shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other")))))
-    common = F.size(F.array_intersect("one", "other"))
-    return sets.where(common * (ALIKE + OF) >= ALIKE * (F.size("one") + F.size("other"))).select("a", "b")
+    return sets.where(share_enough("one", "other")).select("a", "b")
 
 
-def pairs_left_open(lines: DataFrame, texts: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
-    """Candidates among the ``lines`` (``id``, ``keys``) of crowded bands that ``groups`` (``node``, ``component``) leaves apart.
+def links_left_open(lines: DataFrame, texts: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """Similar lines ``a``, ``b`` under crowded bands that ``groups`` (``node``, ``component``) leaves apart.
 
-    With shingles in one fixed order, two similar lines share one of the first fifth of each. Rare
-    shingles come first, so lines that are not similar seldom meet.
+    A pair is compared under the first band it shares only. The lines of a very crowded band are
+    divided over several tasks.
     """
-    crowded = lines.select("id", F.explode("keys").alias("band")).join(bands.where(F.col("n") > COMPARED_IN_FULL), "band")
-    named = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").select("id", "band", F.coalesce("component", "id").alias("component"))
+    parts = F.floor(F.col("n") / LINES_PER_PART).cast("int").alias("parts")
+    crowded = bands.where(F.col("n") > COMPARED_IN_FULL).select("band", parts)
+    named = lines.select("id", "keys", F.posexplode("keys").alias("nth", "band")).join(crowded, "band")
+    named = named.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stage_table(named, "crowded-lines")
     apart = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_lines = named.join(apart, "band").select("id", "component").distinct().join(texts, "id")
-    sets = stage_table(open_lines.select("id", "component", shingles(F.col("line")).alias("shingles")), "open-lines")
-    slot = F.pmod("shingle", F.lit(SLOTS)).alias("slot")
-    each = sets.select("id", "component", F.explode("shingles").alias("shingle")).withColumn("slot", slot)
-    # At most SLOTS rows, whatever the number of lines.
-    ordered = each.join(F.broadcast(each.groupBy("slot").agg(F.count("*").alias("uses"))), "slot")
-    ordered = ordered.groupBy("id", "component").agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("rare"))
-    length = F.size("rare") - F.ceil(F.size("rare") * ALIKE / OF).cast("int") + 1
-    keys = stage_table(ordered.select("id", "component", F.explode(F.slice("rare.shingle", 1, length)).alias("shingle")), "rare-shingles")
-    a, b = keys.toDF("a", "one", "shingle"), keys.toDF("b", "other", "shingle")
-    return a.join(b, "shingle").where("one < other").select("a", "b").distinct()
+    still = named.join(apart.select("band"), "band").join(texts, "id")
+
+    def side(part: Column, prefix: str) -> DataFrame:
+        # Moved as text, which is much shorter than its shingles.
+        moved = still.withColumn("part", part).repartition("band", "part")
+        kept = [F.col(name).alias(prefix + name) for name in ("id", "component", "nth", "keys")]
+        return moved.select("band", "part", *kept, shingles(F.col("line")).alias(prefix + "set"))
+
+    one = side(F.pmod("id", F.col("parts") + 1).cast("int"), "a_")
+    other = side(F.explode(F.sequence(F.lit(0), "parts")), "b_")
+    met_before = reduce(Column.__or__, [(F.col("a_nth") > n) & (F.col("a_keys")[n] == F.col("b_keys")[n]) for n in range(BANDS)])
+    pairs = one.join(other, ["band", "part"]).where((F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id")))
+    pairs = pairs.where(may_be_similar("a_keys", "b_keys") & ~met_before & share_enough("a_set", "b_set"))
+    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
 
 
 def group_lines(texts: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all ``texts`` (``id``, ``line``) that are similar to another."""
-    lines = stage_table(band_keys(texts), "line-keys")
+    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = stage_bucketed_table(band_keys(texts), "line-keys", buckets, "id")
     bands = stage_table(shared_bands(lines), "line-bands")
     pairs = stage_table(candidate_pairs(lines, bands), "line-pairs")
     groups = stage_table(connected_components(similar_pairs(pairs, texts)), "line-components")
-    found = similar_pairs(stage_table(pairs_left_open(lines, texts, bands, groups), "open-pairs"), texts)
+    found = links_left_open(lines, texts, bands, groups)
     return stage_table(connected_components(groups.union(found)), "line-groups")
 
 
