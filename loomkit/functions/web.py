@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +94,56 @@ def site_of(domain: Column, pattern: str = SITE_PATTERN) -> Column:
 def crawl_of(archive: Column) -> Column:
     """The crawl that an archive path belongs to: its first path segment."""
     return F.get(F.split(F.regexp_replace(archive, "^/+", ""), "/"), 0)
+
+
+class UrlParts(NamedTuple):
+    """The parts of a URL with their delimiters ('http:', '//host', '/path', '?query'); '' where one is absent."""
+
+    scheme: Column
+    authority: Column
+    path: Column
+    query: Column
+
+
+def url_parts(url: Column) -> UrlParts:
+    """Split any text as a URI reference, valid or not; a fragment is left out."""
+    pattern = r"(?s)^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?"
+    return UrlParts(*[F.regexp_extract(url, pattern, n) for n in range(1, 5)])
+
+
+def without_dot_segments(path: Column) -> Column:
+    """A path with its '.' and '..' segments resolved (RFC 3986, section 5.2.4)."""
+    inner = F.regexp_replace(path, r"^(\.\.?/)+|^\.\.?$", "")
+    # A dot segment at the end leaves its slash.
+    segments = F.regexp_extract_all(F.regexp_replace(inner, r"/(\.\.?)$", "/$1/"), F.lit("(?s)/[^/]*|^[^/]+"), F.lit(0))
+
+    def step(done: Column, segment: Column) -> Column:
+        parent = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(segment == "/..", parent).when(segment == "/.", done).otherwise(F.concat(done, F.array(segment)))
+
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "")
+    return F.when(path.rlike(r"(^|/)\.\.?(/|$)"), resolved).otherwise(path)
+
+
+def resolve_url(href: Column, base: Column) -> Column:
+    """The URL that ``href`` leads to from the page ``base``, without fragment (RFC 3986, section 5.2.2)."""
+    link, page = url_parts(href), url_parts(base)
+    folder = F.when((page.authority != "") & (page.path == ""), "/").otherwise(F.regexp_extract(page.path, "(?s)^.*/", 0))
+    below = F.when(link.path.startswith("/"), link.path).otherwise(F.concat(folder, link.path))
+    own = F.concat(without_dot_segments(link.path), link.query)
+    return (
+        F.when(link.scheme != "", F.concat(link.scheme, link.authority, own))
+        .when(link.authority != "", F.concat(page.scheme, link.authority, own))
+        .when(link.path != "", F.concat(page.scheme, page.authority, without_dot_segments(below), link.query))
+        .otherwise(F.concat(page.scheme, page.authority, page.path, F.when(link.query != "", link.query).otherwise(page.query)))
+    )
+
+
+def url_key(url: Column) -> Column:
+    """A URL with scheme and host in small letters (A to Z only); user names, paths and all else keep their case."""
+    scheme = F.regexp_extract(url, "^[^:/?#]+:", 0)
+    rest = F.substr(url, F.length(scheme) + 1)
+    user = F.regexp_extract(rest, "^//[^/?#]*@", 0)
+    host = F.when(rest.startswith("//"), F.regexp_extract(F.substr(rest, F.length(user) + 1), "^(//)?[^/?#]*", 0)).otherwise("")
+    tail = F.substr(rest, F.length(user) + F.length(host) + 1)
+    return F.concat(F.translate(scheme, ascii_uppercase, ascii_lowercase), user, F.translate(host, ascii_uppercase, ascii_lowercase), tail)

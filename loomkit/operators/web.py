@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.arrays import explode_present
+from loomkit.functions.casts import strip_ws
 from loomkit.functions.html import anchor_hrefs, anchor_tags
-from loomkit.functions.web import crawl_of, header_map, http_status, is_http, page_year, site_of, url_host
+from loomkit.functions.web import crawl_of, header_map, http_status, is_http, page_year, resolve_url, site_of, url_host, url_key
 from loomkit.operators.topk import ranked_top_k
 from loomkit.session import stage_bucketed_table, stage_table
 
@@ -63,13 +64,13 @@ def page_years(pages: DataFrame, out: str = "year") -> DataFrame:
     return pages.withColumn(out, page_year(F.col("http_headers")))
 
 
-def page_hrefs(pages: DataFrame, keep: Sequence[str] = ("record_id",)) -> DataFrame:
-    """One row per anchor with an href in each page body, repeats included."""
+def page_hrefs(pages: DataFrame, keep: Sequence[str] = ("record_id",), pos: str | None = None) -> DataFrame:
+    """One row per anchor with an href in each page body, repeats included, numbered as ``pos`` if given."""
     tags = explode_present(pages, F.array(anchor_tags(F.col("body"))), "_tags", keep=keep).where(F.size("_tags") > 0)
     with_hrefs = tags.select(*keep, anchor_hrefs(F.col("_tags")).alias("_hrefs"))
     # A plain explode would let the optimizer push an inferred size filter below this projection
     # and read the tags twice per page.
-    return explode_present(with_hrefs, F.col("_hrefs"), "href", keep=keep)
+    return explode_present(with_hrefs, F.col("_hrefs"), "href", keep=keep, pos=pos)
 
 
 def external_links(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -257,6 +258,24 @@ def crawl_index(raw: DataFrame) -> DataFrame:
     )
 
 
+def dead_links(raw: DataFrame) -> DataFrame:
+    """Per URL whose latest capture failed (status 400 or more): the links that other pages still have to it.
+
+    The failed URLs are few, so links are matched with them first. Only what is left is shuffled again to
+    count the copies of a record once and add up by URL.
+    """
+    failed = crawl_index(raw).where("status >= 400").select("url", "status", url_key(F.col("url")).alias("key"))
+    failed = stage_table(failed, "failed-urls")
+    pages = http_responses(parse_records(raw)).where(F.col("url").isNotNull()).withColumnRenamed("url", "page")
+    hrefs = page_hrefs(pages, keep=("record_id", "page"), pos="at")
+    target = url_key(resolve_url(strip_ws(F.col("href")), F.col("page")))
+    # The generator keeps the join from working out each target again.
+    links = explode_present(hrefs, F.array(target), "key", keep=("record_id", "page", "at"))
+    found = links.join(failed, "key").where(F.col("page") != F.col("url")).select("url", "status", "page", "record_id", "at").distinct()
+    by_page = found.groupBy("url", "status", "page").agg(F.count("*").alias("links"))
+    return by_page.groupBy("url", "status").agg(F.sum("links").alias("n_links"), F.count("*").alias("n_pages"))
+
+
 def approx_distinct_linking_hosts(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct source hosts per target host.
 

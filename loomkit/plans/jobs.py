@@ -8,6 +8,7 @@
     python -m loomkit.plans.jobs reduce-links  <edges> <output> [min_links]
     python -m loomkit.plans.jobs site-report   <in-links> <output>
     python -m loomkit.plans.jobs crawl-index   <archives> <output>
+    python -m loomkit.plans.jobs dead-links    <archives> <output>
     python -m loomkit.plans.jobs add-crawl     <archives> <store> <crawl>
     python -m loomkit.plans.jobs rank-sites    <in-links> <output>
     python -m loomkit.plans.jobs index-phrases <corpus table> <index>
@@ -189,12 +190,24 @@ def site_report_job(spark: SparkSession, inlinks_path: str, output_path: str) ->
     report.write.mode("overwrite").parquet(output_path)
 
 
+def named_records(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The records of WARC archives; one without an id is known by its place."""
+    place = F.concat_ws(":", "archive", "offset")
+    return read_warc(spark, archive_path).withColumn("record_id", F.coalesce("record_id", place))
+
+
 def crawl_index_job(spark: SparkSession, archive_path: str, output_path: str) -> None:
     """Write an index by URL of the captures in WARC archives, replacing an earlier one."""
-    # A record without an id is known by its place.
-    place = F.concat_ws(":", "archive", "offset")
-    records = read_warc(spark, archive_path).withColumn("record_id", F.coalesce("record_id", place))
-    write_crawl_index(records, output_path)
+    write_crawl_index(named_records(spark, archive_path), output_path)
+
+
+def dead_links_job(spark: SparkSession, archive_path: str, output_path: str) -> None:
+    """Write a report of missing pages that others in WARC archives still link to, replacing an earlier one."""
+    write_dead_links(named_records(spark, archive_path), output_path)
+
+
+def write_dead_links(records: DataFrame, output_path: str) -> None:
+    web_ops.dead_links(records).write.mode("overwrite").parquet(output_path)
 
 
 def write_crawl_index(records: DataFrame, output_path: str) -> None:
@@ -204,7 +217,7 @@ def write_crawl_index(records: DataFrame, output_path: str) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="loomkit-jobs", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("char-count", "term-count", "grep-count", "load-entities", "extract-links", "reduce-links", "site-report", "crawl-index", "add-crawl", "rank-sites", "index-phrases", "find-phrases"):
+    for name in ("char-count", "term-count", "grep-count", "load-entities", "extract-links", "reduce-links", "site-report", "crawl-index", "dead-links", "add-crawl", "rank-sites", "index-phrases", "find-phrases"):
         p = sub.add_parser(name)
         p.add_argument("input")
         p.add_argument("output")
@@ -234,6 +247,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         reduce_links_job(spark, args.input, args.output, args.min_links)
     elif args.job == "site-report":
         site_report_job(spark, args.input, args.output)
+    elif args.job == "dead-links":
+        dead_links_job(spark, args.input, args.output)
     elif args.job == "add-crawl":
         add_crawl_job(spark, args.input, args.output, args.crawl)
     elif args.job == "rank-sites":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loomkit.functions.web import crawl_of
 from loomkit.operators import host_graph
 from loomkit.operators import web as ops
-from loomkit.plans.jobs import add_crawl, read_inlinks, reduce_links_job, site_report_job, stored_inlinks, write_crawl_index, write_edges
+from loomkit.plans.jobs import add_crawl, read_inlinks, reduce_links_job, site_report_job, stored_inlinks, write_crawl_index, write_dead_links, write_edges
 from loomkit.session import scratch_path
 from loomkit.sources.tables import read_table
 
@@ -141,6 +141,13 @@ def crawl_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report of missing pages that others still link to and read it back."""
+    out = scratch_path(spark, "dead-links")
+    write_dead_links(raw_records(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
 def store_inlinks(spark: SparkSession, data_dir: str, min_links: int = MIN_LINKS) -> str:
     """Store the edge table in the extraction job's layout and run the reduction job; returns its output."""
     edges_path, out = scratch_path(spark, "edges"), scratch_path(spark, "inlinks")
