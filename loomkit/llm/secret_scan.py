@@ -1,8 +1,8 @@
 """Secrets in every version of every file, scanning no content twice.
 
 The ledger is a folder of Parquet files with one row per text (addressed by its SHA-256) and
-version of a rule that has been run on it. A scan keeps the distinct texts that lack a current
-rule, runs only those rules, and appends what it finds. Findings are then joined back to all paths
+version of a rule that has been run on it. A scan asks it by address which texts lack a current rule,
+reads these texts once, runs only those rules, and appends what it finds. Findings are then joined back to all paths
 that hold the text. Everything is built-in functions: a text is split at its matches, and the lengths
 of the pieces give their positions.
 
@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.session import scratch_path
+from loomkit.session import scratch_path, stage_table
 
 
 class Rule(NamedTuple):
@@ -36,6 +36,8 @@ RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
 )
+# So many addresses, of 64 characters each, are sent to all tasks.
+FEW_BLOBS = 100_000
 SPANS = "array<struct<start:int,end:int>>"
 LEDGER = f"blob string, rule string, spans {SPANS}"
 
@@ -73,17 +75,28 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(path)
 
 
+def unseen_texts(texts: DataFrame, ledger: DataFrame, rules: int) -> DataFrame:
+    """The distinct ``texts`` (``blob``, ``text``) for which ``ledger`` lacks one of so many rules, with the ``known`` ones.
+
+    Only addresses meet the ledger. Where it lacks few texts, all others are left where they were read.
+    """
+    seen = ledger.groupBy("blob").agg(F.collect_set("rule").alias("known"))
+    lacking = texts.select("blob").distinct().join(seen, "blob", "left").withColumn("known", F.coalesce("known", F.array().cast("array<string>")))
+    lacking = stage_table(lacking.where(F.size("known") < rules), "unseen-blobs")
+    if lacking.count() <= FEW_BLOBS:
+        texts = texts.join(F.broadcast(lacking.select("blob")), "blob", "left_semi")
+    # Copies of a text are combined in each task before they move.
+    return texts.groupBy("blob").agg(F.first("text").alias("text")).join(lacking, "blob")
+
+
 def scan(versions: DataFrame, path: Column, text: Column, ledger: str | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``path`` and ``found`` (rule kind to spans) of every row, after adding to ``ledger`` what it lacks."""
     spark = versions.sparkSession
     ledger = ledger or scratch_path(spark, "secret-ledger")
     content = F.coalesce(text, F.lit(""))
-    blobs = versions.select(F.sha2(content, 256).alias("blob"), content.alias("text"))
     current = [rule_key(rule) for rule in rules]
-    known = read_ledger(spark, ledger).where(F.col("rule").isin(current)).groupBy("blob").agg(F.collect_set("rule").alias("known"))
-    # Copies of a text are combined in each task before they move.
-    unseen = blobs.groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left")
-    unseen = unseen.withColumn("known", F.coalesce("known", F.array().cast("array<string>"))).where(F.size("known") < len(rules))
+    texts = versions.select(F.sha2(content, 256).alias("blob"), content.alias("text"))
+    unseen = unseen_texts(texts, read_ledger(spark, ledger).where(F.col("rule").isin(current)), len(rules))
     pairs = [
         F.when(~F.array_contains("known", rule_key(rule)), F.struct(F.lit(rule_key(rule)).alias("rule"), find_spans(F.col("text"), rule).alias("spans")))
         for rule in rules

@@ -1,9 +1,9 @@
 """Verdicts on URLs by host and path rules, and by a list of URLs of any length.
 
-The list is held twice: as distinct rows of canonical URLs, and as a blocked Bloom filter with a
-fixed number of 512-bit blocks. A URL is looked up in one block only. The filter is small enough to be
-broadcast whatever the list's length, and clears most URLs where they are read; only possible hits
-move to a hash join with the list, which removes the false ones. Everything is built-in functions.
+The list is held twice: as distinct rows of canonical URLs, and as a blocked Bloom filter whose 512-bit
+blocks grow in number with the list. A URL is looked up in one block only. Up to ``BROADCAST_BLOCKS`` the
+filter is sent to all tasks and clears most URLs where they are read; a larger one is joined by block.
+Only possible hits move to a hash join with the list, which removes the false ones. Everything is built-in functions.
 
 Defined cases: a NULL URL, or one without '://', has an empty host and path, fits no rule and is
 never listed; repeated rows are judged each; repeated list entries count once; an empty list blocks
@@ -22,7 +22,10 @@ from loomkit.session import stage_table
 
 # Verdict by host and path prefix; the longest rule that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-BLOCKS = 1 << 15
+# At 32 URLs a block, about one in 1,000 others passes the filter.
+URLS_PER_BLOCK = 32
+# 72 bytes each.
+BROADCAST_BLOCKS = 1 << 20
 WORDS = [f"w{n}" for n in range(8)]
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _TRACKING = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&#]*&?"
@@ -55,29 +58,32 @@ def rule_for(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
 def _bits(url: Column) -> list[Column]:
     """One bit in each of a block's eight words."""
     spread = F.xxhash64(url, F.lit(1))
-    return [F.expr("1L").bitwiseAND(F.lit(1)) * F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(spread, 6 * n).bitwiseAND(F.lit(63)).cast("int")) for n in range(8)]
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(spread, 6 * n).bitwiseAND(F.lit(63)).cast("int")) for n in range(8)]
 
 
 def _block(url: Column, blocks: int) -> Column:
     return F.pmod(F.xxhash64(url), F.lit(blocks))
 
 
-def build_filter(listed: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+def build_filter(listed: DataFrame, blocks: int) -> DataFrame:
     """At most ``blocks`` rows of ``block`` and eight 64-bit words for the column ``canonical``."""
     bits = listed.select(_block(F.col("canonical"), blocks).alias("block"), *[bit.alias(w) for bit, w in zip(_bits(F.col("canonical")), WORDS, strict=True)])
     return bits.groupBy("block").agg(*[F.bit_or(w).alias(w) for w in WORDS])
 
 
-def judge(pages: DataFrame, listed: DataFrame, rules: Mapping[str, str] = RULES, blocks: int = BLOCKS) -> DataFrame:
+def judge(pages: DataFrame, listed: DataFrame, rules: Mapping[str, str] = RULES, blocks: int | None = None) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` for each row (``page_id``, ``url``) of ``pages``.
 
     The rule decides where one fits; other URLs are blocked exactly if ``listed`` (one column of
-    URLs) has the same canonical URL. ``possible`` tells what the filter alone said.
+    URLs) has the same canonical URL. ``possible`` tells what the filter alone said. ``blocks`` follows from
+    the length of the list unless given.
     """
     known = stage_table(listed.select(canonical_url(F.col(listed.columns[0])).alias("canonical")).where("canonical IS NOT NULL").distinct(), "listed-urls")
+    blocks = blocks or known.count() // URLS_PER_BLOCK + 1
+    filled = build_filter(known, blocks)
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), canonical_url(F.col("url")).alias("canonical"))
     parts = parts.withColumn("block", _block(F.col("canonical"), blocks))
-    probed = parts.join(F.broadcast(build_filter(known, blocks)), "block", "left")
+    probed = parts.join(F.broadcast(filled) if blocks <= BROADCAST_BLOCKS else filled, "block", "left")
     all_set = [F.col(w).bitwiseAND(bit) == bit for bit, w in zip(_bits(F.col("canonical")), WORDS, strict=True)]
     possible = all_set[0]
     for one in all_set[1:]:

@@ -216,11 +216,30 @@ def test_secrets_are_found_once_per_text_and_rule(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == 4 * 3 + 4
 
 
+def test_known_texts_stay_where_they_are_read(spark, monkeypatch):
+    texts = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), ("c", "z")], "blob string, text string")
+    ledger = spark.createDataFrame([("a", "r@1"), ("a", "s@1"), ("b", "r@1"), ("b", "r@1")], "blob string, rule string")
+    for few in (secret_scan.FEW_BLOBS, 0):
+        monkeypatch.setattr(secret_scan, "FEW_BLOBS", few)
+        found = secret_scan.unseen_texts(texts, ledger, 2)
+        assert {tuple(map(str, r)) for r in found.collect()} == {("b", "y", "['r@1']"), ("c", "z", "[]")}
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert ("LeftSemi" in plan) == bool(few)
+
+
+def test_filter_clears_most_urls_whatever_the_length_of_the_list(spark):
+    listed = spark.range(20_000).select(F.concat(F.lit("http://h.test/"), "id").alias("u"))
+    pages = spark.range(10_000, 30_000).select(F.col("id").alias("page_id"), F.concat(F.lit("https://www.h.test/"), "id", F.lit("#x")).alias("url"))
+    found = url_filter.judge(pages, listed).groupBy("verdict").agg(F.count("*"), F.count_if("possible")).collect()
+    found = {verdict: (n, possible) for verdict, n, possible in found}
+    assert found["block"] == (10_000, 10_000) and found["allow"][0] == 10_000 and found["allow"][1] < 200
+
+
 def test_url_verdicts_do_not_depend_on_the_filter(spark):
     urls = ["http://A.Example.net/en/1", "http://x.net", "http://x.net/", "no url", None, "https://www.bad.org/p/?utm_source=a#t", "http://bad.org/p", "http://bad.org/q", "http://s.org/fr/1"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     listed = spark.createDataFrame([("http://bad.org/p",), ("http://bad.org/p",), (None,), ("http://s.org/fr/1",)], "u string")
-    for blocks in (1, url_filter.BLOCKS):
+    for blocks in (None, 1, url_filter.BROADCAST_BLOCKS + 1):
         found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge(pages, listed, blocks=blocks).collect()}
         assert found == {
             0: ("example.net/en/", "allow"), 1: (None, "allow"), 2: ("net/", "block"), 3: (None, "allow"), 4: (None, "allow"),
