@@ -97,7 +97,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
     )
     is_num = F.col("_n_ord") > 0
     # Starting from the list of columns keeps those of an empty table.
-    listed = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(df.schema.fields)], "position int, column_name string")
+    names = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name")) for i, f in enumerate(df.schema.fields)]
+    listed = df.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*names)))
     return listed.join(profile, "column_name", "left").orderBy("position").select(
         "column_name",
         F.coalesce("n", F.lit(0).cast("long")).alias("n"),
@@ -174,7 +175,8 @@ def type_matchups(df: DataFrame, types: Sequence[str] = DAMAGE_TYPES, pivot: flo
     counts = df.select(F.inline(F.array(*products))).groupBy("type_a", "type_b").agg(
         *[F.count_if(F.col("label") == label).alias(f"n_{label.lower()}") for label in ("Strong", "Normal", "Weak")]
     )
-    listed = df.sparkSession.createDataFrame(pairs, "type_a string, type_b string")
+    names = [F.struct(F.lit(a).alias("type_a"), F.lit(b).alias("type_b")) for a, b in pairs]
+    listed = df.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*names)))
     return listed.join(counts, ["type_a", "type_b"], "left").fillna(0)
 
 
