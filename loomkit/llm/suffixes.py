@@ -37,7 +37,7 @@ LEAST = 50
 GRAM = 8
 SPACING = 24
 SUFFIX = "side string, row long, at int, key binary, part int"
-SAMPLED_DOCUMENTS = 5000
+SAMPLED_CHARACTERS = 15_000_000
 SHARED = "side string, row long, at int, words int, lead int, trail int, task int, edge int, key binary"
 # Suffixes that a task reports for its neighbours: the first and last, and the nearest to each of another row.
 FIRST, NEXT, LAST, PREVIOUS = 1, 2, 3, 4
@@ -118,9 +118,10 @@ def kept_suffixes(rows: DataFrame, least: int, bounds: list[bytes]) -> DataFrame
 def range_bounds(rows: DataFrame, least: int, parts: int) -> list[bytes]:
     """Bounds that deal the suffixes into ``parts`` ranges of similar size.
 
-    They come from about ``SAMPLED_DOCUMENTS`` documents and decide only how even the ranges are.
+    They come from documents of about ``SAMPLED_CHARACTERS`` in all and decide only how even the ranges are.
     """
-    share = min(1.0, SAMPLED_DOCUMENTS / max(rows.count(), 1))
+    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    share = min(1.0, SAMPLED_CHARACTERS / max(total, 1))
     sample = kept_suffixes(rows.sample(share, seed=1), least, []).select("side", "key", "row").toArrow().to_pylist()
     sample = sorted(_order(r["side"], r["key"], r["row"]) for r in sample)
     return sorted({sample[len(sample) * n // parts] for n in range(1, parts)}) if sample else []
