@@ -5,7 +5,8 @@ Lines that agree on a whole band of the signature are candidates, as 99.5% of th
 similarity do and more of the others. Candidates that agree on too little of the whole signature are
 left out before any text is read; of the pairs at the least similarity, 99.8% pass. The rest count as
 similar when at least 80% of all their shingles are common (exact Jaccard similarity). Similar lines
-are joined into components; the first line of a component stays. Everything is built-in functions.
+are joined into components; the first line of a component stays. Shingles are read in Arrow batches, once
+per distinct line to sign it and once per candidate to compare it; all else is built-in functions.
 
 Under a band that few lines share, all of them are compared. Where many do, each is first compared
 with a few of the band's lines, which joins most families of similar lines in linear work. Then all
@@ -20,10 +21,12 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
-from loomkit.functions.arrays import explode_present
 from loomkit.llm.graph import connected_components
 from loomkit.session import stage_bucketed_table, stage_table
 
@@ -39,42 +42,54 @@ COMPARED_IN_FULL = 6
 LINES_PER_PART = 1000
 # Rows of the signature that candidates must agree on: similar lines agree on 32 of 40 on average.
 LEAST_AGREED = 24
-STRETCH = 16
-# Stretches of a line, each with the characters that its last shingle needs; a line shorter than a shingle is its own.
-_STRETCHES = f"(?s)(?=(.{{{SHINGLE},{STRETCH + SHINGLE - 1}}}|^.{{1,{SHINGLE - 1}}}$)).{{1,{STRETCH}}}"
-# All runs of SHINGLE characters; a shorter line is its own.
-_ALL_RUNS = f"(?s)(?=(.{{{SHINGLE}}}|^.{{1,{SHINGLE - 1}}}$))"
-
+READ_AT_ONCE = 500
+# Odd, so that multiplying by them or by their powers only reorders the numbers of 64 and of 32 bits.
+MIX, ORDER = np.uint64(0x9E3779B97F4A7C15), 0x85EBCA6B
 
 def turned(value: Column, bits: int) -> Column:
     """A 64-bit value with its bits moved round, so that it sorts by bits that had no say before."""
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
-def band_keys(lines: DataFrame) -> DataFrame:
-    """``id`` and ``keys``, one per band of the signature, of ``lines`` (``id``, ``line``).
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of the lines, one line after another, and how many each line has."""
+    # With zeros after it, a line shorter than a shingle is its own.
+    codes = np.frombuffer("".join(line + "\0" * SHINGLE for line in lines).encode("utf-32-le"), np.uint32)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    counts = np.maximum(lengths - (SHINGLE - 1), 1)
+    hashes = np.zeros(len(codes) - (SHINGLE - 1), np.uint64)
+    for at in range(SHINGLE):
+        hashes ^= codes[at : at + len(hashes)]
+        hashes *= MIX
+        hashes ^= hashes >> np.uint64(32)
+    within = np.repeat(np.tile([True, False], len(lines)), np.column_stack([counts, lengths + SHINGLE - counts]).ravel())
+    return hashes[within[: len(hashes)]], counts
+
+
+def signed(lines: list[str]) -> np.ndarray:
+    """One row of keys per line, one key per band of its signature.
 
     The rows of the signature are the smallest and the largest shingle hash in several orders; a key
-    holds some bits of each row of its band. Shingles are rows here, not arrays, so that compiled code
-    reads each once for all orders.
+    holds some bits of each row of its band.
     """
-    stretches = explode_present(lines, F.regexp_extract_all("line", F.lit(_STRETCHES), F.lit(1)), "stretch", ["id"])
-    last = F.greatest(F.length("stretch") - (SHINGLE - 1), F.lit(1))
-    each = explode_present(stretches, F.sequence(F.lit(1), last), "at", ["id", "stretch"])
-    hashes = [F.xxhash64(F.col("stretch").substr(F.col("at"), F.lit(SHINGLE)))]
-    rows = []
+    hashes, counts = shingles(lines)
+    hashes, starts = hashes.astype(np.uint32), np.cumsum(counts) - counts
+    keys = np.zeros((len(lines), BANDS), np.int64)
     for n in range(BANDS * ROWS_PER_BAND // 2):
-        if n and n % 4 == 0:
-            hashes.append(F.xxhash64(hashes[-1]))
-        order = turned(hashes[-1], n % 4 * 16)
-        rows += [F.min(order), F.max(order)]
-    signed = each.groupBy("id").agg(*[row.alias(f"row{n}") for n, row in enumerate(rows)])
+        order = hashes * np.uint32(pow(ORDER, n + 1, 1 << 32))
+        for row, end in ((2 * n, np.minimum), (2 * n + 1, np.maximum)):
+            place, band = divmod(row, BANDS)
+            keys[:, band] |= (end.reduceat(order, starts).astype(np.int64) & FULL) << WIDTH * place
+    return keys
 
-    def key(band: int) -> Column:
-        parts = [F.shiftleft(F.col(f"row{n}").bitwiseAND(F.lit(FULL)), WIDTH * place) for place, n in enumerate(range(band, len(rows), BANDS))]
-        return reduce(Column.bitwiseOR, parts)
 
-    return signed.select("id", F.array(*[key(band) for band in range(BANDS)]).alias("keys"))
+@F.arrow_udf(ArrayType(LongType()))
+def band_keys(line: pa.Array) -> pa.Array:
+    """The keys of each line, one per band of its signature."""
+    lines = line.to_pylist()
+    keys = [signed(lines[at : at + READ_AT_ONCE]).ravel() for at in range(0, len(lines), READ_AT_ONCE)]
+    offsets = np.arange(len(lines) + 1, dtype=np.int32) * BANDS
+    return pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64))
 
 
 def may_be_similar(one: str, other: str) -> Column:
@@ -86,94 +101,104 @@ def may_be_similar(one: str, other: str) -> Column:
     return reduce(Column.__add__, rows) <= BANDS * ROWS_PER_BAND - LEAST_AGREED
 
 
-def shingles(line: Column) -> Column:
-    """The set of all shingles of a line, as hashes."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(_ALL_RUNS), F.lit(1)), lambda s: F.xxhash64(s)))
+def shingle_sets(lines: list[str]) -> list[np.ndarray]:
+    """The set of all shingles of each line, as hashes."""
+    hashes, counts = shingles(lines)
+    return [np.unique(each) for each in np.split(hashes, np.cumsum(counts)[:-1])]
 
 
-def share_enough(one: str, other: str) -> Column:
-    """Whether two columns of shingle sets have enough in common (exact Jaccard similarity)."""
-    return F.size(F.array_intersect(one, other)) * (ALIKE + OF) >= ALIKE * (F.size(one) + F.size(other))
+@F.arrow_udf(BooleanType())
+def share_enough(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Whether two lines have enough shingles in common (exact Jaccard similarity)."""
+    found = []
+    for at in range(0, len(one), READ_AT_ONCE):
+        sides = [shingle_sets(lines.slice(at, READ_AT_ONCE).to_pylist()) for lines in (one, other)]
+        for a, b in zip(*sides):
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(common * (ALIKE + OF) >= ALIKE * (len(a) + len(b)))
+    return pa.array(found, pa.bool_())
 
 
 def shared_bands(lines: DataFrame) -> DataFrame:
-    """Bands that several of ``lines`` (``id``, ``keys``) have: how many, and a few of them as ``leaders``."""
-    ends = []
-    for bits in range(0, 64, 16):
-        ends += [turned(end(turned(F.col("id"), bits)), 64 - bits if bits else 0) for end in (F.min, F.max)]
+    """Bands that several of ``lines`` (``id``, ``keys``) have: how many, and the first and last of them."""
     bands = lines.select("id", F.explode("keys").alias("band")).groupBy("band")
-    return bands.agg(F.count("*").alias("n"), F.array_distinct(F.array(*ends)).alias("leaders")).where("n > 1")
+    return bands.agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).where("n > 1")
+
 
+def candidate_pairs(lines: DataFrame, bands: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that may be similar: all under a band of few lines, those with some leaders under one of many.
 
-def candidate_pairs(lines: DataFrame, bands: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that may be similar: all under a band of few lines, those with its leaders under one of many."""
-    shared = lines.select("id", F.explode("keys").alias("band")).join(bands, "band")
-    few = shared.where(F.col("n") <= COMPARED_IN_FULL).groupBy("band").agg(F.collect_list("id").alias("ids"))
+    ``members`` are the lines (``id``, ``band``, ``n``) of the ``bands`` that more than two have.
+    """
+    two = bands.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
+    few = members.where(F.col("n") <= COMPARED_IN_FULL).groupBy("band").agg(F.collect_list("id").alias("ids"))
     among_few = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
-    many = shared.where(F.col("n") > COMPARED_IN_FULL).select("id", F.explode("leaders").alias("leader")).where("id <> leader")
-    pairs = among_few.union(many.select(F.least("id", "leader"), F.greatest("id", "leader"))).distinct()
-    left = pairs.join(lines.toDF("a", "one"), "a")
-    return left.join(lines.toDF("b", "other"), "b").where(may_be_similar("one", "other")).select("a", "b")
+    many = members.where(F.col("n") > COMPARED_IN_FULL)
+    ends = []
+    for bits in range(0, 64, 16):
+        ends += [turned(end(turned(F.col("id"), bits)), 64 - bits if bits else 0) for end in (F.min, F.max)]
+    leaders = many.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("leaders"))
+    led = many.join(leaders, "band").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
+    pairs = two.union(among_few).union(led.select(F.least("id", "leader"), F.greatest("id", "leader"))).distinct()
+    left = pairs.join(lines.select(F.col("id").alias("a"), F.col("keys").alias("one")), "a")
+    both = left.join(lines.select(F.col("id").alias("b"), F.col("keys").alias("other")), "b")
+    return both.where(may_be_similar("one", "other")).select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose lines in ``texts`` (``id``, ``line``) are similar."""
     left = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a")
     both = left.join(texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
-    # Generated columns are computed once, however often the condition below names them.
-    sets = both.select("a", "b", F.inline(F.array(F.struct(shingles(F.col("one")).alias("one"), shingles(F.col("other")).alias("other")))))
-    return sets.where(share_enough("one", "other")).select("a", "b")
+    return both.where(share_enough("one", "other")).select("a", "b")
 
 
-def links_left_open(lines: DataFrame, texts: DataFrame, bands: DataFrame, groups: DataFrame) -> DataFrame:
-    """Similar lines ``a``, ``b`` under crowded bands that ``groups`` (``node``, ``component``) leaves apart.
+def pairs_left_open(lines: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be similar, under crowded bands, and that ``groups`` (``node``, ``component``) leaves apart.
 
-    A pair is compared under the first band it shares only. The lines of a very crowded band are
-    divided over several tasks.
+    The lines of a very crowded band are divided over several tasks. Only signatures are compared here.
     """
-    parts = F.floor(F.col("n") / LINES_PER_PART).cast("int").alias("parts")
-    crowded = bands.where(F.col("n") > COMPARED_IN_FULL).select("band", parts)
-    named = lines.select("id", "keys", F.posexplode("keys").alias("nth", "band")).join(crowded, "band")
-    named = named.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    crowded = members.where(F.col("n") > COMPARED_IN_FULL).withColumn("parts", F.floor(F.col("n") / LINES_PER_PART).cast("int"))
+    named = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stage_table(named, "crowded-lines")
     apart = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    still = named.join(apart.select("band"), "band").join(texts, "id")
+    still = named.join(apart.select("band"), "band").join(lines.select("id", "keys"), "id")
 
     def side(part: Column, prefix: str) -> DataFrame:
-        # Moved as text, which is much shorter than its shingles.
-        moved = still.withColumn("part", part).repartition("band", "part")
-        kept = [F.col(name).alias(prefix + name) for name in ("id", "component", "nth", "keys")]
-        return moved.select("band", "part", *kept, shingles(F.col("line")).alias(prefix + "set"))
+        kept = [F.col(name).alias(prefix + name) for name in ("id", "component", "keys")]
+        return still.select("band", part.alias("part"), *kept)
 
     one = side(F.pmod("id", F.col("parts") + 1).cast("int"), "a_")
     other = side(F.explode(F.sequence(F.lit(0), "parts")), "b_")
-    met_before = reduce(Column.__or__, [(F.col("a_nth") > n) & (F.col("a_keys")[n] == F.col("b_keys")[n]) for n in range(BANDS)])
     pairs = one.join(other, ["band", "part"]).where((F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id")))
-    pairs = pairs.where(may_be_similar("a_keys", "b_keys") & ~met_before & share_enough("a_set", "b_set"))
-    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
+    return pairs.where(may_be_similar("a_keys", "b_keys")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
 
 
-def group_lines(texts: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all ``texts`` (``id``, ``line``) that are similar to another."""
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = stage_bucketed_table(band_keys(texts), "line-keys", buckets, "id")
+def group_lines(lines: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all ``lines`` (``id``, ``line``, ``keys``) that are similar to another."""
     bands = stage_table(shared_bands(lines), "line-bands")
-    pairs = stage_table(candidate_pairs(lines, bands), "line-pairs")
-    groups = stage_table(connected_components(similar_pairs(pairs, texts)), "line-components")
-    found = links_left_open(lines, texts, bands, groups)
+    members = lines.select("id", F.explode("keys").alias("band")).join(bands.where("n > 2").select("band", "n"), "band")
+    members = stage_table(members, "band-members")
+    pairs = stage_table(candidate_pairs(lines, bands, members), "line-pairs")
+    groups = stage_table(connected_components(similar_pairs(pairs, lines)), "line-components")
+    found = similar_pairs(pairs_left_open(lines, members, groups), lines)
     return stage_table(connected_components(groups.union(found)), "line-groups")
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
     """Per line of ``docs`` that is not blank: ``doc_id``, ``line_no``, ``component`` and whether it is ``kept``."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line RLIKE '[^\\x20\\x09-\\x0D]'")
-    places = stage_table(split.select("doc_id", "line_no", F.xxhash64("line").alias("id")), "line-places")
-    distinct = split.groupBy(F.xxhash64("line").alias("id")).agg(F.first("line").alias("line"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
+    places = split.select(F.xxhash64("line").alias("id"), place.alias("place"), "line")
+    distinct = places.groupBy("id").agg(F.first("line").alias("line"), F.min("place").alias("first"), F.count("*").alias("n"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored by id, so that looking up candidates moves the candidates and not the lines.
-    groups = group_lines(stage_bucketed_table(distinct, "distinct-lines", buckets, "id"))
-    named = places.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    named = stage_table(named.select("doc_id", "line_no", "component"), "named-lines")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
-    first = stage_table(named.groupBy("component").agg(F.min(place).alias("first")), "first-lines")
-    return named.join(first, "component").select("doc_id", "line_no", "component", place.eqNullSafe(F.col("first")).alias("kept"))
+    lines = stage_bucketed_table(distinct.withColumn("keys", band_keys("line")), "distinct-lines", buckets, "id")
+    groups = group_lines(lines.select("id", "line", "keys")).withColumnRenamed("node", "id")
+    # Any other line stands in one place only and stays.
+    known = lines.select("id", "n", "first").join(groups, "id", "left").where("n > 1 OR component IS NOT NULL")
+    known = stage_table(known.select("id", F.coalesce("component", "id").alias("component"), "first"), "repeated-lines")
+    first = known.groupBy("component").agg(F.min("first").alias("first"))
+    owners = stage_table(known.drop("first").join(first, "component"), "first-lines")
+    named = places.drop("line").join(owners, "id", "left")
+    kept = F.coalesce("first", "place").eqNullSafe(F.col("place"))
+    return named.select("place.doc_id", "place.line_no", F.coalesce("component", "id").alias("component"), kept.alias("kept"))
