@@ -19,6 +19,7 @@ empty result; other columns are never read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -42,7 +43,9 @@ COMPARED_IN_FULL = 6
 LINES_PER_PART = 1000
 # Rows of the signature that candidates must agree on: similar lines agree on 32 of 40 on average.
 LEAST_AGREED = 24
-READ_AT_ONCE = 500
+# Lines and characters that are read together; a longer line is read alone.
+LINES_AT_ONCE, CHARACTERS_AT_ONCE = 512, 500_000
+HASH_BITS = 64 - 9
 # Odd, so that multiplying by them or by their powers only reorders the numbers of 64 and of 32 bits.
 MIX, ORDER = np.uint64(0x9E3779B97F4A7C15), 0x85EBCA6B
 
@@ -51,6 +54,20 @@ def turned(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
+def blocks(*columns: pa.Array) -> Iterator[list[list[str]]]:
+    """The texts of the columns, a bounded number of rows and characters at a time."""
+    texts = [column.to_pylist() for column in columns]
+    start = size = 0
+    for n, row in enumerate(zip(*texts)):
+        more = sum(map(len, row))
+        if n > start and (n - start == LINES_AT_ONCE or size + more > CHARACTERS_AT_ONCE):
+            yield [column[start:n] for column in texts]
+            start, size = n, 0
+        size += more
+    if texts[0]:
+        yield [column[start:] for column in texts]
+
+
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles of the lines, one line after another, and how many each line has."""
     # With zeros after it, a line shorter than a shingle is its own.
@@ -86,10 +103,8 @@ def signed(lines: list[str]) -> np.ndarray:
 @F.arrow_udf(ArrayType(LongType()))
 def band_keys(line: pa.Array) -> pa.Array:
     """The keys of each line, one per band of its signature."""
-    lines = line.to_pylist()
-    keys = [signed(lines[at : at + READ_AT_ONCE]).ravel() for at in range(0, len(lines), READ_AT_ONCE)]
-    offsets = np.arange(len(lines) + 1, dtype=np.int32) * BANDS
-    return pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64))
+    keys = [np.zeros(0, np.int64), *(signed(lines).ravel() for (lines,) in blocks(line))]
+    return pa.ListArray.from_arrays(np.arange(len(line) + 1, dtype=np.int32) * BANDS, np.concatenate(keys))
 
 
 def may_be_similar(one: str, other: str) -> Column:
@@ -101,22 +116,24 @@ def may_be_similar(one: str, other: str) -> Column:
     return reduce(Column.__add__, rows) <= BANDS * ROWS_PER_BAND - LEAST_AGREED
 
 
-def shingle_sets(lines: list[str]) -> list[np.ndarray]:
-    """The set of all shingles of each line, as hashes."""
+def shingle_sets(lines: list[str]) -> np.ndarray:
+    """The sets of all shingles of the lines, in order, as hashes below the number of the line."""
     hashes, counts = shingles(lines)
-    return [np.unique(each) for each in np.split(hashes, np.cumsum(counts)[:-1])]
+    of_line = np.repeat(np.arange(len(lines), dtype=np.uint64), counts) << np.uint64(HASH_BITS)
+    named = np.sort(of_line | hashes >> np.uint64(64 - HASH_BITS))
+    return named[np.append(True, named[1:] != named[:-1])]
 
 
 @F.arrow_udf(BooleanType())
 def share_enough(one: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two lines have enough shingles in common (exact Jaccard similarity)."""
-    found = []
-    for at in range(0, len(one), READ_AT_ONCE):
-        sides = [shingle_sets(lines.slice(at, READ_AT_ONCE).to_pylist()) for lines in (one, other)]
-        for a, b in zip(*sides):
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(common * (ALIKE + OF) >= ALIKE * (len(a) + len(b)))
-    return pa.array(found, pa.bool_())
+    found = [np.zeros(0, bool)]
+    for sides in blocks(one, other):
+        both = np.sort(np.concatenate([shingle_sets(lines) for lines in sides]))
+        twice = both[1:][both[1:] == both[:-1]]
+        common, sizes = (np.bincount((each >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(sides[0])) for each in (twice, both))
+        found.append(common * (ALIKE + OF) >= ALIKE * sizes)
+    return pa.array(np.concatenate(found))
 
 
 def shared_bands(lines: DataFrame) -> DataFrame:

@@ -335,3 +335,19 @@ def test_parts_cover_the_distance():
         assert sum(allowance + 1 for _, allowance in parts) == distance + 1
         bits = [b for group, _ in parts for b in group]
         assert len(bits) == len(set(bits))
+
+
+def test_similarity_agrees_with_plain_sets(spark):
+    rng = random.Random(23)
+    pairs = []
+    for n in range(1500):
+        one = "".join(rng.choice("abcd 一\U0001f600") for _ in range(rng.choice([1, 3, 4, 5, 6, 30, 200, 700])))
+        other = list(one)
+        for _ in range(rng.randrange(1 + len(one) // 30)):
+            other[rng.randrange(len(one))] = "z"
+        pairs.append((n, one, "".join(other) + rng.choice(["", "x"])))
+    runs = [[{text[n : n + 5] for n in range(max(len(text) - 4, 1))} for text in pair[1:]] for pair in pairs]
+    expected = {n for n, (one, other) in enumerate(runs) if 5 * len(one & other) >= 4 * len(one | other)}
+    rows = spark.createDataFrame(pairs, "n long, one string, other string")
+    assert {r["n"] for r in rows.where(lines.share_enough("one", "other")).collect()} == expected
+    assert 100 < len(expected) < 1400
