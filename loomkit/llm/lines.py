@@ -6,7 +6,8 @@ similarity do and more of the others. Candidates that agree on too little of the
 left out before any text is read; of the pairs at the least similarity, 99.8% pass. The rest count as
 similar when at least 80% of all their shingles are common (exact Jaccard similarity). Similar lines
 are joined into components; the first line of a component stays. Shingles are read in Arrow batches, once
-per distinct line to sign it and once per candidate to compare it; all else is built-in functions.
+per line to sign it and once per candidate to compare it; all else is built-in functions. Lines are signed
+where they are read, and only the texts of candidates are moved or stored.
 
 Under a band that few lines share, all of them are compared. Where many do, each is first compared
 with a few of the band's lines, which joins most families of similar lines in linear work. Then all
@@ -46,6 +47,8 @@ LEAST_AGREED = 24
 # Lines and characters that are read together; a longer line is read alone.
 LINES_AT_ONCE, CHARACTERS_AT_ONCE = 512, 500_000
 HASH_BITS = 64 - 9
+# Of 64 bits each, to mark wanted keys.
+MARKED_SLOTS = 1 << 19
 # Odd, so that multiplying by them or by their powers only reorders the numbers of 64 and of 32 bits.
 MIX, ORDER = np.uint64(0x9E3779B97F4A7C15), 0x85EBCA6B
 
@@ -116,6 +119,21 @@ def may_be_similar(one: str, other: str) -> Column:
     return reduce(Column.__add__, rows) <= BANDS * ROWS_PER_BAND - LEAST_AGREED
 
 
+def brief(keys: str) -> Column:
+    """Two bits of every row of the signature, in two numbers, to leave out most pairs without their whole signatures."""
+    lowest = F.lit(sum(3 << WIDTH * place for place in range(ROWS_PER_BAND)))
+    halves = (range(BANDS // 2), range(BANDS // 2, BANDS))
+    return F.array(*[reduce(Column.bitwiseOR, [F.shiftleft(F.col(keys)[band].bitwiseAND(lowest), 2 * n) for n, band in enumerate(half)]) for half in halves])
+
+
+def may_agree(one: str, other: str) -> Column:
+    """Whether two columns of ``brief`` signatures leave open that the whole ones agree on enough rows."""
+    first_bits = F.lit(sum(1 << WIDTH * place + 2 * n for place in range(ROWS_PER_BAND) for n in range(BANDS // 2)))
+    differing = [F.col(one)[half].bitwiseXOR(F.col(other)[half]) for half in range(2)]
+    rows = [F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(first_bits)) for bits in differing]
+    return reduce(Column.__add__, rows) <= BANDS * ROWS_PER_BAND - LEAST_AGREED
+
+
 def shingle_sets(lines: list[str]) -> np.ndarray:
     """The sets of all shingles of the lines, in order, as hashes below the number of the line."""
     hashes, counts = shingles(lines)
@@ -136,30 +154,54 @@ def share_enough(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found))
 
 
-def shared_bands(lines: DataFrame) -> DataFrame:
-    """Bands that several of ``lines`` (``id``, ``keys``) have: how many, and the first and last of them."""
-    bands = lines.select("id", F.explode("keys").alias("band")).groupBy("band")
-    return bands.agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).where("n > 1")
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without nearly all of those whose ``key`` none of ``wanted`` has; no row with such a key is lost.
 
+    The keys wanted are marked in a field of bits whose size is fixed, so every task can hold it and the rows
+    need not be moved to be asked. The more keys are wanted, the more others pass.
+    """
+    place = F.xxhash64(key)
+    slot, bit = F.pmod(place, F.lit(MARKED_SLOTS)), F.shiftrightunsigned(place, 58).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marked = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(mark).alias("_marks"))
+    return rows.withColumn("_slot", slot).join(F.broadcast(marked), "_slot").where(F.getbit("_marks", bit) == 1).drop("_slot", "_marks")
 
-def candidate_pairs(lines: DataFrame, bands: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that may be similar: all under a band of few lines, those with some leaders under one of many.
 
-    ``members`` are the lines (``id``, ``band``, ``n``) of the ``bands`` that more than two have.
-    """
-    two = bands.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
-    few = members.where(F.col("n") <= COMPARED_IN_FULL).groupBy("band").agg(F.collect_list("id").alias("ids"))
-    among_few = few.select("ids", F.explode("ids").alias("a")).select("a", F.explode(F.filter("ids", lambda b: b > F.col("a"))).alias("b"))
+def band_members(lines: DataFrame) -> DataFrame:
+    """The ``lines`` (``id``, ``keys``) under each ``band`` that several have, with their ``brief`` signature and how many have it (``n``)."""
+    shared = lines.select(F.explode("keys").alias("band")).groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stage_table(shared, "line-bands")
+    bands = lines.select("id", brief("keys").alias("brief"), F.explode("keys").alias("band"))
+    return likely_among(bands, shared, "band").join(shared, "band")
+
+
+def agreeing(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``), once each, whose whole signatures in ``lines`` agree on enough rows."""
+    left = pairs.distinct().join(lines.select(F.col("id").alias("a"), F.col("keys").alias("one")), "a")
+    both = left.join(lines.select(F.col("id").alias("b"), F.col("keys").alias("other")), "b")
+    return both.where(may_be_similar("one", "other")).select("a", "b")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that may be similar: all under a band of few lines, those with some leaders under one of many."""
+    few = members.where(F.col("n") <= COMPARED_IN_FULL).groupBy("band").agg(F.collect_list(F.struct("id", "brief")).alias("ids"))
+    among_few = few.select("ids", F.explode("ids").alias("one")).select("one", F.explode("ids").alias("other")).where("one.id < other.id")
     many = members.where(F.col("n") > COMPARED_IN_FULL)
     ends = []
     for bits in range(0, 64, 16):
         ends += [turned(end(turned(F.col("id"), bits)), 64 - bits if bits else 0) for end in (F.min, F.max)]
-    leaders = many.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("leaders"))
-    led = many.join(leaders, "band").select("id", F.explode("leaders").alias("leader")).where("id <> leader")
-    pairs = two.union(among_few).union(led.select(F.least("id", "leader"), F.greatest("id", "leader"))).distinct()
-    left = pairs.join(lines.select(F.col("id").alias("a"), F.col("keys").alias("one")), "a")
-    both = left.join(lines.select(F.col("id").alias("b"), F.col("keys").alias("other")), "b")
-    return both.where(may_be_similar("one", "other")).select("a", "b")
+    leaders = many.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("leaders")).select("band", F.explode("leaders").alias("id"))
+    leaders = leaders.join(many, ["band", "id"]).select("band", F.struct("id", "brief").alias("other"))
+    led = many.select("band", F.struct("id", "brief").alias("one")).join(leaders, "band").where("one.id <> other.id").drop("band")
+    pairs = among_few.union(led).where(may_agree("one.brief", "other.brief"))
+    return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b"))
+
+
+def texts_of(pairs: DataFrame, places: DataFrame) -> DataFrame:
+    """``id`` and ``line`` of the lines in ``pairs``, once each; of ``places`` (``id``, ``line``), hardly any others move."""
+    wanted = stage_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-lines")
+    found = likely_among(places.select("id", "line"), wanted, "id").groupBy("id").agg(F.first("line").alias("line"))
+    return stage_table(found.join(wanted, "id", "left_semi"), "compared-texts")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,35 +211,34 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(share_enough("one", "other")).select("a", "b")
 
 
-def pairs_left_open(lines: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+def pairs_left_open(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` that may be similar, under crowded bands, and that ``groups`` (``node``, ``component``) leaves apart.
 
-    The lines of a very crowded band are divided over several tasks. Only signatures are compared here.
+    The lines of a very crowded band are divided over several tasks. Only brief signatures are compared here.
     """
     crowded = members.where(F.col("n") > COMPARED_IN_FULL).withColumn("parts", F.floor(F.col("n") / LINES_PER_PART).cast("int"))
     named = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = stage_table(named, "crowded-lines")
     apart = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    still = named.join(apart.select("band"), "band").join(lines.select("id", "keys"), "id")
+    still = named.join(apart.select("band"), "band")
 
     def side(part: Column, prefix: str) -> DataFrame:
-        kept = [F.col(name).alias(prefix + name) for name in ("id", "component", "keys")]
+        kept = [F.col(name).alias(prefix + name) for name in ("id", "component", "brief")]
         return still.select("band", part.alias("part"), *kept)
 
     one = side(F.pmod("id", F.col("parts") + 1).cast("int"), "a_")
     other = side(F.explode(F.sequence(F.lit(0), "parts")), "b_")
     pairs = one.join(other, ["band", "part"]).where((F.col("a_component") != F.col("b_component")) & (F.col("a_id") < F.col("b_id")))
-    return pairs.where(may_be_similar("a_keys", "b_keys")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    return pairs.where(may_agree("a_brief", "b_brief")).select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
 
 
-def group_lines(lines: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all ``lines`` (``id``, ``line``, ``keys``) that are similar to another."""
-    bands = stage_table(shared_bands(lines), "line-bands")
-    members = lines.select("id", F.explode("keys").alias("band")).join(bands.where("n > 2").select("band", "n"), "band")
-    members = stage_table(members, "band-members")
-    pairs = stage_table(candidate_pairs(lines, bands, members), "line-pairs")
-    groups = stage_table(connected_components(similar_pairs(pairs, lines)), "line-components")
-    found = similar_pairs(pairs_left_open(lines, members, groups), lines)
+def group_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all ``lines`` (``id``, ``keys``) that are similar to another; ``places`` have their texts."""
+    members = stage_table(band_members(lines), "band-members")
+    pairs = stage_table(agreeing(candidate_pairs(members), lines), "line-pairs")
+    groups = stage_table(connected_components(similar_pairs(pairs, texts_of(pairs, places))), "line-components")
+    still = stage_table(agreeing(pairs_left_open(members, groups), lines), "open-pairs")
+    found = similar_pairs(still, texts_of(still, places))
     return stage_table(connected_components(groups.union(found)), "line-groups")
 
 
@@ -206,11 +247,13 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(r"line RLIKE '[^\\x20\\x09-\\x0D]'")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
     places = split.select(F.xxhash64("line").alias("id"), place.alias("place"), "line")
-    distinct = places.groupBy("id").agg(F.first("line").alias("line"), F.min("place").alias("first"), F.count("*").alias("n"))
+    # Lines are signed where they are read, and then known by their signatures: texts move only to be compared.
+    signed = places.select("id", "place", band_keys("line").alias("keys"))
+    distinct = signed.groupBy("id").agg(F.first("keys").alias("keys"), F.min("place").alias("first"), F.count("*").alias("n"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Stored by id, so that looking up candidates moves the candidates and not the lines.
-    lines = stage_bucketed_table(distinct.withColumn("keys", band_keys("line")), "distinct-lines", buckets, "id")
-    groups = group_lines(lines.select("id", "line", "keys")).withColumnRenamed("node", "id")
+    # Stored by id, so that looking up candidates moves the candidates and not the signatures.
+    lines = stage_bucketed_table(distinct, "distinct-lines", buckets, "id")
+    groups = group_lines(lines.select("id", "keys"), places).withColumnRenamed("node", "id")
     # Any other line stands in one place only and stays.
     known = lines.select("id", "n", "first").join(groups, "id", "left").where("n > 1 OR component IS NOT NULL")
     known = stage_table(known.select("id", F.coalesce("component", "id").alias("component"), "first"), "repeated-lines")

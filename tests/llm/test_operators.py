@@ -294,6 +294,19 @@ def test_lines_at_exactly_the_least_similarity_are_similar(spark):
     assert [tuple(r) for r in lines.similar_pairs(pairs, texts).collect()] == [(1, 2)]
 
 
+def test_only_texts_of_candidates_are_stored(spark, monkeypatch):
+    rng = random.Random(29)
+    stored = {}
+    bucketed, plain = lines.stage_bucketed_table, lines.stage_table
+    monkeypatch.setattr(lines, "stage_bucketed_table", lambda df, name, *rest: stored.setdefault(f"{name} {len(stored)}", bucketed(df, name, *rest)))
+    monkeypatch.setattr(lines, "stage_table", lambda df, name: stored.setdefault(f"{name} {len(stored)}", plain(df, name)))
+    texts = [prose(rng, 30) for _ in range(300)]
+    rows = lines.similar_lines(docs_of(spark, [*texts, texts[0] + "."])).collect()
+    assert sum(not r["kept"] for r in rows) == 1
+    texts_in = {name: df.count() for name, df in stored.items() if "line" in df.columns}
+    assert texts_in and max(texts_in.values()) < 30
+
+
 def test_crowded_bands_lose_no_link(spark):
     rng = random.Random(17)
     texts = []
