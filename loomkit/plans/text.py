@@ -30,14 +30,20 @@ def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_tokens(corpus(spark, data_dir).select("line_id", "line"))
 
 
+# A line has some 50 pairs, so the pairs of so many lines fit into the memory of a task.
+LINES_PER_TASK = 50_000
+
+
 def dealt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus as it is read, or dealt out anew where its files give fewer tasks than there are cores.
+    """The corpus as it is read, or dealt out anew where its files give too few tasks.
 
-    Word pairs cost far more than their lines, so a corpus in one small file would keep one core busy. A
-    corpus in many splits is never shuffled: its pairs are counted where its lines are read.
+    Word pairs take far more time and memory than their lines. A corpus in one small file would keep one core
+    busy, and a large split has more pairs than its task can count in memory, so that most would be spilled
+    before they are shuffled. A corpus in enough splits is never shuffled.
     """
-    lines, cores = corpus(spark, data_dir), spark.sparkContext.defaultParallelism
-    return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores)
+    lines = corpus(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK))
+    return lines if lines.rdd.getNumPartitions() >= tasks else lines.repartition(tasks)
 
 
 def dealt_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

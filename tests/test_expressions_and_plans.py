@@ -116,3 +116,15 @@ def test_bucketed_table_is_not_shuffled_in_a_join(spark):
         assert joined.count() == 400
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    from loomkit.plans import text as plans
+
+    rows = [(n, "w", n, f"a b{n % 7} c") for n in range(900)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "line_id long, work string, line_no int, line string").coalesce(1).write.parquet(f"{folder}/corpus_lines.parquet")
+    monkeypatch.setattr(plans, "LINES_PER_TASK", 50, raising=False)
+    assert plans.dealt_lines(spark, folder).rdd.getNumPartitions() == 18
+    stats = plans.pair_stats(spark, folder).first()
+    assert (stats["total"], stats["n_unique"]) == (2700, 15)
