@@ -104,8 +104,14 @@ def line_word_pairs(tokenized: DataFrame, keep: Sequence[str] = ("line_id",), to
 
 
 def count_pairs(pairs: DataFrame, min_n: int = 1) -> DataFrame:
-    """Number of rows per ``(w1, w2)``, keeping counts of at least ``min_n``."""
-    counts = pairs.groupBy(*PAIR_KEY).agg(F.count(F.lit(1)).alias("n"))
+    """Number of rows per ``(w1, w2)``, keeping counts of at least ``min_n``.
+
+    Tokens never contain a space, so a space joins a pair into one key, which takes less room than two
+    columns where pairs are gathered, spilled and shuffled.
+    """
+    counts = pairs.groupBy(F.concat_ws(" ", *PAIR_KEY).alias("pair")).agg(F.count(F.lit(1)).alias("n"))
+    words = [F.substring_index("pair", " ", side).alias(word) for word, side in zip(PAIR_KEY, (1, -1))]
+    counts = counts.select(*words, "n")
     return counts.where(F.col("n") >= min_n) if min_n > 1 else counts
 
 

@@ -128,3 +128,12 @@ def test_pairs_are_counted_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch
     assert plans.dealt_lines(spark, folder).rdd.getNumPartitions() == 18
     stats = plans.pair_stats(spark, folder).first()
     assert (stats["total"], stats["n_unique"]) == (2700, 15)
+
+
+def test_pairs_are_shuffled_under_one_short_key(spark):
+    from loomkit.operators import text as ops
+
+    lines = ops.with_tokens(spark.createDataFrame([("a b a",), ("b a",), ("_ 1",)], "line string"))
+    counts = ops.cooccurrence_counts(lines)
+    assert "hashpartitioning(pair" in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [("_", "1", 1), ("a", "a", 1), ("a", "b", 1), ("b", "a", 1)]
