@@ -51,6 +51,9 @@ def find_phrases(spark: SparkSession, path: str, phrases: Sequence[str]) -> Data
     # As many rows as the phrases have words.
     words = sorted({r["word"] for r in asked.select("word").collect()})
     index = spark.read.schema(INDEX_SCHEMA).parquet(path).where(F.col("word").isin(words))
-    met = index.join(F.broadcast(asked), "word").groupBy("phrase", "size", "work", (F.col("place") - F.col("offset")).alias("start"))
+    met = index.join(F.broadcast(asked), "word").withColumn("start", F.col("place") - F.col("offset"))
+    # Words of one place seldom lie in the same file, so they are shuffled before they are combined:
+    # combining them where they are read would hold all places of a common word in memory.
+    met = met.repartition("phrase", "work", "start").groupBy("phrase", "size", "work", "start")
     first = F.max(F.when(F.col("offset") == 0, F.struct("line_no", "line_id", "position"))).alias("first")
     return met.agg(F.count("*").alias("n"), first).where("n = size").select("phrase", "work", "first.*")

@@ -146,3 +146,14 @@ def test_pairs_of_a_large_corpus_are_counted_where_its_lines_are_read(spark, lin
         finally:
             spark.conf.unset("spark.sql.files.openCostInBytes")
         assert plan.count("Exchange ") == exchanges, plan
+
+
+def test_places_of_common_words_are_not_combined_before_they_are_shuffled(spark, tmp_path):
+    from loomkit.operators import phrase_index as index
+
+    lines = spark.createDataFrame([("w", 1, 1, "the the the"), ("w", 2, 2, "end")], "work string, line_no int, line_id long, line string")
+    index.write_index(lines, str(tmp_path / "index"))
+    found = index.find_phrases(spark, str(tmp_path / "index"), ["the the", "the end"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_count") < plan.index("Exchange hashpartitioning(phrase")
+    assert sorted(map(tuple, found.collect())) == [("the end", "w", 1, 1, 3), ("the the", "w", 1, 1, 1), ("the the", "w", 1, 1, 2)]
