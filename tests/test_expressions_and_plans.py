@@ -135,5 +135,6 @@ def test_pairs_are_shuffled_under_one_short_key(spark):
 
     lines = ops.with_tokens(spark.createDataFrame([("a b a",), ("b a",), ("_ 1",)], "line string"))
     counts = ops.cooccurrence_counts(lines)
-    assert "hashpartitioning(pair" in counts._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", counts._jdf.queryExecution().executedPlan().toString())
+    assert keys and all(key.count("#") == 1 for key in keys)
     assert sorted(map(tuple, counts.collect())) == [("_", "1", 1), ("a", "a", 1), ("a", "b", 1), ("b", "a", 1)]
