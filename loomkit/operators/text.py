@@ -2,9 +2,8 @@
 
 A corpus is a DataFrame with one row per line. Word pairs follow the per-line rule: with ``d`` the
 distinct tokens of a line in order of first appearance, a line emits ``(d[i], d[j])`` for every
-``i < j`` and ``(d[i], d[i])`` when ``d[i]`` occurs at least twice. All pair work happens inside
-array expressions per line followed by one grouped count, so Spark aggregates partially before
-the shuffle.
+``i < j`` and ``(d[i], d[i])`` when ``d[i]`` occurs at least twice. Pairs of common words are counted
+where their lines are read; a rarer word moves once per line, together with its partners.
 """
 
 from __future__ import annotations
@@ -115,10 +114,63 @@ def count_pairs(pairs: DataFrame, min_n: int = 1) -> DataFrame:
     return counts.where(F.col("n") >= min_n) if min_n > 1 else counts
 
 
+# A word is common if more than one row in so many has it. Rows have few words, so few words are common.
+COMMON_ONE_IN = 300
+# A line has some 50 pairs, so a task can count the different pairs of so many lines in memory.
+ROWS_PER_TASK = 50_000
+
+
+def rows_per_word(rows: DataFrame, distinct: Column) -> DataFrame:
+    """For every ``word`` the number ``n`` of rows that have it, and under the empty word that of all rows."""
+    words = explode_present(rows, F.array_append(distinct, F.lit("")), "word")
+    return stage_table(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-rows")
+
+
+def rows_counted(held: DataFrame) -> int:
+    """The number of rows that ``rows_per_word`` went through."""
+    return sum(r["n"] for r in held.where("word = ''").collect())
+
+
+def words_held(held: DataFrame, least: int) -> list[str]:
+    """The words that at least so many rows have."""
+    return [r["word"] for r in held.where((F.col("n") >= least) & (F.col("word") != "")).collect()]
+
+
+def count_row_pairs(rows: DataFrame, distinct: Column, repeats: Column, held: DataFrame | None = None) -> DataFrame:
+    """For every pair that ``rows`` emit (see ``_pair_rows``), the number of rows that emit it.
+
+    There are few different pairs of common words, so they are combined before they are shuffled. Most other
+    pairs are rare, and combining them hardly helps: there, each rarer word of a row moves once, with all its
+    partners in one text, and its pairs are counted where it arrives. No such word has a large share of the rows.
+    ``held`` is the result of ``rows_per_word``, where it is known.
+    """
+    staged = rows.select(distinct.alias("_d"), repeats.alias("_r"))
+    held = rows_per_word(rows, distinct) if held is None else held
+    total = rows_counted(held)
+    often = words_held(held, total // COMMON_ONE_IN + 1)
+    staged = staged.withColumn("_c", F.filter("_d", lambda word: word.isin(often)))
+    common = stage_table(count_pairs(_pair_rows(staged, F.col("_c"), F.array_intersect("_r", "_c"), [])), "common-pairs")
+
+    per_word = explode_present(staged, F.col("_d"), "word", keep=("_d", "_r", "_c"), pos="_i").where(~F.array_contains("_c", F.col("word")))
+    start = F.when(F.array_contains("_r", F.col("word")), F.col("_i") + 1).otherwise(F.col("_i") + 2)
+    after = F.slice("_d", start, F.size("_d") - start + 1)
+    # A rarer word before this one has their pair among its own partners.
+    before = F.array_intersect(F.slice("_d", 1, F.col("_i")), F.col("_c"))
+    partners = per_word.select("word", F.array_join(after, " ").alias("after"), F.array_join(before, " ").alias("before"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
+    sides = F.array(*[F.struct(F.lit(side == "after").alias("leads"), F.col(side).alias("others")) for side in ("after", "before")])
+    met = partners.repartition(tasks, "word").select("word", F.inline(sides)).where("others <> ''")
+    met = met.select("word", "leads", F.explode(F.split("others", " ")).alias("other"))
+    counts = met.groupBy("word", "leads", "other").agg(F.count(F.lit(1)).alias("n"))
+    pair = [F.when(F.col("leads") == first, F.col("word")).otherwise(F.col("other")).alias(w) for w, first in zip(PAIR_KEY, (True, False))]
+    return common.union(counts.select(*pair, "n"))
+
+
 def cooccurrence_counts(tokenized: DataFrame, min_n: int = 1, tokens_col: str = "tokens") -> DataFrame:
     """For every ordered word pair, the number of lines that emit it."""
-    pairs = line_word_pairs(tokenized.select(tokens_col), keep=(), tokens_col=tokens_col)
-    return count_pairs(pairs, min_n)
+    tokens = F.col(tokens_col)
+    counts = count_row_pairs(tokenized, F.array_distinct(tokens), repeated_tokens(tokens))
+    return counts.where(F.col("n") >= min_n) if min_n > 1 else counts
 
 
 def pair_stats(tokenized: DataFrame, tokens_col: str = "tokens") -> DataFrame:
@@ -363,4 +415,5 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
     distinct = F.transform("ws", lambda e: e["word"])
     repeats = F.transform(F.filter("ws", lambda e: e["cnt"] >= 2), lambda e: e["word"])
     sentences = sentences.where((F.size("ws") >= 2) | F.exists("ws", lambda e: e["cnt"] >= 2))
-    return count_pairs(_pair_rows(sentences, distinct, repeats, []))
+    sentences = stage_table(sentences.select(distinct.alias("distinct"), repeats.alias("repeats")), "sentence-words")
+    return count_row_pairs(sentences, F.col("distinct"), F.col("repeats"))

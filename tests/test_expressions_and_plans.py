@@ -138,3 +138,22 @@ def test_pairs_are_shuffled_under_one_short_key(spark):
     keys = re.findall(r"hashpartitioning\((.*?), \d+\)", counts._jdf.queryExecution().executedPlan().toString())
     assert keys and all(key.count("#") == 1 for key in keys)
     assert sorted(map(tuple, counts.collect())) == [("_", "1", 1), ("a", "a", 1), ("a", "b", 1), ("b", "a", 1)]
+
+
+def test_a_rare_word_moves_once_per_line_with_all_its_partners(spark, monkeypatch):
+    from itertools import combinations
+
+    from loomkit.operators import text as ops
+
+    # "the" and "of" are common here, all other words are rare.
+    lines = [["the", f"r{n % 9}", "of", f"s{n % 7}", "the", f"r{n % 4}"] for n in range(60)] + [["x"], [], ["x", "x"]]
+    monkeypatch.setattr(ops, "COMMON_ONE_IN", 3, raising=False)
+    expected = Counter()
+    for words in lines:
+        expected.update(combinations(dict.fromkeys(words), 2))
+        expected.update((word, word) for word, n in Counter(words).items() if n > 1)
+    counts = ops.cooccurrence_counts(spark.createDataFrame([(words,) for words in lines], "tokens array<string>"))
+    found = counts.collect()
+    assert {(r["w1"], r["w2"]): r["n"] for r in found} == expected and len(found) == len(expected)
+    moved = re.findall(r"Exchange hashpartitioning\((\w+)#", counts._jdf.queryExecution().executedPlan().toString())
+    assert set(moved) == {"word"}
