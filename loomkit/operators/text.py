@@ -274,8 +274,9 @@ def word_associates(tokenized: DataFrame, k: int = 10, tokens_col: str = "tokens
     tokens = F.col(tokens_col)
     in_order = F.array_sort(F.array_distinct(tokens))
     none = F.array().cast("array<string>")
-    together = stage_table(count_pairs(_pair_rows(tokenized.select(tokens_col), in_order, none, [])), "words-together")
-    lines = stage_table(word_line_counts(tokenized, tokens_col), "word-lines")
+    lines = rows_per_word(tokenized, F.array_distinct(tokens))
+    # Not stored in between: the tasks that count pairs hold few enough to rank them in memory.
+    together = count_row_pairs(tokenized, in_order, none, lines)
     first, second = (lines.select(F.col("word").alias(w), F.col("n").alias(n)) for w, n in (("w1", "a"), ("w2", "b")))
     tied = together.join(first, "w1").join(second, "w2").withColumn("total", F.col("a") + F.col("b"))
     tied = tied.withColumn("strength", fraction_to_order(2 * F.col("n"), F.col("total")))

@@ -47,6 +47,16 @@ def test_word_associates(tokenized, k):
     assert {tuple(r) for r in text.word_associates(tokenized, k).collect()} == expected
 
 
+def test_words_are_ranked_where_their_pairs_are_counted(tokenized, monkeypatch):
+    expected = {tuple(r) for r in text.word_associates(tokenized, 2).collect()}
+    # No word is common, so all of them move with their partners.
+    monkeypatch.setattr(text, "COMMON_ONE_IN", 1, raising=False)
+    found = text.word_associates(tokenized, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(word#", plan)) == 2, plan
+    assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_fractions_of_large_counts_keep_their_order(spark):
     pairs = [(n, n + m) for n in (1, 3, 10**6, 7 * 10**9, 10**17) for m in (0, 1, 2, n)]
     rows = spark.createDataFrame(pairs, "part long, whole long").select("part", "whole", text.fraction_to_order(F.col("part"), F.col("whole"))).collect()
