@@ -9,6 +9,7 @@ where their lines are read; a rarer word moves once per line, together with its
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -300,18 +301,39 @@ def work_term_weights(tokenized: DataFrame, tokens_col: str = "tokens") -> DataF
     return counts.join(spread, "word").select("work", "word", "n", "n_works", weight.alias("weight"))
 
 
+def words_with_partners(lines: DataFrame, needed: int) -> DataFrame:
+    """``lines`` (``words``, each once) without the words that no frequent set of three or more has in that line.
+
+    Every word of such a set forms a pair with two or more others of it, and ``needed`` lines contain each pair.
+    Few pairs are that frequent: on average no more per line than a line has, times the lines over ``needed``.
+    """
+    pairs = lines.select("words", F.explode("words").alias("word")).select("word", F.explode("words").alias("other"))
+    partners = defaultdict(list)
+    for word, other, _ in pairs.where("word < other").groupBy("word", "other").count().where(F.col("count") >= needed).collect():
+        partners[word].append(other)
+        partners[other].append(word)
+    known = F.map_from_arrays(
+        F.array(*map(F.lit, partners)).cast("array<string>"),
+        F.array(*[F.array(*map(F.lit, others)) for others in partners.values()]).cast("array<array<string>>"),
+    )
+    kept = F.filter("words", lambda word: F.size(F.array_intersect(known[word], "words")) > 1)
+    return lines.select(kept.alias("words")).where(F.size("words") > 2)
+
+
 def frequent_word_sets(tokenized: DataFrame, percent: float = 1, least: int = 10, tokens_col: str = "tokens") -> DataFrame:
     """Sets of three or more words that at least ``percent`` of all lines, and ``least`` lines, contain.
 
     A word of such a set is as frequent itself, and a line has few words, so few words are left to combine:
-    on average no more per line than a line has, times ``100 / percent``. Equal lines share a path of the
-    frequent-pattern trees that count the sets.
+    on average no more per line than a line has, times ``100 / percent``. Counting their pairs first leaves fewer
+    still, which matters as the frequent-pattern trees that count the sets take far more time than the pairs.
+    Equal lines share a path of the trees.
     """
     needed = max(least, math.ceil(tokenized.count() * Fraction(str(percent)) / 100))
     frequent = [r["word"] for r in word_line_counts(tokenized, tokens_col).where(F.col("n") >= needed).collect()]
     words = F.array_intersect(tokens_col, F.array(*map(F.lit, frequent)).cast("array<string>"))
-    lines = tokenized.select(F.array(words).alias("once")).select(F.explode("once").alias("words")).where(F.size("words") > 2)
-    lines = stage_table(lines, "frequent-words")
+    # The outer form, as a plain explode has its input filtered first and so finds the words of every line twice.
+    lines = tokenized.select(F.explode_outer(F.array(words)).alias("words")).where(F.size("words") > 2)
+    lines = stage_table(words_with_partners(stage_table(lines, "frequent-words"), needed), "partnered-words")
     # A little less than the count asks for, so that rounding loses no set.
     found = FPGrowth(itemsCol="words", minSupport=min(1.0, (needed - 0.5) / max(lines.count(), 1))).fit(lines).freqItemsets
     sets = found.where((F.size("items") > 2) & (F.col("freq") >= needed))

@@ -89,6 +89,14 @@ def test_frequent_word_sets(spark, lines, percent, least):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_only_words_with_frequent_partners_are_combined(spark):
+    held = [["a", "b", "c", "x"]] * 3 + [["a", "x", "y"], ["b", "y", "d"], ["a", "b", "d"], ["c", "d"]]
+    rows = spark.createDataFrame([(words,) for words in held], "words array<string>")
+    left = text.words_with_partners(rows, 3).collect()
+    assert [r["words"] for r in left] == [["a", "b", "c", "x"]] * 3
+    assert text.words_with_partners(rows, 8).count() == 0
+
+
 def test_phrases(spark, lines, tmp_path, monkeypatch):
     monkeypatch.setattr(phrase_index, "LINES_PER_SLOT", 10)
     asked = ["of the", "To be", "the the", "The, the", "w1", "--", "never said", "the of the of"]
