@@ -18,8 +18,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the words that a mix of 1.5 times the corpus takes from it."""
-    return curriculum.place_documents(read_table(spark, folder, "documents")).drop("row")
+    """Every document with the words that a mix of 1.5 times the corpus takes from it, in the order of first reading.
+
+    Documents that the mix leaves out come last.
+    """
+    placed = curriculum.place_documents(read_table(spark, folder, "documents"))
+    return placed.orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "row").drop("row")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

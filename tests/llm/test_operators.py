@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from loomkit.llm import captures, curriculum, exact, lines, quality, secret_scan, simhash, suffixes, templates, url_filter
+from loomkit.llm import captures, curriculum, exact, lines, quality, queries, secret_scan, simhash, suffixes, templates, url_filter
 from loomkit.llm.graph import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, row string, key string"
@@ -154,6 +154,14 @@ def test_mix_reaches_its_targets(spark):
     assert order == sorted(order) and len(order) == sum(len(r["moments"]) for r in rows)
 
 
+def test_mix_lists_documents_in_training_order(spark, tmp_path):
+    rng = random.Random(31)
+    docs = docs_of(spark, [prose(rng, 20) for _ in range(300)], "a").union(docs_of(spark, [prose(rng, 5)] * 60 + [None], "b"))
+    docs.repartition(4).write.parquet(str(tmp_path / "documents.parquet"))
+    first = [min(r["moments"], default=2) for r in queries.source_mix(spark, str(tmp_path)).collect()]
+    assert len(first) == 361 and first == sorted(first) and first[0] < 0.1
+
+
 def test_loser_tree_merges_any_number_of_runs():
     rng = random.Random(7)
     for count in range(9):
