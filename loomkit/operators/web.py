dead_links_job: resolve each link once

Symptom: dead_links_job took 3,374 CPU seconds a GB, nearly all of it in the one stage that reads links.
Evidence: On 417,532 links, resolving took 2.3 s and building keys 1.1 s, but both in one expression took 40 s: the key refers to the resolved URL many times, and each time resolved it again.
Fix: The resolved URL is a column of its own, from which the key is built.
Effect: at 1 GB of input CPU 1112 -> 335 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 91 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5817 -> 961 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 254 -> 38 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1331 -> 341 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 131 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -268,9 +268,10 @@ def dead_links(raw: DataFrame) -> DataFrame:
     failed = stage_table(failed, "failed-urls")
     pages = http_responses(parse_records(raw)).where(F.col("url").isNotNull()).withColumnRenamed("url", "page")
     hrefs = page_hrefs(pages, keep=("record_id", "page"), pos="at")
-    target = url_key(resolve_url(strip_ws(F.col("href")), F.col("page")))
-    # The generator keeps the join from working out each target again.
-    links = explode_present(hrefs, F.array(target), "key", keep=("record_id", "page", "at"))
+    # A column of its own, as the key refers to the target many times and each time would resolve it again.
+    targets = hrefs.withColumn("target", resolve_url(strip_ws(F.col("href")), F.col("page")))
+    # The generator keeps the join from working out each key again.
+    links = explode_present(targets, F.array(url_key(F.col("target"))), "key", keep=("record_id", "page", "at"))
     found = links.join(failed, "key").where(F.col("page") != F.col("url")).select("url", "status", "page", "record_id", "at").distinct()
     by_page = found.groupBy("url", "status", "page").agg(F.count("*").alias("links"))
     return by_page.groupBy("url", "status").agg(F.sum("links").alias("n_links"), F.count("*").alias("n_pages"))

@@ -50,3 +50,11 @@ def test_dead_links_count_links_of_other_pages(spark):
     raw = spark.createDataFrame([(*row, "response", "x") for row in rows], schema)
     assert [tuple(r) for r in web.dead_links(raw).collect()] == [("http://a.test/gone", 404, 3, 2)]
     assert web.dead_links(raw.limit(0)).count() == 0
+
+
+def test_each_link_is_resolved_once(spark):
+    schema = "record_id string, target_uri string, warc_date timestamp, http_head string, body string, warc_type string, archive string"
+    raw = spark.createDataFrame([], schema)
+    alone = raw.select(resolve_url(F.col("body"), F.col("target_uri")))
+    splits = [df._jdf.queryExecution().optimizedPlan().toString().count("(//[^/?#]*)?") for df in (alone, web.dead_links(raw))]
+    assert 0 < splits[1] <= splits[0], splits
