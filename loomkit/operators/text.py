sentence_cooccurrence_counts: put sentences together where their lines are

Symptom: sentence_cooccurrence_counts shuffled 597 MB for 600,000 lines.
Evidence: The lines were shuffled three times (139 MB), then every word of every sentence twice more (317 MB), although nearly all sentences lie within one chunk of lines that a single task holds.
Fix: Lines move once, to the task of their chunk, which builds its sentences. Only the words of a chunk's first and last sentence, which may go on in another chunk, are shuffled again.
Effect: at 1 GB of input CPU 1358 -> 871 s, shuffle 6.64 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.64 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 755 -> 185 MB; at 6 GB of input CPU 6505 -> 3465 s, shuffle 42.74 -> 10.33 GB, spill 8.10 -> 8.19 GB, read 4.20 -> 3.82 GB, longest task 55 -> 52 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 1511 -> 764 s, shuffle 6.64 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.64 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 755 -> 185 MB.

@@ -393,50 +393,37 @@ def sentence_cooccurrence_counts(lines: DataFrame, chunk_lines: int = 4096) -> D
     """Word pairs counted per sentence instead of per line.
 
     The lines of a work, in ``line_no`` order and joined by spaces, form one text; a sentence ends
-    just after '.', '!' or '?', or at the end of the work. A line splits into pieces after each
-    terminator, and piece ``j`` of a line belongs to sentence ``P + j`` where ``P`` counts the
-    terminators in earlier lines of the work. ``P`` is a two-level prefix sum (per chunk of
-    ``chunk_lines`` lines, then within the chunk), so no window ever holds a whole work. Tokens
-    are then reduced to one row per word and sentence before the per-sentence pair rule runs, so
-    a sentence gathers its distinct words only.
+    just after '.', '!' or '?', or at the end of the work. Each chunk of ``chunk_lines`` lines goes to
+    one task, which puts its sentences together, so no task ever holds a whole work. Only the first and
+    the last sentence of a chunk can go on in another one. Their words alone move again, and a
+    sentence over many chunks gathers its distinct words only.
     """
     chunk = F.floor(F.col("line_no") / chunk_lines)
-    pieces = lines.select(
-        "work",
-        "line_no",
-        chunk.alias("chunk"),
-        F.split(F.col("line"), SENTENCE_END).alias("pieces"),
-    ).withColumn("n_end", F.size("pieces") - 1)
-    totals = pieces.groupBy("work", "chunk").agg(F.sum("n_end").alias("chunk_ends"))
+    # Lines without a work or a number belong to no text. Dealt by an expression, so that lines
+    # which were just dealt out evenly move once and not twice.
+    placed = lines.where(F.col("work").isNotNull() & F.col("line_no").isNotNull()).repartition("work", chunk)
+    pieces = placed.select("work", "line_no", chunk.alias("chunk"), F.split("line", SENTENCE_END).alias("pieces")).withColumn("n_end", F.size("pieces") - 1)
+    in_chunk = Window.partitionBy("work", "chunk")
+    before_line = in_chunk.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = pieces.withColumns({"earlier": F.coalesce(F.sum("n_end").over(before_line), F.lit(0)), "last": F.sum("n_end").over(in_chunk)})
+    per_piece = explode_present(numbered, F.col("pieces"), "piece", keep=("work", "chunk", "line_no", "earlier", "last"), pos="j")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "j", "piece")))
+    parts = per_piece.groupBy("work", "chunk", "last", (F.col("earlier") + F.col("j")).alias("place")).agg(in_order.alias("pieces"))
+    parts = with_tokens(parts.withColumn("text", F.array_join("pieces.piece", " ")), "text")
+    parts = parts.select("work", "chunk", "last", "place", F.array_distinct("tokens").alias("distinct"), repeated_tokens(F.col("tokens")).alias("repeats"))
+    parts = stage_table(parts, "sentence-parts")
+
+    whole = (F.col("place") > 0) & (F.col("place") < F.col("last"))
+    # Every chunk has a first sentence, if only an empty one.
     before_chunk = Window.partitionBy("work").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "work", "chunk", F.coalesce(F.sum("chunk_ends").over(before_chunk), F.lit(0)).alias("offset")
-    )
-    before_line = (
-        Window.partitionBy("work", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    numbered = pieces.join(offsets, ["work", "chunk"]).select(
-        "work",
-        "line_no",
-        "pieces",
-        (F.col("offset") + F.coalesce(F.sum("n_end").over(before_line), F.lit(0))).alias("first_sentence"),
-    )
-    per_piece = explode_present(
-        numbered, F.col("pieces"), "piece", keep=("work", "line_no", "first_sentence"), pos="j"
-    ).select("work", (F.col("first_sentence") + F.col("j")).alias("sentence"), "line_no", "j", "piece")
-    per_token = explode_present(
-        per_piece, line_tokens(F.col("piece")), "word", keep=("work", "sentence", "line_no", "j"), pos="t"
-    )
+    offsets = parts.where("place = 0").select("work", "chunk", F.coalesce(F.sum("last").over(before_chunk), F.lit(0)).alias("offset"))
+    cut = parts.where(~whole).join(offsets, ["work", "chunk"]).withColumn("sentence", F.col("offset") + F.col("place"))
     # Repeats of a word are combined in each task, and a long sentence is spread by word.
-    words = per_token.groupBy("work", "sentence", "word").agg(
-        F.min(F.struct("line_no", "j", "t")).alias("first"),
-        F.count(F.lit(1)).alias("cnt"),
-    )
-    sentences = words.groupBy("work", "sentence").agg(
-        F.array_sort(F.collect_list(F.struct("first", "word", "cnt"))).alias("ws")
-    )
-    distinct = F.transform("ws", lambda e: e["word"])
-    repeats = F.transform(F.filter("ws", lambda e: e["cnt"] >= 2), lambda e: e["word"])
-    sentences = sentences.where((F.size("ws") >= 2) | F.exists("ws", lambda e: e["cnt"] >= 2))
-    sentences = stage_table(sentences.select(distinct.alias("distinct"), repeats.alias("repeats")), "sentence-words")
+    words = explode_present(cut, F.col("distinct"), "word", keep=("work", "sentence", "chunk", "repeats"), pos="at")
+    words = words.select("work", "sentence", "word", F.struct("chunk", "at").alias("first"), F.array_contains("repeats", F.col("word")).alias("again"))
+    words = words.groupBy("work", "sentence", "word").agg(F.min("first").alias("first"), ((F.count(F.lit(1)) > 1) | F.bool_or("again")).alias("again"))
+    joined = words.groupBy("work", "sentence").agg(F.array_sort(F.collect_list(F.struct("first", "word", "again"))).alias("ws"))
+    joined = joined.select(F.col("ws.word").alias("distinct"), F.filter("ws", lambda e: e["again"])["word"].alias("repeats"))
+    sentences = parts.where(whole).select("distinct", "repeats").union(stage_table(joined, "joined-sentences"))
+    sentences = sentences.where((F.size("distinct") > 1) | (F.size("repeats") > 0))
     return count_row_pairs(sentences, F.col("distinct"), F.col("repeats"))

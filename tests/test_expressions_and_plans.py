@@ -157,3 +157,41 @@ def test_a_rare_word_moves_once_per_line_with_all_its_partners(spark, monkeypatc
     assert {(r["w1"], r["w2"]): r["n"] for r in found} == expected and len(found) == len(expected)
     moved = re.findall(r"Exchange hashpartitioning\((\w+)#", counts._jdf.queryExecution().executedPlan().toString())
     assert set(moved) == {"word"}
+
+
+SENTENCES = "work string, line_no int, line string"
+
+
+def _sentence_pairs(rows):
+    counts = Counter()
+    for work in {w for w, n, _ in rows if w is not None}:
+        lines = sorted((n, line) for w, n, line in rows if w == work and n is not None and line is not None)
+        for sentence in re.split(r"(?<=[.!?])", " ".join(line for _, line in lines)):
+            tokens = _python_tokens(sentence)
+            first = list(dict.fromkeys(tokens))
+            counts.update((a, b) for i, a in enumerate(first) for b in first[i + 1 :])
+            counts.update((a, a) for a in first if tokens.count(a) > 1)
+    return counts
+
+
+def test_sentences_go_on_over_many_chunks(spark):
+    # Made up: a sentence over several chunks, chunks without a word, repeated rows, and rows without work, number or text.
+    texts = ["So it. began", "and went on", "b a", "on and on", "", "a end. New b", "...", "? !", "", "c a", None, "b c. d", "d", "d e"]
+    rows = [("x", n, line) for n, line in enumerate(texts)] + [("y", n, "no end a b") for n in range(5)] + [("z", 3, "one"), ("z", 9, "two")]
+    rows += [("x", 2, "b a"), ("y", 1, "no end a b"), (None, 1, "lost a. b c"), ("x", None, "lost d. e f")]
+    lines = spark.createDataFrame(rows, SENTENCES).repartition(3)
+    for chunk_lines in (1, 2, 5, 4096):
+        found = text_ops.sentence_cooccurrence_counts(lines, chunk_lines).collect()
+        assert {(r["w1"], r["w2"]): r["n"] for r in found} == _sentence_pairs(rows), chunk_lines
+        assert len(found) == len(_sentence_pairs(rows))
+    assert text_ops.sentence_cooccurrence_counts(lines.limit(0)).count() == 0
+
+
+def test_words_of_whole_sentences_do_not_move(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(text_ops, "stage_table", lambda df, name: stored.setdefault(name, df) and stage_table(df, name))
+    lines = spark.createDataFrame([("x", n, "a b. c d.") for n in range(9)], SENTENCES).repartition(3)
+    assert text_ops.sentence_cooccurrence_counts(lines).count() == 2
+    # The lines move once, to the task of their chunk, which puts the sentences together.
+    plan = stored["sentence-parts"]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
